@@ -140,7 +140,7 @@ def failure_sample(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS
 def custom_sql_check(spark: SparkSession, source_dir: str, query: str = ORPHAN_MSDS_SQL) -> DataFrame:
     """Rows a user query returns; each is a violation of the custom rule."""
     catalog = ParquetCatalog(spark, source_dir)
-    catalog.register_views()
+    catalog.register_views_for([query])
     return custom_sql_frame(spark, query)
 
 

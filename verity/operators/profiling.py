@@ -49,13 +49,31 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per column: estimated distinct non-NULL values (HyperLogLog++)."""
-    wide = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)])
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("bigint").alias("approx_distinct"))
-        for i, c in enumerate(df.columns)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+    """Per column: estimated distinct non-NULL values (HyperLogLog++).
+
+    The columns are stacked into ``(column index, 64-bit value hash)`` pairs
+    and estimated by one grouped aggregate: one sketch per column, merged
+    partially on every executor. (A single wide aggregate with one
+    high-precision sketch per column is far slower to update and merge.) NULLs
+    are dropped before hashing; a 64-bit hash collision among distinct values
+    is negligible next to the sketch's own error.
+    """
+    names = df.columns
+    pairs = F.array(
+        *[
+            F.struct(F.lit(i).alias("_col"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("_h"))
+            for i, c in enumerate(names)
+        ]
+    )
+    counts = (
+        df.select(F.inline(pairs))
+        .groupBy("_col")
+        .agg(F.approx_count_distinct("_h", rsd).alias("approx_distinct"))
+    )
+    labels = df.sparkSession.createDataFrame(list(enumerate(names)), "_col int, column_name string")
+    return labels.join(counts, on="_col", how="left").select(
+        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct")
+    )
 
 
 def length_quantiles(df: DataFrame, column: str, qs: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

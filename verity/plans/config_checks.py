@@ -79,7 +79,6 @@ def _is_query(spark: SparkSession):
 
 def config_validation(spark: SparkSession, config: DataFrame, catalog: DataFrame, tables: TableCatalog) -> DataFrame:
     """One row per active config row and problem found before reading any data."""
-    tables.register_views()
     base = cfg.active_rules(config).withColumn("_pos", F.monotonically_increasing_id())
     known = catalog.filter(F.col("rule_id").isNotNull()).groupBy("rule_id").agg(
         F.max("rule_name").alias("_type"), F.count_distinct("rule_name").alias("_names")
@@ -90,7 +89,9 @@ def config_validation(spark: SparkSession, config: DataFrame, catalog: DataFrame
     table_names = sorted({r["_table"] for r in meta if r["_table"]})
     patterns = sorted({r["pattern"] for r in meta if r["pattern"] and r["_type"] == "REGEX_CHECK"})
     queries = sorted({r["custom_sql"] for r in meta if r["custom_sql"] and r["_type"] == "CUSTOM_SQL"})
+    tables.register_views_for(queries)
     pattern_check = PatternCheck(spark)
+    pattern_check.prime(patterns)
     table_info = _table_lookup(spark, tables, table_names)
     pattern_info = _flag_lookup(spark, patterns, lambda p: pattern_check.error(p) is None).withColumnRenamed("_value", "pattern").withColumnRenamed("_ok", "_pattern_ok")
     query_info = _flag_lookup(spark, queries, _is_query(spark)).withColumnRenamed("_value", "custom_sql").withColumnRenamed("_ok", "_query_ok")

@@ -112,8 +112,9 @@ def evaluate(spark: SparkSession, catalog: TableCatalog, rules: Sequence[Rule],
         rules = [r for r in rules if r.rule_type in spec.only_types]
     if spec.force_groups:
         rules = [r.with_(duplicate_mode="groups") if r.rule_type == "DUPLICATE_CHECK" else r for r in rules]
-    catalog.register_views()
+    catalog.register_views_for([r.custom_sql for r in rules if r.rule_type == "CUSTOM_SQL"])
     patterns = PatternCheck(spark)
+    patterns.prime([r.pattern for r in rules if r.rule_type == "REGEX_CHECK" and r.pattern])
     by_table: dict[str, list[Rule]] = {}
     for rule in rules:
         by_table.setdefault(rule.table_key, []).append(rule)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from verity.functions.predicates import full_match_pattern, violation
 from verity.functions.verdict import row_json
 from verity.operators.duplicates import duplicate_groups, duplicate_metrics, keys_present
-from verity.operators.sampling import SAMPLE_SIZE, check_samples, json_array, ordered_sample
+from verity.operators.sampling import SAMPLE_SIZE, check_samples, json_array
 from verity.operators.scoring import wide_check_metrics
 from verity.rules import ROW_CHECK_TYPES, RULE_TYPES, Rule, missing_parameter, rule_label
 from verity.sources.tables import resolve_column
@@ -74,6 +75,18 @@ class PatternCheck:
         self.spark = spark
         self._seen: dict[str, str | None] = {}
 
+    def prime(self, patterns: Sequence[str]) -> None:
+        """Validate many patterns in one query; fall back to one by one on error."""
+        fresh = [p for p in dict.fromkeys(patterns) if p and p not in self._seen]
+        if not fresh:
+            return
+        try:
+            self.spark.range(1).select(*[F.lit("").rlike(full_match_pattern(p)) for p in fresh]).collect()
+            self._seen.update({p: None for p in fresh})
+        except Exception:
+            for p in fresh:
+                self.error(p)
+
     def error(self, pattern: str) -> str | None:
         if pattern not in self._seen:
             try:
@@ -137,6 +150,71 @@ def _group_key(row, by: Sequence[str]) -> tuple:
     return tuple(row[c] for c in by)
 
 
+def _typed_nulls(df: DataFrame, by: Sequence[str]) -> list[Column]:
+    return [F.lit(None).cast(df.schema[c].dataType).alias(c) for c in by]
+
+
+def _metric_branches(df: DataFrame, planned: Sequence[PlannedRule], by: Sequence[str]) -> dict[tuple, DataFrame]:
+    """One small frame per metric source, all with the schema
+    ``(_kind, _key, by..., _total, _a, _b)``; they are evaluated together."""
+    branches: dict[tuple, DataFrame] = {}
+    row_rules = [p for p in planned if p.kind == "row"]
+    wide = wide_check_metrics(df, [(p.rule.ordinal, p.predicate) for p in row_rules], by)
+    entries = [F.struct(F.lit("total").alias("_kind"), F.lit(-1).alias("_key"), F.lit(None).cast("bigint").alias("_a"))]
+    entries += [
+        F.struct(F.lit("row").alias("_kind"), F.lit(p.rule.ordinal).alias("_key"), F.col(f"_f{p.rule.ordinal}").cast("bigint").alias("_a"))
+        for p in row_rules
+    ]
+    branches[("row",)] = wide.select(*by, F.col("_total").cast("bigint").alias("_total"), F.inline(F.array(*entries))).select(
+        "_kind", "_key", *by, "_total", "_a", F.lit(None).cast("bigint").alias("_b")
+    )
+    key_sets = list(dict.fromkeys(p.keys for p in planned if p.kind == "dup"))
+    for i, keys in enumerate(key_sets):
+        branches[("dup", keys)] = duplicate_metrics(df, list(keys), by).select(
+            F.lit("dup").alias("_kind"), F.lit(i).alias("_key"), *by,
+            F.lit(None).cast("bigint").alias("_total"),
+            F.col("groups").cast("bigint").alias("_a"), F.col("rows").cast("bigint").alias("_b"),
+        )
+    texts = list(dict.fromkeys(p.rule.custom_sql for p in planned if p.kind == "sql"))
+    frames = {p.rule.custom_sql: p.sql for p in planned if p.kind == "sql"}
+    for j, text in enumerate(texts):
+        branches[("sql", text)] = frames[text].agg(F.count(F.lit(1)).cast("bigint").alias("_a")).select(
+            F.lit("sql").alias("_kind"), F.lit(j).alias("_key"), *_typed_nulls(df, by),
+            F.lit(None).cast("bigint").alias("_total"), "_a", F.lit(None).cast("bigint").alias("_b"),
+        )
+    return branches
+
+
+def _collect_branches(branches: dict[tuple, DataFrame], row_rules: Sequence[PlannedRule], df, by) -> tuple[list, dict[tuple, str], dict[int, str]]:
+    """Rows of all branches in one job; on failure, branch by branch so that
+    only the failing source is marked broken (row checks one rule at a time)."""
+    try:
+        union = reduce(lambda a, b: a.unionByName(b), branches.values())
+        return union.collect(), {}, {}
+    except Exception:
+        pass
+    rows, broken, broken_rules = [], {}, {}
+    for name, frame in branches.items():
+        if name != ("row",):
+            try:
+                rows.extend(frame.collect())
+            except Exception as exc:
+                broken[name] = first_line(exc)
+            continue
+        try:
+            rows.extend(frame.collect())
+        except Exception:
+            good = []
+            for p in row_rules:
+                try:
+                    wide_check_metrics(df, [(p.rule.ordinal, p.predicate)], by).collect()
+                    good.append(p)
+                except Exception as exc:
+                    broken_rules[p.rule.ordinal] = first_line(exc)
+            rows.extend(_metric_branches(df, good, by)[("row",)].collect())
+    return rows, broken, broken_rules
+
+
 def score_table(
     df: DataFrame,
     planned: Sequence[PlannedRule],
@@ -147,74 +225,54 @@ def score_table(
 ) -> TableScores:
     """Score all planned rules of one table (optionally per group of ``by``).
 
-    Returned counts are tiny: one number per rule and group.
+    All counts come back from one Spark job (a union of the shared row-check
+    aggregate, one aggregation per duplicate key set and one count per custom
+    query); returned counts are tiny, one number per rule and group.
     """
     out = TableScores()
     row_rules = [p for p in planned if p.kind == "row"]
-    checks = [(p.rule.ordinal, p.predicate) for p in row_rules]
-    broken: dict[int, str] = {}
-
-    try:
-        rows = wide_check_metrics(df, checks, by).collect()
-    except Exception:
-        for p in row_rules:
-            try:
-                wide_check_metrics(df, [(p.rule.ordinal, p.predicate)], by).collect()
-            except Exception as exc:
-                broken[p.rule.ordinal] = first_line(exc)
-        good = [(o, pred) for o, pred in checks if o not in broken]
-        rows = wide_check_metrics(df, good, by).collect()
-    for r in rows:
-        out.totals[_group_key(r, by)] = r["_total"]
-
-    def set_score(group, ordinal, failed=0, error=None, sample_text="[]"):
-        out.scores[(group, ordinal)] = Score(out.totals.get(group), failed, error, sample_text)
-
+    branches = _metric_branches(df, planned, by)
+    rows, broken, broken_rules = _collect_branches(branches, row_rules, df, by)
+    key_sets = list(dict.fromkeys(p.keys for p in planned if p.kind == "dup"))
+    texts = list(dict.fromkeys(p.rule.custom_sql for p in planned if p.kind == "sql"))
+    row_failed: dict[tuple, int] = {}
+    dup_counts: dict[tuple, tuple] = {}
+    sql_counts: dict[int, int] = {}
     for r in rows:
         g = _group_key(r, by)
-        for p in row_rules:
+        if r["_kind"] == "total":
+            out.totals[g] = r["_total"]
+        elif r["_kind"] == "row":
+            row_failed[(g, r["_key"])] = r["_a"]
+        elif r["_kind"] == "dup":
+            dup_counts[(g, r["_key"])] = (r["_a"], r["_b"])
+        else:
+            sql_counts[r["_key"]] = r["_a"]
+
+    for g, total in out.totals.items():
+        for p in planned:
             o = p.rule.ordinal
-            if o in broken:
-                set_score(g, o, error=broken[o])
-            else:
-                set_score(g, o, failed=r[f"_f{o}"])
-
-    # Duplicate checks: one aggregation per distinct key set.
-    dup_rules = [p for p in planned if p.kind == "dup"]
-    for keys in dict.fromkeys(p.keys for p in dup_rules):
-        members = [p for p in dup_rules if p.keys == keys]
-        try:
-            metrics = {_group_key(r, by): r for r in duplicate_metrics(df, list(keys), by).collect()}
-            error = None
-        except Exception as exc:
-            metrics, error = {}, first_line(exc)
-        for g in out.totals:
-            m = metrics.get(g)
-            for p in members:
-                if error:
-                    set_score(g, p.rule.ordinal, error=error)
+            score = Score(total)
+            if p.kind == "error":
+                score.error = p.error
+            elif p.kind == "row":
+                if o in broken_rules:
+                    score.error = broken_rules[o]
                 else:
-                    value = 0 if m is None else (m["rows"] if p.rule.counts_rows else m["groups"])
-                    set_score(g, p.rule.ordinal, failed=int(value))
-
-    # Custom SQL: one count per distinct query, the same for every group.
-    sql_rules = [p for p in planned if p.kind == "sql"]
-    sql_counts: dict[str, tuple[int, str | None]] = {}
-    for p in sql_rules:
-        text = p.rule.custom_sql
-        if text not in sql_counts:
-            try:
-                sql_counts[text] = (p.sql.count(), None)
-            except Exception as exc:
-                sql_counts[text] = (0, first_line(exc))
-        count, error = sql_counts[text]
-        for g in out.totals:
-            set_score(g, p.rule.ordinal, failed=0 if error else count, error=error)
-
-    for p in planned:
-        if p.kind == "error":
-            for g in out.totals:
-                set_score(g, p.rule.ordinal, error=p.error)
+                    score.failed = row_failed.get((g, o), 0)
+            elif p.kind == "dup":
+                if ("dup", p.keys) in broken:
+                    score.error = broken[("dup", p.keys)]
+                else:
+                    groups, dup_rows = dup_counts.get((g, key_sets.index(p.keys)), (0, 0))
+                    score.failed = int(dup_rows if p.rule.counts_rows else groups)
+            elif p.kind == "sql":
+                text = p.rule.custom_sql
+                if ("sql", text) in broken:
+                    score.error = broken[("sql", text)]
+                else:
+                    score.failed = sql_counts.get(texts.index(text), 0)
+            out.scores[(g, o)] = score
 
     if sample:
         _attach_samples(df, planned, out, by, sample_order, k)
@@ -222,36 +280,62 @@ def score_table(
 
 
 def _attach_samples(df, planned, out: TableScores, by, sample_order, k) -> None:
-    """Fill in samples for rules with at least one violation."""
-    failing = {
-        o for (g, o), s in out.scores.items() if s.error is None and s.failed and s.failed > 0
-    }
+    """Fill in samples for rules with at least one violation, in one job."""
+    failing = {o for (g, o), s in out.scores.items() if s.error is None and s.failed and s.failed > 0}
+    branches = []
     row_checks = [(p.rule.ordinal, p.predicate) for p in planned if p.kind == "row" and p.rule.ordinal in failing]
     if row_checks:
-        try:
-            for r in check_samples(df, row_checks, by, sample_order, k).collect():
-                key = (_group_key(r, by), r["check"])
-                if key in out.scores:
-                    out.scores[key].sample = r["sample"]
-        except Exception:
-            pass
+        branches.append(check_samples(df, row_checks, by, sample_order, k).select(*by, F.col("check").alias("_rule"), "sample"))
+    done = set()
     for p in planned:
         o = p.rule.ordinal
         if o not in failing:
             continue
-        try:
-            if p.kind == "dup":
-                samples = duplicate_samples(df, list(p.keys), by, p.rule.counts_rows, k)
-                for g, text in samples.items():
-                    if (g, o) in out.scores:
-                        out.scores[(g, o)].sample = text
-            elif p.kind == "sql":
-                text = "[" + ",".join(ordered_sample(p.sql, (), k)) + "]"
-                for g in out.totals:
-                    if (g, o) in out.scores and out.scores[(g, o)].failed:
-                        out.scores[(g, o)].sample = text
-        except Exception:
-            pass
+        if p.kind == "dup":
+            shape = (p.keys, p.rule.counts_rows)
+            if shape in done:
+                continue
+            done.add(shape)
+            frame = duplicate_sample_frame(df, list(p.keys), by, p.rule.counts_rows, k)
+            branches.append(frame.select(*by, F.lit(o).alias("_rule"), "sample"))
+        elif p.kind == "sql":
+            frame = sql_sample_frame(p.sql, k)
+            branches.append(frame.select(*_typed_nulls(df, by), F.lit(o).alias("_rule"), "sample"))
+    if not branches:
+        return
+    try:
+        rows = reduce(lambda a, b: a.unionByName(b), branches).collect()
+    except Exception:
+        return
+    by_rule = {}
+    for r in rows:
+        by_rule[(_group_key(r, by), r["_rule"])] = r["sample"]
+    any_group = {}
+    for (g, o), text in by_rule.items():
+        any_group.setdefault(o, text)
+    first_of_shape = {}
+    for p in planned:
+        if p.kind == "dup" and p.rule.ordinal in failing:
+            first_of_shape.setdefault((p.keys, p.rule.counts_rows), p.rule.ordinal)
+    for p in planned:
+        o = p.rule.ordinal
+        if o not in failing:
+            continue
+        source = first_of_shape[(p.keys, p.rule.counts_rows)] if p.kind == "dup" else o
+        for g in out.totals:
+            score = out.scores.get((g, o))
+            if score is None or score.error is not None or not score.failed:
+                continue
+            if p.kind == "sql":
+                score.sample = any_group.get(o, "[]")
+            else:
+                score.sample = by_rule.get((g, source), "[]")
+
+
+def sql_sample_frame(frame: DataFrame, k: int) -> DataFrame:
+    """Up to ``k`` rows of a custom query, as one JSON array text."""
+    body = frame.select(row_json(frame.columns).alias("_json")).orderBy("_json").limit(k)
+    return body.agg(json_array(F.array_sort(F.collect_list("_json"))).alias("sample"))
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -268,8 +352,8 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k:
     return limited.withColumn("_rn", F.row_number().over(Window.orderBy(*order)))
 
 
-def duplicate_samples(df: DataFrame, keys: list[str], by: Sequence[str], rows_mode: bool, k: int) -> dict[tuple, str]:
-    """Per group: up to ``k`` duplicate keys (groups mode) or duplicate rows (rows mode)."""
+def duplicate_sample_frame(df: DataFrame, keys: list[str], by: Sequence[str], rows_mode: bool, k: int) -> DataFrame:
+    """``(by..., sample)``: up to ``k`` duplicate keys (groups mode) or rows (rows mode)."""
     key_order = [F.col(c).asc_nulls_first() for c in keys]
     if rows_mode:
         full = list(by) + keys
@@ -281,10 +365,9 @@ def duplicate_samples(df: DataFrame, keys: list[str], by: Sequence[str], rows_mo
         groups = duplicate_groups(df, keys, by, "count")
         body = groups.select(*by, *keys, row_json([*keys, "count"]).alias("_json"))
     top = top_per_group(body, by, [*key_order, F.col("_json")], k)
-    grouped = top.groupBy(*by).agg(
+    return top.groupBy(*by).agg(
         json_array(F.transform(F.array_sort(F.collect_list(F.struct("_rn", "_json"))), lambda s: s["_json"])).alias("sample")
     )
-    return {_group_key(r, by): r["sample"] for r in grouped.collect()}
 
 
 def is_row_check(rule_type: str | None) -> bool:

@@ -146,7 +146,8 @@ def config_rules(config: DataFrame, catalog: DataFrame, active_only: bool = True
     positioned = config.withColumn("_pos", F.monotonically_increasing_id())
     if active_only:
         positioned = active_rules(positioned)
-    rows = positioned.join(clean_catalog(catalog), on="rule_id", how="inner").orderBy("_pos").collect()
+    resolved = positioned.join(clean_catalog(catalog), on="rule_id", how="inner")
+    rows = sorted(resolved.collect(), key=lambda r: r["_pos"])
     rules = []
     for i, r in enumerate(rows):
         rules.append(
@@ -175,7 +176,7 @@ def config_rules(config: DataFrame, catalog: DataFrame, active_only: bool = True
 
 def suite_rule_list(resolved_suite_rules: DataFrame) -> list[Rule]:
     """Collect resolved suite rules in suite order; table rules are duplicate checks."""
-    rows = resolved_suite_rules.orderBy(*SUITE_ORDER).collect()
+    rows = sorted(resolved_suite_rules.collect(), key=lambda r: tuple(r[c] for c in SUITE_ORDER))
     rules = []
     for i, r in enumerate(rows):
         is_table = r["rule_kind"] == "table"

@@ -10,6 +10,7 @@ register the tables as temporary views so that custom SQL rules can name them.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,14 @@ class TableCatalog:
             if self.exists(name):
                 self.table(name).createOrReplaceTempView(name.split(".")[-1].strip().lower())
 
+    def register_views_for(self, queries: list[str]) -> None:
+        """Register the known tables whose names occur as words in ``queries``."""
+        text = "\n".join(q for q in queries if q)
+        if not text:
+            return
+        wanted = [t for t in self.known_tables() if re.search(rf"\b{re.escape(t)}\b", text, re.IGNORECASE)]
+        self.register_views(wanted)
+
 
 class ParquetCatalog(TableCatalog):
     """Tables stored as ``<root>/<name>.parquet`` (a file or a folder)."""
