@@ -153,3 +153,70 @@ def custom_rule(spark: SparkSession, source_dir: str, threshold: float = 0.01) -
     """A user-supplied check scored on the whole table like a built-in rule."""
     return checks.score(items(spark, source_dir), unexpected_flag, threshold, "CUSTOM RULE")
 
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns; the tests run
+# it over the same tables, registered as views under their names.
+DAY = "DATE '2024-03-15'"
+TABLE_SCAN_SQL = "SELECT * FROM item_loads"
+DAILY_SLICE_SQL = f"SELECT * FROM item_loads WHERE load_date = {DAY}"
+TOTAL_COUNT_SQL = "SELECT 'ITEM_LOADS' AS table_name, count(*) AS total_record_count FROM item_loads"
+NULL_CHECK_SQL = "SELECT * FROM item_loads WHERE msdsnum IS NULL"
+RANGE_CHECK_SQL = "SELECT * FROM item_loads WHERE msdsnum < 100000 OR msdsnum > 150000"
+MIN_LENGTH_CHECK_SQL = "SELECT * FROM item_loads WHERE length(description) < 3"
+MAX_LENGTH_CHECK_SQL = "SELECT * FROM item_loads WHERE length(description) > 4000"
+EXACT_LENGTH_CHECK_SQL = "SELECT * FROM item_loads WHERE length(itemnum) <> 12"
+EMPTY_STRING_CHECK_SQL = "SELECT * FROM item_loads WHERE trim(description, ' ') = ''"
+POSITIVE_CHECK_SQL = "SELECT * FROM item_loads WHERE msdsnum <= 0"
+REGEX_CHECK_SQL = "SELECT * FROM item_loads WHERE NOT regexp_full_match(itemnum, '[A-Z]{3,4}-[0-9]{4,8}')"
+NOT_FUTURE_DATE_CHECK_SQL = f"SELECT * FROM item_loads WHERE load_date > {DAY}"
+VIOLATION_COUNTS_SQL = f"""
+WITH d AS (SELECT * FROM item_loads WHERE load_date = {DAY})
+SELECT 'RANGE_CHECK' AS rule_type, 'MSDSNUM' AS column_name, count(*) AS total_record_count,
+       count(*) FILTER (WHERE msdsnum < 100000 OR msdsnum > 150000) AS failed_record_count FROM d
+UNION ALL SELECT 'MIN_LENGTH_CHECK', 'DESCRIPTION', count(*), count(*) FILTER (WHERE length(description) < 3) FROM d
+UNION ALL SELECT 'REGEX_CHECK', 'ITEMNUM', count(*),
+       count(*) FILTER (WHERE NOT regexp_full_match(itemnum, '[A-Z]{{3,4}}-[0-9]{{4,8}}')) FROM d
+UNION ALL SELECT 'NULL_CHECK', 'MSDSNUM', count(*), count(*) FILTER (WHERE msdsnum IS NULL) FROM d
+UNION ALL SELECT 'EMPTY_STRING_CHECK', 'DESCRIPTION', count(*), count(*) FILTER (WHERE trim(description, ' ') = '') FROM d
+"""
+THRESHOLD_VERDICT_SQL = """
+WITH c AS (SELECT count(*) AS t, count(*) FILTER (WHERE length(description) < 3) AS f FROM item_loads),
+     th(threshold) AS (VALUES (0.0), (0.01), (0.02), (0.05), (0.1)),
+     s AS (SELECT CAST(threshold AS DOUBLE) AS threshold, t, f,
+                  CASE WHEN t > 0 THEN f / t ELSE 0.0 END AS ratio FROM c, th)
+SELECT threshold, t AS total_record_count, f AS failed_record_count, t - f AS passed_record_count,
+       ratio AS failure_percentage, ratio > threshold AS is_threshold_breached,
+       CASE WHEN ratio > threshold THEN 'FAIL' ELSE 'PASS' END AS rule_status
+FROM s
+"""
+DUPLICATE_GROUPS_SQL = """
+SELECT itemnum, load_date, count(*) AS row_count FROM item_loads
+GROUP BY itemnum, load_date HAVING count(*) > 1
+"""
+DUPLICATE_ROWS_SQL = """
+SELECT i.* FROM item_loads i
+JOIN (SELECT itemnum, load_date FROM item_loads WHERE itemnum IS NOT NULL AND load_date IS NOT NULL
+      GROUP BY itemnum, load_date HAVING count(*) > 1) k
+  ON i.itemnum = k.itemnum AND i.load_date = k.load_date
+"""
+DUPLICATE_DIAGNOSTIC_SQL = """
+WITH g AS (SELECT count(*) AS n FROM (SELECT itemnum FROM item_loads GROUP BY itemnum HAVING count(*) > 1)),
+     t AS (SELECT count(*) AS n FROM item_loads)
+SELECT 'DUPLICATE_THRESHOLD_BREACH' AS reason, 'ITEMNUM' AS columns_checked, g.n AS duplicate_groups,
+       t.n AS total_count, round_even(g.n / t.n, 4) AS failure_percentage, 0.0 AS threshold_allowed
+FROM g, t WHERE t.n > 0 AND g.n / t.n > 0
+"""
+FAILURE_SAMPLE_SQL = f"""
+SELECT * FROM item_loads WHERE load_date = {DAY} AND (msdsnum < 100000 OR msdsnum > 150000)
+ORDER BY record_id LIMIT 5
+"""
+CUSTOM_SQL_CHECK_SQL = ORPHAN_MSDS_SQL
+CUSTOM_RULE_SQL = """
+WITH c AS (SELECT count(*) AS t, count(*) FILTER (WHERE rotating NOT IN (0, 1)) AS f FROM item_loads),
+     s AS (SELECT t, f, CASE WHEN t > 0 THEN f / t ELSE 0.0 END AS ratio FROM c)
+SELECT 'CUSTOM RULE' AS rule_expression, 0.01 AS threshold, t AS total_record_count, f AS failed_record_count,
+       t - f AS passed_record_count, ratio AS failure_percentage,
+       CASE WHEN ratio > 0.01 THEN 'FAIL' ELSE 'PASS' END AS rule_status, ratio > 0.01 AS is_threshold_breached
+FROM s
+"""

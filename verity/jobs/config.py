@@ -91,3 +91,43 @@ def suite_config_merge(spark: SparkSession, source_dir: str, out_path: str | Non
     merged.coalesce(1).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+RULE_TYPE_LIST = (
+    "'NULL_CHECK', 'DUPLICATE_CHECK', 'RANGE_CHECK', 'MIN_LENGTH_CHECK', 'MAX_LENGTH_CHECK', "
+    "'EXACT_LENGTH_CHECK', 'EMPTY_STRING_CHECK', 'POSITIVE_CHECK', 'REGEX_CHECK', "
+    "'NOT_FUTURE_DATE_CHECK', 'CUSTOM_SQL'"
+)
+ACTIVE_RULES_SQL = "SELECT * FROM dq_config WHERE is_active"
+RESOLVE_RULES_SQL = """
+WITH c AS (SELECT rule_id, max(rule_name) AS rule_type FROM dq_rules WHERE rule_id IS NOT NULL
+           GROUP BY rule_id HAVING count(DISTINCT rule_name) <= 1)
+SELECT d.*, c.rule_type FROM dq_config d JOIN c ON d.rule_id = c.rule_id
+"""
+CATALOG_CHECK_SQL = f"""
+SELECT rule_id, count(*) AS listed, count(DISTINCT rule_name) AS names,
+       bool_and(coalesce(rule_name IN ({RULE_TYPE_LIST}), false)) AS supported
+FROM dq_rules GROUP BY rule_id
+"""
+RULE_COVERAGE_SQL = """
+WITH cols AS (SELECT column_name FROM (DESCRIBE item_loads)),
+     used AS (SELECT upper(trim(x)) AS k
+              FROM (SELECT unnest(string_split(column_names, ',')) AS x FROM dq_config
+                    WHERE is_active AND upper(table_name) = 'ITEM_LOADS')
+              WHERE trim(x) <> '')
+SELECT c.column_name, count(u.k) AS active_rules FROM cols c LEFT JOIN used u ON upper(c.column_name) = u.k
+GROUP BY c.column_name
+"""
+JSON_SUITE_RULES_SQL = """
+SELECT s.family, s.database AS database_name, s.schema AS schema_name, s."table" AS table_name,
+       'column' AS rule_kind, r.r.rule_id AS rule_id, r.r."rule" AS rule_type, c.c."column" AS column_names,
+       r.r.min_value AS min_value, r.r.max_value AS max_value, r.r.min_length AS min_length,
+       coalesce(r.r.threshold, 0.0) AS threshold, s.severity, s.is_active, s.created_by
+FROM dq_suites s, unnest(s.columns) AS c(c), unnest(c.c.rules) AS r(r)
+UNION ALL
+SELECT s.family, s.database, s.schema, s."table", 'table', t.t.rule_id, t.t."rule",
+       array_to_string(list_transform(t.t."columns", lambda x: trim(x)), ', '),
+       NULL, NULL, NULL, coalesce(t.t.threshold, 0.0), s.severity, s.is_active, s.created_by
+FROM dq_suites s, unnest(s.table_rules) AS t(t)
+"""

@@ -79,3 +79,74 @@ def volume_history_upsert(spark: SparkSession, source_dir: str, out_path: str |
     out_path = out_path or scratch_dir(spark, "volume_history")
     merged.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path).select("table_name", "load_date", F.col("record_count").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+DAILY_COUNTS_CTE = """
+WITH counts AS (SELECT load_date, count(*) AS n FROM item_loads WHERE load_date IS NOT NULL GROUP BY load_date)
+"""
+VOLUME_DROP_SQL = DAILY_COUNTS_CTE + """
+, days AS (SELECT CAST(d AS DATE) AS load_date FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d))
+SELECT days.load_date, coalesce(t.n, 0) AS today_count, coalesce(y.n, 0) AS yesterday_count,
+       CASE WHEN coalesce(y.n, 0) > 0 THEN (y.n - coalesce(t.n, 0)) / y.n ELSE 0.0 END AS volume_drop
+FROM days LEFT JOIN counts t ON t.load_date = days.load_date
+LEFT JOIN counts y ON y.load_date = days.load_date - INTERVAL 1 DAY
+"""
+VOLUME_FLUCTUATION_CHECK_SQL = DAILY_COUNTS_CTE + """
+, t AS (SELECT coalesce(sum(n) FILTER (WHERE load_date = DATE '2024-03-15'), 0) AS today,
+               coalesce(sum(n) FILTER (WHERE load_date = DATE '2024-03-14'), 0) AS yesterday FROM counts),
+  r AS (SELECT avg(n) AS trail FROM (SELECT n FROM counts WHERE load_date <= DATE '2024-03-15'
+                                       ORDER BY load_date DESC LIMIT 7))
+SELECT 'ITEM_LOADS' AS table_name, DATE '2024-03-15' AS as_of, today AS today_count, yesterday AS yesterday_count,
+       CASE WHEN yesterday > 0 THEN (yesterday - today) / yesterday ELSE 0.0 END AS volume_drop,
+       trail AS trailing_average
+FROM t, r
+"""
+RECENT_CTE = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY load_date DESC, record_count DESC NULLS LAST) AS position
+  FROM volume_history WHERE load_date <= DATE '2024-03-31')
+"""
+VOLUME_RECENT_HISTORY_SQL = RECENT_CTE + """
+SELECT table_name, position, load_date, record_count FROM ranked WHERE position <= 7
+"""
+VOLUME_TRAILING_AVERAGE_SQL = RECENT_CTE + """
+SELECT table_name, count(*) AS rows_used, avg(record_count) AS trailing_average FROM ranked
+WHERE position <= 7 GROUP BY table_name
+"""
+DAILY_VOLUME_COUNTS_SQL = """
+SELECT load_date, count(*) AS record_count, count(DISTINCT record_id) AS distinct_records,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) = load_date) AS on_time
+FROM item_loads GROUP BY load_date
+"""
+VOLUME_ANOMALY_DAYS_SQL = """
+WITH per_day AS (SELECT table_name, load_date, max(record_count) AS record_count FROM volume_history
+                 GROUP BY table_name, load_date HAVING max(record_count) IS NOT NULL),
+     scored AS (SELECT *, avg(record_count) OVER (PARTITION BY table_name ORDER BY load_date
+                                                  ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
+                FROM per_day)
+SELECT table_name, load_date, record_count, baseline, record_count / baseline AS ratio FROM scored
+WHERE baseline IS NOT NULL AND record_count < 0.5 * baseline
+"""
+MISSING_LOAD_DAYS_SQL = """
+SELECT CAST(d AS DATE) AS load_date FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT load_date FROM item_loads WHERE load_date IS NOT NULL)
+"""
+VOLUME_HISTORY_CONFLICTS_SQL = """
+SELECT table_name, load_date, count(*) AS copies, count(DISTINCT record_count) AS distinct_counts,
+       count(DISTINCT record_count) > 1 AS conflicting
+FROM volume_history GROUP BY table_name, load_date HAVING count(*) >= 2
+"""
+LATE_ARRIVAL_PROFILE_SQL = """
+SELECT load_date, count(*) AS rows,
+       count(*) FILTER (WHERE loaded_at >= CAST(load_date + INTERVAL 1 DAY AS TIMESTAMP)) AS late_rows,
+       coalesce(max(greatest(date_diff('day', load_date, CAST(loaded_at AS DATE)), 0)), 0) AS max_days_late
+FROM item_loads WHERE load_date IS NOT NULL GROUP BY load_date
+"""
+VOLUME_HISTORY_UPSERT_SQL = """
+WITH counts AS (SELECT 'ITEM_LOADS' AS table_name, load_date, count(*) AS record_count
+                FROM item_loads WHERE load_date IS NOT NULL GROUP BY load_date)
+SELECT h.* FROM volume_history h
+WHERE NOT (upper(h.table_name) = 'ITEM_LOADS' AND h.load_date IN (SELECT load_date FROM counts))
+UNION ALL SELECT * FROM counts
+"""

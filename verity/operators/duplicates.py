@@ -58,7 +58,7 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str], hot_key_limit: int = HOT_
     cold = counts.select(*keys).join(F.broadcast(hot), on=keys, how="left_anti")
     hot_rows = df.join(F.broadcast(hot), on=keys, how="left_semi")
     cold_rows = df.join(cold, on=keys, how="left_semi")
-    return hot_rows.unionByName(cold_rows)
+    return hot_rows.unionByName(cold_rows).select(*df.columns)
 
 
 def sample_groups(groups: DataFrame, keys: Sequence[str], k: int = 5, count_name: str = COUNT_COLUMN) -> list[str]:
