@@ -155,7 +155,7 @@ def custom_rule(spark: SparkSession, source_dir: str, threshold: float = 0.01) -
 
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns; the tests run
+# Expected-result SQL (DuckDB dialect) stating what each job returns; the tests run
 # it over the same tables, registered as views under their names.
 DAY = "DATE '2024-03-15'"
 TABLE_SCAN_SQL = "SELECT * FROM item_loads"

@@ -93,7 +93,7 @@ def suite_config_merge(spark: SparkSession, source_dir: str, out_path: str | Non
 
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns.
+# Expected-result SQL (DuckDB dialect) stating what each job returns.
 RULE_TYPE_LIST = (
     "'NULL_CHECK', 'DUPLICATE_CHECK', 'RANGE_CHECK', 'MIN_LENGTH_CHECK', 'MAX_LENGTH_CHECK', "
     "'EXACT_LENGTH_CHECK', 'EMPTY_STRING_CHECK', 'POSITIVE_CHECK', 'REGEX_CHECK', "

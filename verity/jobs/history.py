@@ -58,7 +58,7 @@ def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return result_log.run_summary(_log(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect). A rule's identity is compared with NULL equal
+# Expected-result SQL (DuckDB dialect). A rule's identity is compared with NULL equal
 # to NULL (GROUP BY / PARTITION BY semantics); the day's record is the latest
 # by start_time, end_time, query_id.
 IDENTITY = "database_name, schema_name, table_name, column_name, rule_id, rule_expression"

@@ -81,7 +81,7 @@ def volume_history_upsert(spark: SparkSession, source_dir: str, out_path: str |
     return spark.read.parquet(out_path).select("table_name", "load_date", F.col("record_count").cast("bigint"))
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns.
+# Expected-result SQL (DuckDB dialect) stating what each job returns.
 DAILY_COUNTS_CTE = """
 WITH counts AS (SELECT load_date, count(*) AS n FROM item_loads WHERE load_date IS NOT NULL GROUP BY load_date)
 """

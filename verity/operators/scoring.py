@@ -1,6 +1,6 @@
 """Shared-scan scoring: every row check of a table in one aggregate.
 
-The reference style runs one count query per rule. Here all row checks of a
+Running rules one at a time costs one count query per rule. Here all row checks of a
 table become ``count_if`` expressions of a single aggregate next to
 ``count(*)``, so the table is scanned once however many rules it has, and the
 aggregate is computed partially on every executor before a tiny final merge.
