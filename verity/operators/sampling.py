@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verity.functions.verdict import row_json
 from verity.operators.scoring import any_of, failed_check_tags
 
 SAMPLE_SIZE = 5
@@ -25,6 +24,15 @@ def json_array(items: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
 
 
+def row_order_key(columns: Sequence[str]) -> Column:
+    """A cheap, repeatable order for rows: a 64-bit hash of all their values.
+
+    Rows are ranked on this key and turned into JSON only once they are among
+    the first ``k`` of their group.
+    """
+    return F.xxhash64(*[F.col(c) for c in columns])
+
+
 def check_samples(
     df: DataFrame,
     checks: Sequence[tuple[int, Column]],
@@ -35,26 +43,24 @@ def check_samples(
 ) -> DataFrame:
     """``(by..., check, sample)``: a JSON array of up to ``k`` violations per check."""
     columns = list(columns or df.columns)
+    values = [F.col(c).alias(f"_v{j}") for j, c in enumerate(columns)]
     tagged = df.filter(any_of([p for _, p in checks])).select(
         *by,
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+        row_order_key(columns).alias("_h"),
         F.explode(failed_check_tags(checks)).alias("check"),
-        row_json(columns).alias("_json"),
+        *values,
     )
-    order_cols = [F.col(f"_o{i}").asc_nulls_last() for i in range(len(order))] + [F.col("_json")]
+    order_cols = [F.col(f"_o{i}").asc_nulls_last() for i in range(len(order))] + [F.col("_h")]
     w = Window.partitionBy(*by, "check").orderBy(*order_cols)
     top = tagged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
-    return top.groupBy(*by, "check").agg(
+    as_json = F.to_json(
+        F.struct(*[F.col(f"_v{j}").alias(c) for j, c in enumerate(columns)]), {"ignoreNullFields": "false"}
+    )
+    return top.withColumn("_json", as_json).groupBy(*by, "check").agg(
         json_array(
             F.transform(
                 F.array_sort(F.collect_list(F.struct("_rn", "_json"))), lambda s: s["_json"]
             )
         ).alias("sample")
     )
-
-
-def ordered_sample(df: DataFrame, order: Sequence[str] = (), k: int = SAMPLE_SIZE) -> list[str]:
-    """JSON texts of the first ``k`` rows of ``df`` by ``order`` then JSON text."""
-    body = df.select(*[F.col(c) for c in order], row_json(df.columns).alias("_json"))
-    rows = body.orderBy(*[F.col(c).asc_nulls_last() for c in order], "_json").limit(k).collect()
-    return [r["_json"] for r in rows]

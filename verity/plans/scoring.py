@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from verity.functions.predicates import full_match_pattern, violation
 from verity.functions.verdict import row_json
 from verity.operators.duplicates import duplicate_groups, duplicate_metrics, keys_present
-from verity.operators.sampling import SAMPLE_SIZE, check_samples, json_array
+from verity.operators.sampling import SAMPLE_SIZE, check_samples, json_array, row_order_key
 from verity.operators.scoring import wide_check_metrics
 from verity.rules import ROW_CHECK_TYPES, RULE_TYPES, Rule, missing_parameter, rule_label
 from verity.sources.tables import resolve_column
@@ -334,8 +334,11 @@ def _attach_samples(df, planned, out: TableScores, by, sample_order, k) -> None:
 
 def sql_sample_frame(frame: DataFrame, k: int) -> DataFrame:
     """Up to ``k`` rows of a custom query, as one JSON array text."""
-    body = frame.select(row_json(frame.columns).alias("_json")).orderBy("_json").limit(k)
-    return body.agg(json_array(F.array_sort(F.collect_list("_json"))).alias("sample"))
+    first = frame.withColumn("_h", row_order_key(frame.columns)).orderBy("_h").limit(k)
+    body = first.select("_h", row_json(frame.columns).alias("_json"))
+    return body.agg(
+        json_array(F.transform(F.array_sort(F.collect_list(F.struct("_h", "_json"))), lambda s: s["_json"])).alias("sample")
+    )
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -353,18 +356,23 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k:
 
 
 def duplicate_sample_frame(df: DataFrame, keys: list[str], by: Sequence[str], rows_mode: bool, k: int) -> DataFrame:
-    """``(by..., sample)``: up to ``k`` duplicate keys (groups mode) or rows (rows mode)."""
+    """``(by..., sample)``: up to ``k`` duplicate keys (groups mode) or rows (rows mode).
+
+    Rows are ranked first (by key, then by a row hash) and only the survivors
+    are turned into JSON.
+    """
     key_order = [F.col(c).asc_nulls_first() for c in keys]
     if rows_mode:
         full = list(by) + keys
         counts = duplicate_groups(df.filter(keys_present(keys)), full, (), "_n")
         first_keys = top_per_group(counts, by, key_order, k).select(*full)
-        rows = df.join(F.broadcast(first_keys), on=full, how="left_semi")
-        body = rows.select(*by, *keys, row_json(df.columns).alias("_json"))
+        rows = df.join(F.broadcast(first_keys), on=full, how="left_semi").select(*df.columns)
+        body = rows.withColumn("_h", row_order_key(df.columns))
+        top = top_per_group(body, by, [*key_order, F.col("_h")], k)
+        top = top.withColumn("_json", row_json(df.columns))
     else:
         groups = duplicate_groups(df, keys, by, "count")
-        body = groups.select(*by, *keys, row_json([*keys, "count"]).alias("_json"))
-    top = top_per_group(body, by, [*key_order, F.col("_json")], k)
+        top = top_per_group(groups, by, key_order, k).withColumn("_json", row_json([*keys, "count"]))
     return top.groupBy(*by).agg(
         json_array(F.transform(F.array_sort(F.collect_list(F.struct("_rn", "_json"))), lambda s: s["_json"])).alias("sample")
     )
