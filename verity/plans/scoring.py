@@ -68,12 +68,16 @@ def custom_sql_frame(spark: SparkSession, query: str) -> DataFrame:
     return spark.sql("SELECT * FROM (\n" + text + "\n) AS custom_rule_rows")
 
 
+# Validity of a pattern depends only on its text, so results are shared by runs.
+_PATTERN_ERRORS: dict[str, str | None] = {}
+
+
 class PatternCheck:
     """Validates Java regular expressions once each, with a tiny Spark query."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._seen: dict[str, str | None] = {}
+        self._seen = _PATTERN_ERRORS
 
     def prime(self, patterns: Sequence[str]) -> None:
         """Validate many patterns in one query; fall back to one by one on error."""
