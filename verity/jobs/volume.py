@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verity.operators import volume
+from verity.schemas import CONFIG_SCHEMA
+from verity.sources import config as cfg
 from verity.session import scratch_dir
 from verity.sources.slices import as_date
 from verity.sources.tables import ParquetCatalog
@@ -150,3 +152,30 @@ SELECT h.* FROM volume_history h
 WHERE NOT (upper(h.table_name) = 'ITEM_LOADS' AND h.load_date IN (SELECT load_date FROM counts))
 UNION ALL SELECT * FROM counts
 """
+
+
+def table_freshness(spark: SparkSession, source_dir: str, as_of: str = "2024-03-15") -> DataFrame:
+    """Per table named by the active rule config: whether it exists, its latest
+    load date and arrival time, and how many days its latest load lies before
+    ``as_of`` (negative when loads are dated after it)."""
+    tables = ParquetCatalog(spark, source_dir)
+    config = cfg.active_rules(cfg.conform(tables.table("dq_config"), CONFIG_SCHEMA))
+    names = sorted({r[0].upper() for r in config.select("table_name").distinct().collect() if r[0]})
+    frames = {name: (tables.table(name) if tables.exists(name) else None) for name in names}
+    day = as_date(as_of)
+    found = volume.freshness(frames, day)
+    missing = [(name, False, None, None, None) for name, df in frames.items() if df is None]
+    schema = "table_name string, table_exists boolean, latest_load_date date, latest_loaded_at timestamp_ntz, days_behind bigint"
+    absent = spark.createDataFrame(missing, schema)
+    return absent if found is None else found.unionByName(absent)
+
+
+TABLE_FRESHNESS_SQL = """
+SELECT 'ITEM_LOADS' AS table_name, true AS table_exists, max(load_date) AS latest_load_date,
+       max(loaded_at) AS latest_loaded_at, date_diff('day', max(load_date), DATE '2024-03-15') AS days_behind
+FROM item_loads
+UNION ALL
+SELECT 'SAFETY_SHEETS', true, max(load_date), NULL, date_diff('day', max(load_date), DATE '2024-03-15') FROM safety_sheets
+UNION ALL
+SELECT 'LEGACY_PARTS', false, NULL, NULL, NULL
+"""

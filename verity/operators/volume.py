@@ -10,10 +10,13 @@ the driver. Per-table windows over the history see one row per recorded day.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from verity.sources.tables import resolve_column
+
 
 def calendar(spark: SparkSession, start: dt.date, end: dt.date, name: str = "load_date") -> DataFrame:
     """One row per calendar day of ``[start, end]``."""
@@ -165,3 +168,25 @@ def upsert_counts(history: DataFrame, counts: DataFrame, table_name: str) -> Dat
     others = history.filter(~mine | F.col("table_name").isNull())
     fresh = counts.select(F.lit(table_name).alias("table_name"), "load_date", F.col("record_count").cast("bigint"))
     return others.unionByName(kept_mine.select("table_name", "load_date", "record_count")).unionByName(fresh)
+
+
+def freshness(frames: dict[str, DataFrame | None], as_of: dt.date, date_col: str = "load_date", arrival_col: str = "loaded_at") -> DataFrame | None:
+    """Per table: whether it exists, its latest load date and arrival, and how
+    many days the latest load date lies before ``as_of``. All tables are
+    aggregated in one job (a union of one-row aggregates)."""
+    parts = []
+    for name, df in frames.items():
+        if df is None:
+            continue
+        load = resolve_column(df, date_col)
+        arrival = resolve_column(df, arrival_col)
+        parts.append(
+            df.agg(
+                (F.max(load) if load else F.lit(None)).cast("date").alias("latest_load_date"),
+                (F.max(arrival) if arrival else F.lit(None)).cast("timestamp_ntz").alias("latest_loaded_at"),
+            ).select(F.lit(name).alias("table_name"), F.lit(True).alias("table_exists"), "latest_load_date", "latest_loaded_at")
+        )
+    if not parts:
+        return None
+    found = reduce(lambda a, b: a.unionByName(b), parts)
+    return found.withColumn("days_behind", F.datediff(F.lit(as_of), F.col("latest_load_date")).cast("bigint"))

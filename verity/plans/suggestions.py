@@ -16,6 +16,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verity.operators.profiling import approx_distinct
+
 SUGGESTION_DDL = (
     "table_name STRING, column_name STRING, rule_type STRING, min_value DOUBLE, max_value DOUBLE, "
     "pattern STRING, threshold DOUBLE, basis STRING, evidence STRING"
@@ -53,7 +55,6 @@ def profile_suggestions(df: DataFrame, table_name: str) -> list[tuple]:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c, kind in fields.items():
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
-        aggs.append(F.approx_count_distinct(c, 0.02).alias(f"{c}__distinct"))
         if kind == "string":
             aggs.append(F.count_if(F.trim(c) == "").alias(f"{c}__blank"))
             aggs.append(F.percentile_approx(F.length(c), [TAIL, 1 - TAIL], 1000).alias(f"{c}__len"))
@@ -61,6 +62,7 @@ def profile_suggestions(df: DataFrame, table_name: str) -> list[tuple]:
             aggs.append(F.percentile_approx(c, [TAIL, 1 - TAIL], 1000).alias(f"{c}__val"))
             aggs.append(F.count_if(F.col(c) <= 0).alias(f"{c}__nonpos"))
     stats = df.agg(*aggs).collect()[0]
+    distinct = {r["column_name"]: r["approx_distinct"] for r in approx_distinct(df, 0.02).collect()}
     rows = stats["_rows"] or 0
     out: list[tuple] = []
     if rows == 0:
@@ -87,8 +89,8 @@ def profile_suggestions(df: DataFrame, table_name: str) -> list[tuple]:
         present = rows - stats[f"{c}__nulls"]
         if nulls < 0.5:
             add(c, "NULL_CHECK", threshold=_ceil4(nulls * HEADROOM), evidence=f"null fraction {nulls:.4f}")
-        if present and stats[f"{c}__distinct"] >= 0.98 * present:
-            add(c, "DUPLICATE_CHECK", threshold=0.0, evidence=f"about {stats[f'{c}__distinct']} distinct of {present} values")
+        if present and distinct[c] >= 0.98 * present:
+            add(c, "DUPLICATE_CHECK", threshold=0.0, evidence=f"about {distinct[c]} distinct of {present} values")
         if kind == "string" and present:
             blank = stats[f"{c}__blank"] / rows
             add(c, "EMPTY_STRING_CHECK", threshold=_ceil4(blank * HEADROOM), evidence=f"blank fraction {blank:.4f}")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verity.rules import Rule
 from verity.schemas import CONFIG_COLUMNS, CONFIG_SCHEMA, SUITE_DDL
@@ -32,11 +33,27 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*cols)
 
 
+SUITE_FIELDS = [
+    "family", "database", "schema", "table", "table_rules", "columns",
+    "severity", "is_active", "created_by", "created_date",
+]
+
+
 def read_suites(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read nested suites with their declared schema (Parquet or multi-line JSON)."""
-    if fmt == "json":
-        return spark.read.schema(SUITE_DDL).json(path, multiLine=True)
-    return spark.read.parquet(path)
+    """Read nested suites (Parquet, or JSON files with one suite per file).
+
+    JSON suites are read with the declared nested schema. Top-level keys are
+    matched case-insensitively (``IS_ACTIVE`` is ``is_active``); keys the
+    schema does not know are ignored and missing ones are NULL.
+    """
+    if fmt != "json":
+        return spark.read.parquet(path)
+    keys = spark.read.json(path, multiLine=True).columns
+    spelled = {k.lower(): k for k in keys}
+    declared = T.StructType.fromDDL(SUITE_DDL)
+    fields = [T.StructField(spelled.get(f.name, f.name), f.dataType, True) for f in declared.fields]
+    raw = spark.read.schema(T.StructType(fields)).json(path, multiLine=True)
+    return raw.select(*[F.col(field.name).alias(name) for field, name in zip(fields, SUITE_FIELDS)])
 
 
 def active_rules(config: DataFrame) -> DataFrame:
