@@ -56,7 +56,10 @@ def test_staging_replaces_only_its_day(spark, sf001):
     second = gates.stage_daily_load(spark, sf001, "2024-03-15", out_path=out).count()
     again = gates.stage_daily_load(spark, sf001, "2024-03-15", out_path=out).count()
     assert second == again
-    assert spark.read.parquet(out).count() == first + second
+    from verity.sources.versioned import read_latest
+
+    assert read_latest(spark, out, "load_date").count() == first + second
+    assert spark.read.parquet(out).count() == first + 2 * second
 
 
 def test_snapshot_merge_is_repeatable(spark, sf001):

@@ -164,7 +164,9 @@ def test_backfill_equals_daily_runs(spark, sf0001):
     tail = back.filter(F.col("run_date") >= F.lit("2024-03-15")).count()
     again = suites.backfill_daily_runs(spark, sf0001, "2024-03-15", "2024-03-16", out_path=out)
     assert again.count() == tail
-    assert spark.read.parquet(out).count() == total
+    from verity.sources.results_log import read_partitions
+
+    assert read_partitions(spark, out, "run_date").count() == total
 
 
 def test_full_suite_on_empty_table_passes(spark):
@@ -196,3 +198,24 @@ def test_json_suite_breach_carries_diagnostic(spark, sf001, day):
     info = json.loads(dup["error_message"])
     assert info["reason"] == "DUPLICATE_THRESHOLD_BREACH" and info["duplicate_groups"] == dup["failed_record_count"]
     assert all(r["execution_mode"] == "FULL" for r in recs)
+
+
+def test_late_recheck_equals_daily_runs_over_arrived_rows(spark, sf0001):
+    as_of = "2024-03-15"
+    root = tempfile.mkdtemp(prefix="verity-arrived-")
+    catalog = ParquetCatalog(spark, sf0001)
+    arrived = catalog.table("item_loads").filter(F.col("loaded_at") < F.lit("2024-03-16 00:00:00").cast("timestamp_ntz"))
+    arrived.coalesce(1).write.parquet(f"{root}/item_loads.parquet")
+    for name in ["dq_config", "dq_rules", "safety_sheets"]:
+        catalog.table(name).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    log = tempfile.mkdtemp(prefix="verity-late-") + "/log"
+    recheck = suites.late_arrival_recheck(spark, sf0001, as_of, log_path=log)
+    days = sorted({r["run_date"] for r in recheck.select("run_date").distinct().collect()})
+    assert days and max(days) < D(2024, 3, 15)
+    cols = [c for c in RUN_INDEPENDENT_COLUMNS if c not in ("failed_sample_data",)]
+    for day in [days[0], days[len(days) // 2], days[-1]]:
+        daily = suites.audit_records(spark, root, day.isoformat()).filter(F.upper("table_name") == "ITEM_LOADS")
+        custom = F.col("rule_type") == "CUSTOM_SQL"
+        got = recheck.filter((F.col("run_date") == F.lit(day)) & ~custom).select(*cols)
+        want = daily.filter(~custom).select(*cols)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))

@@ -83,12 +83,12 @@ def suite_config_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 def suite_config_merge(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
     """Upsert the flattened suites into the rule config by rule identity.
 
-    The merged config is written as a new table version at ``out_path`` (the
-    input table is never overwritten while it is being read) and read back.
+    The merged config is written as a new table version at ``out_path``, which
+    must not exist yet (the input table is never rewritten), and read back.
     """
     merged = config_checks.suite_config_merge(_suite_rules(spark, source_dir), _config(spark, source_dir))
     out_path = out_path or scratch_dir(spark, "dq_config")
-    merged.coalesce(1).write.mode("overwrite").parquet(out_path)
+    merged.coalesce(1).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

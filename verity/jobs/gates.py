@@ -13,12 +13,13 @@ from verity.session import scratch_dir
 from verity.sources import staging
 from verity.sources.slices import as_date, daily_slice
 from verity.sources.tables import ParquetCatalog
+from verity.sources.versioned import read_latest
 
 DEFAULT_AS_OF = "2024-03-15"
 ITEM_TABLE = "ITEM_LOADS"
 
 
-def _item_rules(spark: SparkSession, source_dir: str):
+def item_rules(spark: SparkSession, source_dir: str):
     return [r for r in config_rule_list(spark, source_dir) if (r.table_name or "").upper() == ITEM_TABLE]
 
 
@@ -29,36 +30,36 @@ def quarantine_violations(spark: SparkSession, source_dir: str, as_of: str = DEF
     day = as_date(as_of)
     items = ParquetCatalog(spark, source_dir).table("item_loads")
     rows = daily_slice(items, day)
-    planned = gates.plan_row_checks(spark, rows, _item_rules(spark, source_dir), day)
+    planned = gates.plan_row_checks(spark, rows, item_rules(spark, source_dir), day)
     clean, quarantined = gates.split_rows(rows, planned)
     out_path = out_path or scratch_dir(spark, "quarantine")
     gates.write_day(clean, f"{out_path}/clean")
     gates.write_day(quarantined, f"{out_path}/quarantine")
-    back = spark.read.parquet(f"{out_path}/quarantine").filter(F.col("load_date") == F.lit(day))
+    back = read_latest(spark, f"{out_path}/quarantine", "load_date").filter(F.col("load_date") == F.lit(day))
     return back.select(*[F.col(c).cast("date") if c == "load_date" else F.col(c) for c in ITEM_LOADS_COLUMNS], "failed_rules")
 
 
 def batch_quality_gate(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, out_path: str | None = None) -> DataFrame:
     """Score every active item-load row check on each delivery batch; rows of
-    accepted batches go to ``<out>/clean``, rejected ones to ``<out>/quarantine``.
-    Returns one verdict row per batch."""
+    accepted batches go to ``<out>/clean``, rejected ones to ``<out>/quarantine``;
+    ``out_path`` must not exist yet. Returns one verdict row per batch."""
     day = as_date(as_of)
     items = ParquetCatalog(spark, source_dir).table("item_loads")
-    planned = gates.plan_row_checks(spark, items, _item_rules(spark, source_dir), day)
+    planned = gates.plan_row_checks(spark, items, item_rules(spark, source_dir), day)
     verdicts = gates.batch_verdicts(items, planned)
     out_path = out_path or scratch_dir(spark, "batch_gate")
-    verdicts.write.mode("overwrite").parquet(f"{out_path}/verdicts")
+    verdicts.write.mode("errorifexists").parquet(f"{out_path}/verdicts")
     saved = spark.read.parquet(f"{out_path}/verdicts")
     accepted, rejected = gates.route_batches(items, saved)
-    accepted.write.mode("overwrite").parquet(f"{out_path}/clean")
-    rejected.write.mode("overwrite").parquet(f"{out_path}/quarantine")
+    accepted.write.mode("errorifexists").parquet(f"{out_path}/clean")
+    rejected.write.mode("errorifexists").parquet(f"{out_path}/quarantine")
     return saved
 
 
 def stage_daily_load(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, out_path: str | None = None, files: str | None = None) -> DataFrame:
     """Read the raw item-load files with the declared schema (failing on any
-    mismatch) and write the rows of ``as_of`` into its load-date partition,
-    replacing only that partition. Returns the staged day."""
+    mismatch) and write the rows of ``as_of`` as the new version of its
+    load-date partition, superseding only that date. Returns the staged day."""
     day = as_date(as_of)
     raw = staging.read_declared(spark, files or f"{source_dir.rstrip('/')}/item_loads.parquet", ITEM_LOADS_SCHEMA)
     out_path = out_path or scratch_dir(spark, "staged_item_loads")

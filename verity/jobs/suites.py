@@ -20,7 +20,7 @@ from verity.rules import Rule
 from verity.schemas import RUN_INDEPENDENT_COLUMNS, SCORE_COLUMNS
 from verity.session import scratch_dir
 from verity.sources import config as cfg
-from verity.sources.results_log import append_records, read_log, replace_partitions, run_records
+from verity.sources.results_log import append_records, read_log, read_partitions, replace_partitions, run_records
 from verity.sources.slices import as_date
 from verity.sources.tables import ParquetCatalog
 
@@ -137,7 +137,8 @@ def backfill_daily_runs(
 
     All days of a table are scored by the same grouped aggregate (grouped by
     load date), with each day's future-date check compared with that day. The
-    records are written partitioned by run date, replacing only those dates.
+    records are written partitioned by run date; a rerun supersedes only the
+    dates it covers.
     """
     first, last = as_date(start), as_date(end)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
@@ -149,7 +150,8 @@ def backfill_daily_runs(
     records = _per_day_records(spark, source_dir, config_rule_list(spark, source_dir), spec)
     out_path = out_path or scratch_dir(spark, "backfill")
     replace_partitions(records, out_path, "run_date")
-    return spark.read.parquet(out_path).filter(F.col("run_date").between(F.lit(first), F.lit(last))).select(*PER_DAY_COLUMNS)
+    current = read_partitions(spark, out_path, "run_date")
+    return current.filter(F.col("run_date").between(F.lit(first), F.lit(last))).select(*PER_DAY_COLUMNS)
 
 
 def late_days(df: DataFrame, as_of: dt.date) -> list[dt.date]:

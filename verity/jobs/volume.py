@@ -73,13 +73,14 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def volume_history_upsert(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
     """Merge the item loads' daily counts into the volume history.
 
-    The merged history is written as a new table version at ``out_path`` (a
-    fresh folder under the checkpoint directory by default) and read back.
+    The merged history is written as a new table version at ``out_path`` (which
+    must not exist yet; a fresh folder under the checkpoint directory by
+    default) and read back.
     """
     counts = volume.daily_counts(_items(spark, source_dir))
     merged = volume.upsert_counts(_history(spark, source_dir), counts, "ITEM_LOADS")
     out_path = out_path or scratch_dir(spark, "volume_history")
-    merged.write.mode("overwrite").parquet(out_path)
+    merged.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path).select("table_name", "load_date", F.col("record_count").cast("bigint"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from verity.operators.scoring import wide_check_metrics
 from verity.plans.scoring import PatternCheck, PlannedRule, plan_rule
 from verity.rules import ROW_CHECK_TYPES, Rule
+from verity.sources.versioned import write_partitions
 
 
 def plan_row_checks(spark: SparkSession, df: DataFrame, rules: Sequence[Rule], as_of) -> list[PlannedRule]:
@@ -41,9 +42,9 @@ def split_rows(df: DataFrame, planned: Sequence[PlannedRule]) -> tuple[DataFrame
     return clean, quarantined
 
 
-def write_day(df: DataFrame, path: str, date_col: str = "load_date") -> None:
-    """Write rows into their load-date partitions, replacing only those dates."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
+def write_day(df: DataFrame, path: str, date_col: str = "load_date") -> str:
+    """Write rows as the new version of their load-date partitions."""
+    return write_partitions(df, path, date_col)
 
 
 def batch_verdicts(df: DataFrame, planned: Sequence[PlannedRule], batch_col: str = "batch_id") -> DataFrame:

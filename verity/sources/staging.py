@@ -3,8 +3,9 @@
 Files are read with their declared schema. Before anything is written, the
 schemas of all files (merged from their footers, no data read) must equal the
 declared one, so a file with an extra, missing or retyped column fails the job.
-Writing uses dynamic partition overwrite: a rerun for a date replaces that
-date's partition and no other.
+Each run writes a new version of its date's partition and readers see only the
+latest version, so a rerun for a date replaces that date and no other, and
+nothing is deleted.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from verity.sources.versioned import read_latest, write_partitions
+
 
 class SchemaMismatch(ValueError):
     """Input files do not carry the declared schema."""
@@ -32,15 +35,15 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def stage_day(df: DataFrame, as_of: dt.date, out_path: str, date_col: str = "load_date") -> None:
-    """Write the rows of ``as_of`` into its partition of ``out_path``, replacing it."""
+def stage_day(df: DataFrame, as_of: dt.date, out_path: str, date_col: str = "load_date") -> str:
+    """Write the rows of ``as_of`` as the new version of its partition."""
     day = df.filter(F.col(date_col) == F.lit(as_of))
-    day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(out_path)
+    return write_partitions(day, out_path, date_col)
 
 
 def read_day(spark: SparkSession, out_path: str, as_of: dt.date, columns: list[str], date_col: str = "load_date") -> DataFrame:
-    """The staged rows of one date, columns in declared order."""
-    staged = spark.read.parquet(out_path)
+    """The staged rows of one date (its latest version), columns in declared order."""
+    staged = read_latest(spark, out_path, date_col)
     return staged.filter(F.col(date_col) == F.lit(as_of)).select(
         *[F.col(c).cast("date").alias(c) if c == date_col else F.col(c) for c in columns]
     )

@@ -9,8 +9,9 @@ not with the data. State and source offsets live in the checkpoint folder, so
 a restarted query resumes where it stopped without counting any row twice.
 
 Each micro-batch writes the full, current per-day table (complete output mode)
-through ``foreachBatch``; rewriting the same epoch after a failure yields the
-same table, so the sink is idempotent.
+through ``foreachBatch`` into its own epoch partition; a replayed epoch
+rewrites only the partition it wrote itself, so the sink is idempotent, and
+readers take the latest epoch.
 """
 
 from __future__ import annotations
@@ -60,7 +61,14 @@ def start(
     counts = rows.filter(F.col(date_col).isNotNull()).groupBy(F.col(date_col).alias("load_date")).agg(*aggs)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(sink_path)
+        (
+            batch.withColumn("epoch", F.lit(epoch))
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch")
+            .parquet(sink_path)
+        )
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -72,8 +80,10 @@ def start(
 
 
 def counts_by_rule(spark: SparkSession, sink_path: str, checks: Sequence[PlannedRule]) -> DataFrame:
-    """The sink's per-day counts unpivoted to one row per day and rule."""
-    wide = spark.read.parquet(sink_path)
+    """The latest epoch's per-day counts unpivoted to one row per day and rule."""
+    written = spark.read.parquet(sink_path)
+    last = written.agg(F.max("epoch")).collect()[0][0]
+    wide = written.filter(F.col("epoch") == F.lit(last))
     entries = F.array(
         *[
             F.struct(
