@@ -80,8 +80,14 @@ def _is_query(spark: SparkSession):
 def config_validation(spark: SparkSession, config: DataFrame, catalog: DataFrame, tables: TableCatalog) -> DataFrame:
     """One row per active config row and problem found before reading any data."""
     base = cfg.active_rules(config).withColumn("_pos", F.monotonically_increasing_id())
-    known = catalog.filter(F.col("rule_id").isNotNull()).groupBy("rule_id").agg(
-        F.max("rule_name").alias("_type"), F.count_distinct("rule_name").alias("_names")
+    # An id listed with two different names has no single type: it is known,
+    # but no type-specific problem can be judged for it.
+    known = (
+        catalog.filter(F.col("rule_id").isNotNull())
+        .groupBy("rule_id")
+        .agg(F.max("rule_name").alias("_type"), F.count_distinct("rule_name").alias("_names"))
+        .withColumn("_type", F.when(F.col("_names") <= 1, F.col("_type")))
+        .withColumn("_names", F.coalesce(F.col("_names"), F.lit(0)))
     )
     rows = base.join(known, on="rule_id", how="left").withColumn("_table", F.upper(F.col("table_name")))
 
@@ -115,8 +121,8 @@ def config_validation(spark: SparkSession, config: DataFrame, catalog: DataFrame
     enriched = enriched.withColumn("_copy", F.row_number().over(w))
     repeated = F.col("_copy") > 1
     problems = [
-        ("unknown_rule_id", kind.isNull() & F.col("_names").isNull()),
-        ("unsupported_type", F.col("_names").isNotNull() & ~F.coalesce(kind.isin(*RULE_TYPES), F.lit(False))),
+        ("unknown_rule_id", F.col("_names").isNull()),
+        ("unsupported_type", (F.col("_names") == 1) & ~F.coalesce(kind.isin(*RULE_TYPES), F.lit(False))),
         ("missing_table", ~F.col("_exists")),
         ("missing_column", missing_column),
         ("missing_parameter", missing_param),
