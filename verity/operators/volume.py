@@ -54,16 +54,20 @@ def volume_fluctuation(df: DataFrame, table_name: str, as_of: dt.date, window_ro
     """One row: today's and yesterday's counts, the drop and the mean of the
     latest ``window_rows`` days with rows on or before ``as_of``.
 
-    The day-count table has one row per loaded day, so the ranking window over
-    it stays small whatever the row volume.
+    The latest days come from a take-ordered limit over the day counts (one
+    row per loaded day); both parts are tagged and merged by one aggregate.
     """
     counts = daily_counts(df, date_col).filter(F.col("load_date") <= F.lit(as_of))
-    ranked = counts.withColumn("_rank", F.row_number().over(Window.orderBy(F.desc("load_date"))))
     yesterday_date = as_of - dt.timedelta(days=1)
-    summary = ranked.agg(
+    latest = counts.orderBy(F.desc("load_date")).limit(window_rows).select(
+        F.lit(None).cast("date").alias("load_date"), F.lit(None).cast("bigint").alias("record_count"),
+        F.col("record_count").alias("_recent"),
+    )
+    tagged = counts.select("load_date", "record_count", F.lit(None).cast("bigint").alias("_recent")).unionByName(latest)
+    summary = tagged.agg(
         F.coalesce(F.sum(F.when(F.col("load_date") == F.lit(as_of), F.col("record_count"))), F.lit(0)).cast("bigint").alias("today_count"),
         F.coalesce(F.sum(F.when(F.col("load_date") == F.lit(yesterday_date), F.col("record_count"))), F.lit(0)).cast("bigint").alias("yesterday_count"),
-        F.avg(F.when(F.col("_rank") <= window_rows, F.col("record_count"))).alias("trailing_average"),
+        F.avg("_recent").alias("trailing_average"),
     )
     return summary.select(
         F.lit(table_name).alias("table_name"),
