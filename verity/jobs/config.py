@@ -4,7 +4,6 @@ flattening, catalog and config checks, coverage, suite/config diff and merge."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from verity.plans import config_checks
 from verity.schemas import CONFIG_SCHEMA

@@ -10,7 +10,6 @@ directory is used, so a job never writes into its input folder.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,10 +186,6 @@ def late_arrival_recheck(spark: SparkSession, source_dir: str, as_of: str = DEFA
     return spark.read.parquet(log_path).select(*PER_DAY_COLUMNS)
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:16]
-
-
 __all__ = [
     "audit_records",
     "backfill_daily_runs",
@@ -201,7 +196,6 @@ __all__ = [
     "json_suite_run",
     "late_arrival_recheck",
     "modular_daily_run",
-    "new_run_id",
     "read_log",
     "resume_daily_run",
     "rule_errors",

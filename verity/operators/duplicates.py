@@ -61,26 +61,6 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str], hot_key_limit: int = HOT_
     return hot_rows.unionByName(cold_rows).select(*df.columns)
 
 
-def sample_groups(groups: DataFrame, keys: Sequence[str], k: int = 5, count_name: str = COUNT_COLUMN) -> list[str]:
-    """JSON objects of the ``k`` smallest duplicate keys, with their row counts."""
-    from verity.functions.verdict import row_json
-
-    top = groups.orderBy(*[F.col(c).asc_nulls_first() for c in keys]).limit(k)
-    return [r[0] for r in top.select(row_json([*keys, count_name])).collect()]
-
-
-def sample_duplicate_rows(df: DataFrame, keys: Sequence[str], k: int = 5) -> list[str]:
-    """JSON of ``k`` duplicate rows: the rows of the ``k`` smallest full duplicate keys."""
-    from verity.functions.verdict import row_json
-
-    keys = list(keys)
-    counts = duplicate_groups(df.filter(keys_present(keys)), keys, (), "_n")
-    first_keys = counts.orderBy(*keys).limit(k).select(*keys)
-    rows = df.join(F.broadcast(first_keys), on=keys, how="left_semi")
-    ordered = rows.select(*keys, row_json(df.columns).alias("_json")).orderBy(*keys, "_json").limit(k)
-    return [r["_json"] for r in ordered.collect()]
-
-
 def duplicate_diagnostic(groups: int, total: int, threshold: float, columns: str) -> dict | None:
     """Breach description of a duplicate rule, or None when it is within threshold."""
     ratio = groups / total if total else 0.0

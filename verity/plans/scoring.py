@@ -27,7 +27,7 @@ from verity.functions.verdict import row_json
 from verity.operators.duplicates import duplicate_groups, duplicate_metrics, keys_present
 from verity.operators.sampling import SAMPLE_SIZE, check_samples, json_array, row_order_key
 from verity.operators.scoring import wide_check_metrics
-from verity.rules import ROW_CHECK_TYPES, RULE_TYPES, Rule, missing_parameter, rule_label
+from verity.rules import RULE_TYPES, Rule, missing_parameter, rule_label
 from verity.sources.tables import resolve_column
 
 
@@ -380,7 +380,3 @@ def duplicate_sample_frame(df: DataFrame, keys: list[str], by: Sequence[str], ro
     return top.groupBy(*by).agg(
         json_array(F.transform(F.array_sort(F.collect_list(F.struct("_rn", "_json"))), lambda s: s["_json"])).alias("sample")
     )
-
-
-def is_row_check(rule_type: str | None) -> bool:
-    return rule_type in ROW_CHECK_TYPES

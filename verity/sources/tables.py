@@ -111,8 +111,3 @@ def resolve_column(df: DataFrame, name: str) -> str | None:
         if column.lower() == wanted:
             return column
     return None
-
-
-def load_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one table of a source folder by bare or qualified name."""
-    return ParquetCatalog(spark, source_dir).table(name)
