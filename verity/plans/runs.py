@@ -22,6 +22,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,8 +107,46 @@ def _prepare(df: DataFrame, spec: RunSpec) -> tuple[DataFrame, tuple[str, ...],
     return df.filter(F.col(date_col) == F.lit(spec.as_of)), (), spec.as_of
 
 
-def evaluate(spark: SparkSession, catalog: TableCatalog, rules: Sequence[Rule], spec: RunSpec) -> list[Outcome]:
-    """Score every rule; return outcomes in rule order (by day within a rule)."""
+def _score_table_rules(spark: SparkSession, catalog: TableCatalog, table_rules: list[Rule], spec: RunSpec, patterns: PatternCheck) -> list[Outcome]:
+    """Outcomes of the rules of one target table."""
+    first = table_rules[0]
+    started = dt.datetime.now()
+    outcomes: list[Outcome] = []
+    try:
+        df = catalog.resolve(first.database_name, first.schema_name, first.table_name)
+        frame, by, run_date = _prepare(df, spec)
+    except MissingTable as exc:
+        groups = [(d,) for d in spec.error_days] if spec.by_day else [()]
+        ended = dt.datetime.now()
+        for rule in table_rules:
+            for g in groups:
+                outcomes.append(Outcome(rule, rule_label(rule), g, None, error=str(exc), started=started, ended=ended))
+        return outcomes
+    planned = [plan_rule(spark, r, frame, run_date, patterns, spec.supported) for r in table_rules]
+    scores = score_table(frame, planned, by, sample=spec.sample)
+    ended = dt.datetime.now()
+    for g, total in scores.totals.items():
+        if spec.daily and not spec.by_day and total == 0:
+            continue
+        for p in planned:
+            s = scores.scores[(g, p.rule.ordinal)]
+            outcomes.append(Outcome(p.rule, p.label, g, s.total, s.failed, s.error, s.sample, started, ended))
+    return outcomes
+
+
+def evaluate(
+    spark: SparkSession,
+    catalog: TableCatalog,
+    rules: Sequence[Rule],
+    spec: RunSpec,
+    parallel_tables: int = 4,
+) -> list[Outcome]:
+    """Score every rule; return outcomes in rule order (by day within a rule).
+
+    Target tables are scored concurrently (up to ``parallel_tables`` at a
+    time): each table's jobs are independent, and Spark's scheduler runs jobs
+    submitted from several threads side by side.
+    """
     if spec.only_types is not None:
         rules = [r for r in rules if r.rule_type in spec.only_types]
     if spec.force_groups:
@@ -118,33 +157,22 @@ def evaluate(spark: SparkSession, catalog: TableCatalog, rules: Sequence[Rule],
     by_table: dict[str, list[Rule]] = {}
     for rule in rules:
         by_table.setdefault(rule.table_key, []).append(rule)
+    groups = list(by_table.values())
+    for table_rules in groups:
+        try:
+            catalog.resolve(table_rules[0].database_name, table_rules[0].schema_name, table_rules[0].table_name)
+        except MissingTable:
+            pass
 
     outcomes: list[Outcome] = []
-    for table_rules in by_table.values():
-        first = table_rules[0]
-        started = dt.datetime.now()
-        try:
-            df = catalog.resolve(first.database_name, first.schema_name, first.table_name)
-            frame, by, run_date = _prepare(df, spec)
-        except MissingTable as exc:
-            groups = [(d,) for d in spec.error_days] if spec.by_day else [()]
-            ended = dt.datetime.now()
-            for rule in table_rules:
-                for g in groups:
-                    outcomes.append(Outcome(rule, rule_label(rule), g, None, error=str(exc), started=started, ended=ended))
-            continue
-        planned = [plan_rule(spark, r, frame, run_date, patterns, spec.supported) for r in table_rules]
-        scores = score_table(frame, planned, by, sample=spec.sample)
-        ended = dt.datetime.now()
-        for g, total in scores.totals.items():
-            if spec.daily and not spec.by_day and total == 0:
-                continue
-            for p in planned:
-                s = scores.scores[(g, p.rule.ordinal)]
-                outcomes.append(Outcome(p.rule, p.label, g, s.total, s.failed, s.error, s.sample, started, ended))
-        if not scores.totals and not spec.daily and not spec.by_day:
-            for p in planned:
-                outcomes.append(Outcome(p.rule, p.label, (), 0, 0, p.error, "[]", started, ended))
+    workers = max(1, min(parallel_tables, len(groups)))
+    if workers == 1:
+        for table_rules in groups:
+            outcomes.extend(_score_table_rules(spark, catalog, table_rules, spec, patterns))
+    else:
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            for found in pool.map(lambda t: _score_table_rules(spark, catalog, t, spec, patterns), groups):
+                outcomes.extend(found)
     outcomes.sort(key=lambda o: (o.rule.ordinal, o.group))
     return outcomes
 
