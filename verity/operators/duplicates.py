@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNT_COLUMN = "row_count"
-# Keys with the most rows handled by a broadcast semi-join in ``duplicate_rows``.
-# At most this many keys are broadcast, so the broadcast side is bounded.
+# At most this many of the heaviest keys are broadcast (with their split
+# counts) by ``duplicate_rows``, so the broadcast side is bounded.
 HOT_KEY_LIMIT = 10000
+# Target number of rows of one hot key handled by one task.
+ROWS_PER_SPLIT = 1_000_000
 
 
 def keys_present(keys: Sequence[str]) -> Column:
@@ -44,21 +46,39 @@ def duplicate_metrics(df: DataFrame, keys: Sequence[str], by: Sequence[str] = ()
     )
 
 
-def duplicate_rows(df: DataFrame, keys: Sequence[str], hot_key_limit: int = HOT_KEY_LIMIT) -> DataFrame:
+def duplicate_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    hot_key_limit: int = HOT_KEY_LIMIT,
+    rows_per_split: int = ROWS_PER_SPLIT,
+) -> DataFrame:
     """Every row whose full (non-NULL) key occurs more than once, all copies.
 
-    Skew-safe semi-join: the ``hot_key_limit`` keys with the most rows are
-    broadcast (their count is capped, so the broadcast is bounded) and matched
-    without a shuffle; the remaining keys each hold no more rows than the
-    lightest hot key, so their shuffle join partitions stay balanced.
+    A salted semi-join over one scan of the rows. The ``hot_key_limit`` keys
+    with the most rows are broadcast (the count cap bounds the broadcast) with
+    a split count of ``ceil(rows / rows_per_split)``. A row of a hot key gets
+    a salt from its position in the scan, so even a group of identical copies
+    spreads over that many tasks; every other row has salt 0. The key table
+    lists each hot key once per salt and every other duplicate key once, and
+    the rows are semi-joined to it on (key, salt).
     """
     keys = list(keys)
     counts = duplicate_groups(df.filter(keys_present(keys)), keys, (), "_n")
-    hot = counts.orderBy(F.desc("_n")).limit(hot_key_limit).select(*keys)
-    cold = counts.select(*keys).join(F.broadcast(hot), on=keys, how="left_anti")
-    hot_rows = df.join(F.broadcast(hot), on=keys, how="left_semi")
-    cold_rows = df.join(cold, on=keys, how="left_semi")
-    return hot_rows.unionByName(cold_rows).select(*df.columns)
+    hot = (
+        counts.orderBy(F.desc("_n"))
+        .limit(hot_key_limit)
+        .select(*keys, F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("int").alias("_splits"))
+        .filter(F.col("_splits") > 1)
+    )
+    position = F.monotonically_increasing_id()
+    tagged = df.join(F.broadcast(hot), on=keys, how="left").withColumn(
+        "_salt", F.when(F.col("_splits").isNotNull(), F.pmod(position, F.col("_splits"))).otherwise(F.lit(0)).cast("long")
+    )
+    salts = F.when(
+        F.col("_splits").isNotNull(), F.sequence(F.lit(0).cast("long"), (F.col("_splits") - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    key_table = counts.join(F.broadcast(hot), on=keys, how="left").select(*keys, F.explode(salts).alias("_salt"))
+    return tagged.join(key_table, on=[*keys, "_salt"], how="left_semi").select(*df.columns)
 
 
 def duplicate_diagnostic(groups: int, total: int, threshold: float, columns: str) -> dict | None:

@@ -66,9 +66,22 @@ def batch_verdicts(df: DataFrame, planned: Sequence[PlannedRule], batch_col: str
     ).withColumn("accepted", F.col("failed_rules") == 0)
 
 
+# Largest verdict table (one row per batch) joined as a broadcast.
+BROADCAST_BATCHES = 1_000_000
+
+
 def route_batches(df: DataFrame, verdicts: DataFrame, batch_col: str = "batch_id") -> tuple[DataFrame, DataFrame]:
-    """(rows of accepted batches, rows of rejected batches)."""
-    flagged = df.join(verdicts.select(batch_col, "accepted"), on=batch_col, how="inner")
+    """(rows of accepted batches, rows of rejected batches).
+
+    The verdicts hold one row per batch. They are counted first and broadcast
+    when there are at most ``BROADCAST_BATCHES`` of them, so no row of the
+    (possibly skewed) batches moves; beyond that a shuffle join is used and
+    adaptive execution splits skewed batch partitions.
+    """
+    side = verdicts.select(batch_col, "accepted")
+    if side.count() <= BROADCAST_BATCHES:
+        side = F.broadcast(side)
+    flagged = df.join(side, on=batch_col, how="inner")
     accepted = flagged.filter(F.col("accepted")).drop("accepted").select(*df.columns)
     rejected = flagged.filter(~F.col("accepted")).drop("accepted").select(*df.columns)
     return accepted, rejected
