@@ -122,3 +122,22 @@ SELECT CAST(start_time AS DATE) AS run_day, execution_mode, count(*) AS records,
        sum(execution_duration_sec) AS duration
 FROM dq_results GROUP BY CAST(start_time AS DATE), execution_mode
 """
+
+
+def failure_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run days whose failure fraction jumps away from the rule's recent runs."""
+    return result_log.failure_drift(_log(spark, source_dir))
+
+
+FAILURE_DRIFT_SQL = DEDUP_CTE + f"""
+, scored AS (
+  SELECT {IDENTITY}, run_day, failure_percentage,
+         avg(failure_percentage) OVER w AS baseline_mean,
+         stddev_samp(failure_percentage) OVER w AS baseline_std,
+         count(failure_percentage) OVER w AS prior
+  FROM dedup WHERE failure_percentage IS NOT NULL
+  WINDOW w AS (PARTITION BY {IDENTITY} ORDER BY run_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT {IDENTITY}, run_day, failure_percentage, baseline_mean, baseline_std FROM scored
+WHERE prior >= 2 AND ((coalesce(baseline_std, 0) = 0 AND abs(failure_percentage - baseline_mean) > 0)
+                      OR abs(failure_percentage - baseline_mean) > 3 * baseline_std)
+"""

@@ -151,3 +151,25 @@ def run_summary(log: DataFrame) -> DataFrame:
             F.sum("execution_duration_sec").alias("duration"),
         )
     )
+
+
+def failure_drift(log: DataFrame, window_days: int = 7, sigmas: float = 3.0) -> DataFrame:
+    """Run days whose failure fraction departs from the mean of the rule's
+    previous ``window_days`` run days by more than ``sigmas`` sample standard
+    deviations (a spread of zero flags any change)."""
+    w = _by_identity().rowsBetween(-window_days, -1)
+    scored = (
+        daily_status(log)
+        .filter(F.col("failure_percentage").isNotNull())
+        .withColumn("baseline_mean", F.avg("failure_percentage").over(w))
+        .withColumn("baseline_std", F.stddev_samp("failure_percentage").over(w))
+        .withColumn("_prior", F.count("failure_percentage").over(w))
+    )
+    gap = F.abs(F.col("failure_percentage") - F.col("baseline_mean"))
+    drifted = (F.col("_prior") >= 2) & (
+        (F.coalesce(F.col("baseline_std"), F.lit(0.0)) == 0) & (gap > 0)
+        | (gap > F.lit(sigmas) * F.col("baseline_std"))
+    )
+    return scored.filter(drifted).select(
+        *RULE_IDENTITY, "run_day", "failure_percentage", "baseline_mean", "baseline_std"
+    )
