@@ -108,3 +108,17 @@ def test_json_suite_file_matches_keys_case_insensitively(spark):
     assert flat[0]["is_active"] is True and flat[0]["created_by"] == "DQ_TOOL" and flat[0]["severity"] is None
     assert flat[1]["min_value"] == 800.0 and flat[2]["min_length"] == 4 and flat[2]["threshold"] == 0.0
     assert flat[3]["column_names"] == "ITEMNUM, LOAD_DATE"
+
+
+def test_gates_write_each_row_once(spark, sf001):
+    out = tempfile.mkdtemp(prefix="verity-gate-") + "/gate"
+    verdicts = gates.batch_quality_gate(spark, sf001, out_path=out)
+    rows = spark.read.parquet(f"{out}/rows")
+    assert rows.count() == spark.read.parquet(f"{sf001}/item_loads.parquet").count()
+    rejected = verdicts.filter(~F.col("accepted")).select("batch_id")
+    assert rows.filter(~F.col("accepted")).select("batch_id").distinct().count() == rejected.count()
+    qout = tempfile.mkdtemp(prefix="verity-quar-") + "/q"
+    quarantined = gates.quarantine_violations(spark, sf001, out_path=qout).count()
+    day = spark.read.parquet(f"{sf001}/item_loads.parquet").filter(F.col("load_date") == "2024-03-15").count()
+    clean = spark.read.parquet(f"{qout}/gate=clean").count()
+    assert clean + quarantined == day

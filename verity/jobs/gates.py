@@ -24,25 +24,24 @@ def item_rules(spark: SparkSession, source_dir: str):
 
 
 def quarantine_violations(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, out_path: str | None = None) -> DataFrame:
-    """Split the day's item loads: clean rows go to the day's partition of
-    ``<out>/clean``, failing rows with their rule labels to ``<out>/quarantine``.
-    Returns the quarantined rows."""
+    """Split the day's item loads in one pass: clean rows go to the day's
+    partition under ``<out>/gate=clean``, failing rows with their rule labels
+    under ``<out>/gate=quarantine``. Returns the quarantined rows."""
     day = as_date(as_of)
     items = ParquetCatalog(spark, source_dir).table("item_loads")
     rows = daily_slice(items, day)
     planned = gates.plan_row_checks(spark, rows, item_rules(spark, source_dir), day)
-    clean, quarantined = gates.split_rows(rows, planned)
     out_path = out_path or scratch_dir(spark, "quarantine")
-    gates.write_day(clean, f"{out_path}/clean")
-    gates.write_day(quarantined, f"{out_path}/quarantine")
-    back = read_latest(spark, f"{out_path}/quarantine", "load_date").filter(F.col("load_date") == F.lit(day))
+    gates.write_gated_day(gates.gate_rows(rows, planned), out_path)
+    back = read_latest(spark, f"{out_path}/gate=quarantine", "load_date").filter(F.col("load_date") == F.lit(day))
     return back.select(*[F.col(c).cast("date") if c == "load_date" else F.col(c) for c in ITEM_LOADS_COLUMNS], "failed_rules")
 
 
 def batch_quality_gate(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, out_path: str | None = None) -> DataFrame:
-    """Score every active item-load row check on each delivery batch; rows of
-    accepted batches go to ``<out>/clean``, rejected ones to ``<out>/quarantine``;
-    ``out_path`` must not exist yet. Returns one verdict row per batch."""
+    """Score every active item-load row check on each delivery batch; every
+    row is written once, under ``<out>/rows/accepted=true`` or
+    ``accepted=false`` by its batch's verdict. ``out_path`` must not exist
+    yet. Returns one verdict row per batch."""
     day = as_date(as_of)
     items = ParquetCatalog(spark, source_dir).table("item_loads")
     planned = gates.plan_row_checks(spark, items, item_rules(spark, source_dir), day)
@@ -50,9 +49,7 @@ def batch_quality_gate(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
     out_path = out_path or scratch_dir(spark, "batch_gate")
     verdicts.write.mode("errorifexists").parquet(f"{out_path}/verdicts")
     saved = spark.read.parquet(f"{out_path}/verdicts")
-    accepted, rejected = gates.route_batches(items, saved)
-    accepted.write.mode("errorifexists").parquet(f"{out_path}/clean")
-    rejected.write.mode("errorifexists").parquet(f"{out_path}/quarantine")
+    gates.route_batches(items, saved, f"{out_path}/rows")
     return saved
 
 

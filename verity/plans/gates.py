@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from verity.operators.scoring import wide_check_metrics
 from verity.plans.scoring import PatternCheck, PlannedRule, plan_rule
 from verity.rules import ROW_CHECK_TYPES, Rule
-from verity.sources.versioned import write_partitions
+from verity.sources.versioned import VERSION, new_version
 
 
 def plan_row_checks(spark: SparkSession, df: DataFrame, rules: Sequence[Rule], as_of) -> list[PlannedRule]:
@@ -34,17 +34,28 @@ def tag_failures(df: DataFrame, planned: Sequence[PlannedRule], name: str = "fai
     return df.withColumn(name, F.array_sort(F.array_distinct(F.filter(labels, lambda x: x.isNotNull()))))
 
 
-def split_rows(df: DataFrame, planned: Sequence[PlannedRule]) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with their failed labels)."""
+GATE = "gate"
+
+
+def gate_rows(df: DataFrame, planned: Sequence[PlannedRule]) -> DataFrame:
+    """Rows tagged with their failed labels and a ``gate`` of clean or quarantine."""
     tagged = tag_failures(df, planned)
-    quarantined = tagged.filter(F.size("failed_rules") > 0)
-    clean = tagged.filter(F.size("failed_rules") == 0).drop("failed_rules")
-    return clean, quarantined
+    return tagged.withColumn(
+        GATE, F.when(F.size("failed_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    )
 
 
-def write_day(df: DataFrame, path: str, date_col: str = "load_date") -> str:
-    """Write rows as the new version of their load-date partitions."""
-    return write_partitions(df, path, date_col)
+def write_gated_day(tagged: DataFrame, path: str, date_col: str = "load_date") -> str:
+    """One pass: clean rows to ``<path>/gate=clean`` and quarantined rows to
+    ``<path>/gate=quarantine``, each as a new version of its load-date partition."""
+    version = new_version()
+    (
+        tagged.withColumn(VERSION, F.lit(version))
+        .write.mode("append")
+        .partitionBy(GATE, date_col, VERSION)
+        .parquet(path)
+    )
+    return version
 
 
 def batch_verdicts(df: DataFrame, planned: Sequence[PlannedRule], batch_col: str = "batch_id") -> DataFrame:
@@ -70,8 +81,9 @@ def batch_verdicts(df: DataFrame, planned: Sequence[PlannedRule], batch_col: str
 BROADCAST_BATCHES = 1_000_000
 
 
-def route_batches(df: DataFrame, verdicts: DataFrame, batch_col: str = "batch_id") -> tuple[DataFrame, DataFrame]:
-    """(rows of accepted batches, rows of rejected batches).
+def route_batches(df: DataFrame, verdicts: DataFrame, path: str, batch_col: str = "batch_id") -> None:
+    """Write every row once, to ``<path>/accepted=true`` or ``<path>/accepted=false``
+    by its batch's verdict.
 
     The verdicts hold one row per batch. They are counted first and broadcast
     when there are at most ``BROADCAST_BATCHES`` of them, so no row of the
@@ -81,8 +93,5 @@ def route_batches(df: DataFrame, verdicts: DataFrame, batch_col: str = "batch_id
     side = verdicts.select(batch_col, "accepted")
     if side.count() <= BROADCAST_BATCHES:
         side = F.broadcast(side)
-    flagged = df.join(side, on=batch_col, how="inner")
-    accepted = flagged.filter(F.col("accepted")).drop("accepted").select(*df.columns)
-    rejected = flagged.filter(~F.col("accepted")).drop("accepted").select(*df.columns)
-    return accepted, rejected
-
+    flagged = df.join(side, on=batch_col, how="inner").select(*df.columns, "accepted")
+    flagged.write.mode("errorifexists").partitionBy("accepted").parquet(path)
