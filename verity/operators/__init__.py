@@ -1 +1,3 @@
-"""operators."""
+"""DataFrame operators: shared-scan scoring, duplicate keys and rows, samples,
+single checks, volume measures, profiles, item analytics and result-log
+analytics."""
