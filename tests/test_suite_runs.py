@@ -219,3 +219,25 @@ def test_late_recheck_equals_daily_runs_over_arrived_rows(spark, sf0001):
         got = recheck.filter((F.col("run_date") == F.lit(day)) & ~custom).select(*cols)
         want = daily.filter(~custom).select(*cols)
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_suite_and_config_forms_agree(spark, sf001):
+    from verity.sources import config as cfg
+
+    suite_side = suites.suite_rule_list(spark, sf001)
+    catalog = ParquetCatalog(spark, sf001)
+    flat = cfg.suite_rules(catalog.table("dq_suites")).filter(F.col("is_active") == F.lit(True))
+    as_config = flat.select(
+        "family", "database_name", "schema_name", "table_name", "rule_id", "column_names",
+        F.coalesce(F.col("min_length").cast("double"), F.col("min_value")).alias("min_value"),
+        "max_value", "threshold", "severity", "is_active", "created_by",
+        F.lit(None).cast("timestamp_ntz").alias("create_date"), F.lit(None).cast("string").alias("pattern"),
+        F.lit(None).cast("string").alias("custom_sql"), F.lit("groups").alias("duplicate_mode"),
+    )
+    inline = flat.select("rule_id", F.col("rule_type").alias("rule_name")).distinct()
+    config_side = cfg.config_rules(as_config, catalog.table("dq_rules").unionByName(inline).dropDuplicates(["rule_id"]))
+    spec = runs.full_spec(sample=False)
+    a = runs.evaluate(spark, catalog, suite_side, spec)
+    b = runs.evaluate(spark, ParquetCatalog(spark, sf001), config_side, spec)
+    key = lambda o: (o.rule.rule_id, o.rule.table_name.upper(), o.rule.column_names, o.total, o.failed, o.status)
+    assert sorted(map(key, a)) == sorted(map(key, b))
