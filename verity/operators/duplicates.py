@@ -31,7 +31,7 @@ def keys_present(keys: Sequence[str]) -> Column:
 def duplicate_groups(df: DataFrame, keys: Sequence[str], by: Sequence[str] = (), count_name: str = COUNT_COLUMN) -> DataFrame:
     """``(by..., keys..., row_count)`` for every key occurring on two rows or more."""
     return (
-        df.groupBy(*by, *keys)
+        df.groupBy(*dict.fromkeys([*by, *keys]))
         .agg(F.count(F.lit(1)).alias(count_name))
         .filter(F.col(count_name) > 1)
     )
@@ -39,10 +39,14 @@ def duplicate_groups(df: DataFrame, keys: Sequence[str], by: Sequence[str] = (),
 
 def duplicate_metrics(df: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(by..., groups, rows)``: duplicate key groups and rows with a full key in them."""
-    groups = duplicate_groups(df, keys, by, "_n")
+    return metrics_from_groups(duplicate_groups(df, keys, by, "_n"), keys, by)
+
+
+def metrics_from_groups(groups: DataFrame, keys: Sequence[str], by: Sequence[str] = (), count_name: str = "_n") -> DataFrame:
+    """``(by..., groups, rows)`` from the duplicate groups of ``duplicate_groups``."""
     return groups.groupBy(*by).agg(
         F.count(F.lit(1)).alias("groups"),
-        F.coalesce(F.sum(F.when(keys_present(keys), F.col("_n"))), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(keys_present(keys), F.col(count_name))), F.lit(0)).cast("bigint").alias("rows"),
     )
 
 

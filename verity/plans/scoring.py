@@ -16,15 +16,16 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verity.functions.predicates import full_match_pattern, violation
 from verity.functions.verdict import row_json
-from verity.operators.duplicates import duplicate_groups, duplicate_metrics, keys_present
+from verity.operators.duplicates import duplicate_groups, duplicate_metrics, keys_present, metrics_from_groups
 from verity.operators.sampling import SAMPLE_SIZE, check_samples, json_array, row_order_key
 from verity.operators.scoring import wide_check_metrics
 from verity.rules import RULE_TYPES, Rule, missing_parameter, rule_label
@@ -158,9 +159,15 @@ def _typed_nulls(df: DataFrame, by: Sequence[str]) -> list[Column]:
     return [F.lit(None).cast(df.schema[c].dataType).alias(c) for c in by]
 
 
-def _metric_branches(df: DataFrame, planned: Sequence[PlannedRule], by: Sequence[str]) -> dict[tuple, DataFrame]:
+def _metric_branches(
+    df: DataFrame,
+    planned: Sequence[PlannedRule],
+    by: Sequence[str],
+    dup_groups: dict[tuple, DataFrame] | None = None,
+) -> dict[tuple, DataFrame]:
     """One small frame per metric source, all with the schema
-    ``(_kind, _key, by..., _total, _a, _b)``; they are evaluated together."""
+    ``(_kind, _key, by..., _total, _a, _b)``; they are evaluated together.
+    ``dup_groups`` may hold already built duplicate groups per key set."""
     branches: dict[tuple, DataFrame] = {}
     row_rules = [p for p in planned if p.kind == "row"]
     wide = wide_check_metrics(df, [(p.rule.ordinal, p.predicate) for p in row_rules], by)
@@ -174,7 +181,9 @@ def _metric_branches(df: DataFrame, planned: Sequence[PlannedRule], by: Sequence
     )
     key_sets = list(dict.fromkeys(p.keys for p in planned if p.kind == "dup"))
     for i, keys in enumerate(key_sets):
-        branches[("dup", keys)] = duplicate_metrics(df, list(keys), by).select(
+        groups = (dup_groups or {}).get(keys)
+        metrics = metrics_from_groups(groups, keys, by) if groups is not None else duplicate_metrics(df, list(keys), by)
+        branches[("dup", keys)] = metrics.select(
             F.lit("dup").alias("_kind"), F.lit(i).alias("_key"), *by,
             F.lit(None).cast("bigint").alias("_total"),
             F.col("groups").cast("bigint").alias("_a"), F.col("rows").cast("bigint").alias("_b"),
@@ -235,7 +244,30 @@ def score_table(
     """
     out = TableScores()
     row_rules = [p for p in planned if p.kind == "row"]
-    branches = _metric_branches(df, planned, by)
+    cached: list[DataFrame] = []
+    dup_groups: dict[tuple, DataFrame] = {}
+    if sample:
+        # Counts and samples read the same intermediates: keep each custom
+        # query's rows and each key set's duplicate groups for the run
+        # (memory, spilling to disk; lost blocks recompute from lineage).
+        for keys in dict.fromkeys(p.keys for p in planned if p.kind == "dup"):
+            dup_groups[keys] = duplicate_groups(df, list(keys), by, "_n").persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(dup_groups[keys])
+        kept = {}
+        for p in planned:
+            if p.kind == "sql" and p.rule.custom_sql not in kept:
+                kept[p.rule.custom_sql] = p.sql.persist(StorageLevel.MEMORY_AND_DISK)
+                cached.append(kept[p.rule.custom_sql])
+        planned = [replace(p, sql=kept[p.rule.custom_sql]) if p.kind == "sql" else p for p in planned]
+    try:
+        return _score(df, planned, by, sample, sample_order, k, out, row_rules, dup_groups)
+    finally:
+        for frame in cached:
+            frame.unpersist()
+
+
+def _score(df, planned, by, sample, sample_order, k, out: TableScores, row_rules, dup_groups) -> TableScores:
+    branches = _metric_branches(df, planned, by, dup_groups)
     rows, broken, broken_rules = _collect_branches(branches, row_rules, df, by)
     key_sets = list(dict.fromkeys(p.keys for p in planned if p.kind == "dup"))
     texts = list(dict.fromkeys(p.rule.custom_sql for p in planned if p.kind == "sql"))
@@ -279,11 +311,11 @@ def score_table(
             out.scores[(g, o)] = score
 
     if sample:
-        _attach_samples(df, planned, out, by, sample_order, k)
+        _attach_samples(df, planned, out, by, sample_order, k, dup_groups)
     return out
 
 
-def _attach_samples(df, planned, out: TableScores, by, sample_order, k) -> None:
+def _attach_samples(df, planned, out: TableScores, by, sample_order, k, dup_groups=None) -> None:
     """Fill in samples for rules with at least one violation, in one job."""
     failing = {o for (g, o), s in out.scores.items() if s.error is None and s.failed and s.failed > 0}
     branches = []
@@ -300,7 +332,7 @@ def _attach_samples(df, planned, out: TableScores, by, sample_order, k) -> None:
             if shape in done:
                 continue
             done.add(shape)
-            frame = duplicate_sample_frame(df, list(p.keys), by, p.rule.counts_rows, k)
+            frame = duplicate_sample_frame(df, list(p.keys), by, p.rule.counts_rows, k, (dup_groups or {}).get(p.keys))
             branches.append(frame.select(*by, F.lit(o).alias("_rule"), "sample"))
         elif p.kind == "sql":
             frame = sql_sample_frame(p.sql, k)
@@ -359,24 +391,28 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k:
     return limited.withColumn("_rn", F.row_number().over(Window.orderBy(*order)))
 
 
-def duplicate_sample_frame(df: DataFrame, keys: list[str], by: Sequence[str], rows_mode: bool, k: int) -> DataFrame:
+def duplicate_sample_frame(
+    df: DataFrame, keys: list[str], by: Sequence[str], rows_mode: bool, k: int, groups: DataFrame | None = None
+) -> DataFrame:
     """``(by..., sample)``: up to ``k`` duplicate keys (groups mode) or rows (rows mode).
 
     Rows are ranked first (by key, then by a row hash) and only the survivors
     are turned into JSON.
     """
     key_order = [F.col(c).asc_nulls_first() for c in keys]
+    if groups is None:
+        groups = duplicate_groups(df, keys, by, "_n")
     if rows_mode:
-        full = list(by) + keys
-        counts = duplicate_groups(df.filter(keys_present(keys)), full, (), "_n")
+        full = list(dict.fromkeys([*by, *keys]))
+        counts = groups.filter(keys_present(keys))
         first_keys = top_per_group(counts, by, key_order, k).select(*full)
         rows = df.join(F.broadcast(first_keys), on=full, how="left_semi").select(*df.columns)
         body = rows.withColumn("_h", row_order_key(df.columns))
         top = top_per_group(body, by, [*key_order, F.col("_h")], k)
         top = top.withColumn("_json", row_json(df.columns))
     else:
-        groups = duplicate_groups(df, keys, by, "count")
-        top = top_per_group(groups, by, key_order, k).withColumn("_json", row_json([*keys, "count"]))
+        named = groups.withColumnRenamed("_n", "count")
+        top = top_per_group(named, by, key_order, k).withColumn("_json", row_json([*keys, "count"]))
     return top.groupBy(*by).agg(
         json_array(F.transform(F.array_sort(F.collect_list(F.struct("_rn", "_json"))), lambda s: s["_json"])).alias("sample")
     )
