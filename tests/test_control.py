@@ -122,3 +122,17 @@ def test_gates_write_each_row_once(spark, sf001):
     day = spark.read.parquet(f"{sf001}/item_loads.parquet").filter(F.col("load_date") == "2024-03-15").count()
     clean = spark.read.parquet(f"{qout}/gate=clean").count()
     assert clean + quarantined == day
+
+
+def test_catalogs_resolve_names_case_insensitively(spark, sf001):
+    from verity.sources.tables import MissingTable, ParquetCatalog, SessionCatalog
+
+    files = ParquetCatalog(spark, sf001)
+    assert files.resolve("ASSET_DB", "RAW", "Item_Loads").count() == spark.read.parquet(f"{sf001}/item_loads.parquet").count()
+    with pytest.raises(MissingTable):
+        files.resolve("ASSET_DB", "RAW", "LEGACY_PARTS")
+    spark.read.parquet(f"{sf001}/safety_sheets.parquet").createOrReplaceTempView("safety_sheets")
+    session = SessionCatalog(spark)
+    assert session.resolve("ASSET_DB", "RAW", "SAFETY_SHEETS").count() > 0
+    with pytest.raises(MissingTable):
+        session.resolve("ASSET_DB", "RAW", "NO_SUCH_TABLE")

@@ -75,7 +75,7 @@ class TableCatalog:
 
 
 class ParquetCatalog(TableCatalog):
-    """Tables stored as ``<root>/<name>.parquet`` (a file or a folder)."""
+    """Tables stored as ``<root>/<name>.parquet`` or ``<root>/<name>`` (a file or a folder)."""
 
     def __init__(self, spark: SparkSession, root: str, tables: list[str] | None = None):
         super().__init__(spark)
@@ -83,7 +83,10 @@ class ParquetCatalog(TableCatalog):
         self._listed = tables
 
     def _load(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}.parquet")
+        try:
+            return self.spark.read.parquet(f"{self.root}/{table}.parquet")
+        except PySparkException:
+            return self.spark.read.parquet(f"{self.root}/{table}")
 
     def known_tables(self) -> list[str]:
         if self._listed is not None:
@@ -98,7 +101,15 @@ class ParquetCatalog(TableCatalog):
 
 
 class SessionCatalog(TableCatalog):
-    """Tables registered in the session catalog, looked up by their last name part."""
+    """Tables of the session's catalogs: the qualified name first, then its last part."""
+
+    def resolve(self, database: str | None, schema: str | None, table: str | None) -> DataFrame:
+        if database and schema and table:
+            try:
+                return self.spark.table(f"{database}.{schema}.{table}")
+            except PySparkException:
+                pass
+        return super().resolve(database, schema, table)
 
     def _load(self, table: str) -> DataFrame:
         return self.spark.table(table)
