@@ -241,3 +241,15 @@ def test_suite_and_config_forms_agree(spark, sf001):
     b = runs.evaluate(spark, ParquetCatalog(spark, sf001), config_side, spec)
     key = lambda o: (o.rule.rule_id, o.rule.table_name.upper(), o.rule.column_names, o.total, o.failed, o.status)
     assert sorted(map(key, a)) == sorted(map(key, b))
+
+
+def test_rule_failing_at_run_time_becomes_error_alone(spark):
+    rows = [
+        cfg("DQ_001", "MSDSNUM", threshold=0.2),
+        cfg("DQ_003", "LOTTYPE", lo=0, hi=1),
+        cfg("DQ_003", "MSDSNUM", lo=800, hi=1000),
+    ]
+    out = suites.daily_suite(spark, _folder(spark, rows, CATALOG), "2024-01-15").collect()
+    assert [r["rule_status"] for r in out] == ["PASS", "ERROR", "FAIL"]
+    assert [r["failed_record_count"] for r in out] == [2, 0, 2]
+    assert out[1]["total_record_count"] == 10
