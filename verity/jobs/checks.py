@@ -30,6 +30,7 @@ ORPHAN_MSDS_SQL = (
 
 
 def items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The item-master loads of a source folder."""
     return ParquetCatalog(spark, source_dir).table(ITEMS)
 
 
@@ -49,38 +50,47 @@ def total_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def null_check(spark: SparkSession, source_dir: str, column: str = "msdsnum") -> DataFrame:
+    """Item-load rows whose ``column`` is NULL."""
     return checks.violations(items(spark, source_dir), "NULL_CHECK", column)
 
 
 def range_check(spark: SparkSession, source_dir: str, column: str = "msdsnum", min_value=100000, max_value=150000) -> DataFrame:
+    """Item-load rows whose ``column`` lies below ``min_value`` or above ``max_value`` (bounds and NULL pass)."""
     return checks.violations(items(spark, source_dir), "RANGE_CHECK", column, min_value=min_value, max_value=max_value)
 
 
 def min_length_check(spark: SparkSession, source_dir: str, column: str = "description", min_value=3) -> DataFrame:
+    """Item-load rows whose text is shorter than ``min_value`` characters, untrimmed (NULL passes)."""
     return checks.violations(items(spark, source_dir), "MIN_LENGTH_CHECK", column, min_value=min_value)
 
 
 def max_length_check(spark: SparkSession, source_dir: str, column: str = "description", max_value=4000) -> DataFrame:
+    """Item-load rows whose text is longer than ``max_value`` characters (NULL passes)."""
     return checks.violations(items(spark, source_dir), "MAX_LENGTH_CHECK", column, max_value=max_value)
 
 
 def exact_length_check(spark: SparkSession, source_dir: str, column: str = "itemnum", min_value=12) -> DataFrame:
+    """Item-load rows whose text length differs from ``min_value`` (NULL passes)."""
     return checks.violations(items(spark, source_dir), "EXACT_LENGTH_CHECK", column, min_value=min_value)
 
 
 def empty_string_check(spark: SparkSession, source_dir: str, column: str = "description") -> DataFrame:
+    """Item-load rows whose text is empty once spaces are trimmed (NULL and tabs pass)."""
     return checks.violations(items(spark, source_dir), "EMPTY_STRING_CHECK", column)
 
 
 def positive_check(spark: SparkSession, source_dir: str, column: str = "msdsnum") -> DataFrame:
+    """Item-load rows whose number is zero or negative (NULL passes)."""
     return checks.violations(items(spark, source_dir), "POSITIVE_CHECK", column)
 
 
 def regex_check(spark: SparkSession, source_dir: str, column: str = "itemnum", pattern: str = ITEM_CODE_PATTERN) -> DataFrame:
+    """Item-load rows whose text does not match ``pattern`` over its whole length (NULL passes)."""
     return checks.violations(items(spark, source_dir), "REGEX_CHECK", column, pattern=pattern)
 
 
 def not_future_date_check(spark: SparkSession, source_dir: str, column: str = "load_date", as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Item-load rows dated after ``as_of`` (NULL passes)."""
     return checks.violations(items(spark, source_dir), "NOT_FUTURE_DATE_CHECK", column, as_of=as_date(as_of))
 
 

@@ -20,6 +20,7 @@ ITEM_TABLE = "ITEM_LOADS"
 
 
 def item_rules(spark: SparkSession, source_dir: str):
+    """Active config rules targeting the item loads."""
     return [r for r in config_rule_list(spark, source_dir) if (r.table_name or "").upper() == ITEM_TABLE]
 
 
