@@ -3,13 +3,16 @@
 The profile is one aggregate over the table: NULL and blank fractions,
 approximate length and value percentiles, approximate distinct counts and the
 most common value shapes (letters as ``A``, digits as ``9``) of text columns.
-Each measured fact becomes a proposed rule with a threshold that leaves some
-headroom over what the data shows today. Past results add, per rule already
+Each measured fact becomes a proposed rule. Every proposed rule is then scored
+on the same table by the engine itself, and its threshold is raised to the
+observed failure fraction plus headroom, so no suggestion fails on the data it
+came from. Past results add, per rule already
 run, a threshold near the 95th percentile of its recorded failure fractions.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import re
 
@@ -17,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verity.operators.profiling import approx_distinct
+from verity.plans.scoring import PatternCheck, plan_rule, score_table
+from verity.rules import Rule
 
 SUGGESTION_DDL = (
     "table_name STRING, column_name STRING, rule_type STRING, min_value DOUBLE, max_value DOUBLE, "
@@ -112,7 +117,30 @@ def profile_suggestions(df: DataFrame, table_name: str) -> list[tuple]:
                 add(c, "POSITIVE_CHECK", threshold=_ceil4(nonpos * HEADROOM), evidence=f"non-positive fraction {nonpos:.4f}")
         elif kind in ("date", "timestamp", "timestamp_ntz"):
             add(c, "NOT_FUTURE_DATE_CHECK", threshold=0.0, evidence="date column")
-    return out
+    return calibrate(df, out)
+
+
+def calibrate(df: DataFrame, suggested: list[tuple]) -> list[tuple]:
+    """Score every suggested rule on ``df`` with the shared-scan engine and raise
+    its threshold to at least the observed failure fraction with headroom, so
+    that each suggestion passes on the data it was derived from."""
+    rules = [
+        Rule(i, None, kind, None, None, table, column, min_value=lo, max_value=hi, threshold=thr, pattern=pattern)
+        for i, (table, column, kind, lo, hi, pattern, thr, _basis, _evidence) in enumerate(suggested)
+    ]
+    patterns = PatternCheck(df.sparkSession)
+    planned = [plan_rule(df.sparkSession, r, df, dt.date.today(), patterns) for r in rules]
+    scores = score_table(df, planned, sample=False)
+    total = scores.totals.get((), 0)
+    calibrated = []
+    for rule, row in zip(rules, suggested):
+        score = scores.scores.get(((), rule.ordinal))
+        if score is None or score.error is not None:
+            continue
+        observed = score.failed / total if total else 0.0
+        threshold = max(row[6], _ceil4(observed * HEADROOM))
+        calibrated.append(row[:6] + (threshold,) + row[7:])
+    return calibrated
 
 
 def history_suggestions(log: DataFrame) -> DataFrame:
