@@ -136,3 +136,56 @@ def test_catalogs_resolve_names_case_insensitively(spark, sf001):
     assert session.resolve("ASSET_DB", "RAW", "SAFETY_SHEETS").count() > 0
     with pytest.raises(MissingTable):
         session.resolve("ASSET_DB", "RAW", "NO_SUCH_TABLE")
+
+
+def _norm_cols(text):
+    if text is None:
+        return None
+    return ", ".join(p.strip().upper() for p in text.split(",") if p.strip())
+
+
+def _suite_rows(spark, root):
+    return [r.asDict() for r in config.json_suite_rules(spark, root).collect()]
+
+
+def test_suite_config_diff_brute_force(spark, sf001):
+    suite = {(r["table_name"].upper(), r["rule_id"], _norm_cols(r["column_names"]))
+             for r in _suite_rows(spark, sf001) if r["is_active"] is True}
+    conf = {(r["table_name"].upper(), r["rule_id"], _norm_cols(r["column_names"]))
+            for r in config.active_rules(spark, sf001).collect()}
+    want = {k + ("suite",) for k in suite - conf} | {k + ("config",) for k in conf - suite}
+    got = {tuple(r) for r in config.suite_config_diff(spark, sf001).collect()}
+    assert got == want
+
+
+def test_suite_config_merge_brute_force(spark, data_root):
+    for root in [f"{data_root}/sf0.01", f"{data_root}/odd"]:
+        suite = _suite_rows(spark, root)
+        ident = lambda r: (r["database_name"].upper(), r["schema_name"].upper(), r["table_name"].upper(), r["rule_id"], _norm_cols(r["column_names"]))
+        latest = {}
+        for r in suite:  # rows come in suite order; the last one of an identity wins
+            latest[ident(r)] = r
+        base = [r.asDict() for r in spark.read.parquet(f"{root}/dq_config.parquet").collect()]
+        want = []
+        for row in base:
+            s = latest.get(ident(row))
+            if s is not None:
+                row = dict(row, min_value=float(s["min_length"]) if s["min_length"] is not None else s["min_value"],
+                           max_value=s["max_value"], threshold=s["threshold"] if s["threshold"] is not None else 0.0,
+                           severity=s["severity"], is_active=s["is_active"], created_by=s["created_by"])
+            want.append(row)
+        matched = {ident(r) for r in base}
+        for key, s in latest.items():
+            if key not in matched:
+                want.append(dict(family=s["family"], database_name=s["database_name"], schema_name=s["schema_name"],
+                                 table_name=s["table_name"], rule_id=s["rule_id"], column_names=s["column_names"],
+                                 min_value=float(s["min_length"]) if s["min_length"] is not None else s["min_value"],
+                                 max_value=s["max_value"], threshold=s["threshold"], severity=s["severity"],
+                                 is_active=s["is_active"], created_by=s["created_by"], create_date=None,
+                                 pattern=None, custom_sql=None, duplicate_mode=None))
+        got = [r.asDict() for r in config.suite_config_merge(spark, root).collect()]
+        order = lambda d: tuple(sorted((str(k), str(v)) for k, v in d.items()))
+        extra = sorted(set(map(order, got)) - set(map(order, want)))
+        lacking = sorted(set(map(order, want)) - set(map(order, got)))
+        assert (extra, lacking) == ([], []), (root, extra, lacking)
+        assert sorted(map(order, got)) == sorted(map(order, want))
