@@ -253,3 +253,20 @@ def test_rule_failing_at_run_time_becomes_error_alone(spark):
     assert [r["rule_status"] for r in out] == ["PASS", "ERROR", "FAIL"]
     assert [r["failed_record_count"] for r in out] == [2, 0, 2]
     assert out[1]["total_record_count"] == 10
+
+
+def test_full_suite_scores_equal_brute_force(spark, sf001):
+    catalog = ParquetCatalog(spark, sf001)
+    rules = suites.suite_rule_list(spark, sf001)
+    scores = suites.full_suite(spark, sf001).collect()
+    assert len(scores) == len(rules)
+    for rule, rec in zip(sorted(rules, key=lambda r: r.ordinal), scores):
+        table = catalog.table(rule.table_name)
+        assert rec["total_record_count"] == table.count()
+        if rule.rule_type == "DUPLICATE_CHECK":
+            expected = duplicates.duplicate_groups(table, [c.lower() for c in rule.columns]).count()
+        else:
+            expected = violations(table, rule.rule_type, rule.column_names, as_of=D.today(),
+                                  min_value=rule.min_value, max_value=rule.max_value).count()
+        assert rec["failed_record_count"] == expected, rec
+        assert rec["rule_status"] == ("FAIL" if expected / rec["total_record_count"] > rule.effective_threshold else "PASS")
