@@ -8,14 +8,15 @@ one small row per load day (not per record), so it grows with the calendar,
 not with the data. State and source offsets live in the checkpoint folder, so
 a restarted query resumes where it stopped without counting any row twice.
 
-Each micro-batch writes the full, current per-day table (complete output mode)
-through ``foreachBatch`` into its own epoch partition; a replayed epoch
-rewrites only the partition it wrote itself, so the sink is idempotent, and
-readers take the latest epoch.
+Each micro-batch emits only the days whose counts changed (update output mode)
+and ``foreachBatch`` appends them as new versions of those days' partitions;
+readers take each day's latest version. Storage grows with the updates, not
+with full snapshots, and a replayed epoch only adds an identical version.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from verity.plans.scoring import PlannedRule
+from verity.sources.versioned import read_latest, write_partitions
 
 
 def dedupe_checks(planned: Sequence[PlannedRule]) -> list[PlannedRule]:
@@ -61,17 +63,11 @@ def start(
     counts = rows.filter(F.col(date_col).isNotNull()).groupBy(F.col(date_col).alias("load_date")).agg(*aggs)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        (
-            batch.withColumn("epoch", F.lit(epoch))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(sink_path)
-        )
+        # Versions sort by epoch; a replayed epoch adds an identical version.
+        write_partitions(batch.coalesce(1), sink_path, "load_date", f"{epoch:015d}-{uuid.uuid4().hex[:8]}")
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
@@ -80,10 +76,8 @@ def start(
 
 
 def counts_by_rule(spark: SparkSession, sink_path: str, checks: Sequence[PlannedRule]) -> DataFrame:
-    """The latest epoch's per-day counts unpivoted to one row per day and rule."""
-    written = spark.read.parquet(sink_path)
-    last = written.agg(F.max("epoch")).collect()[0][0]
-    wide = written.filter(F.col("epoch") == F.lit(last))
+    """The current per-day counts unpivoted to one row per day and rule."""
+    wide = read_latest(spark, sink_path, "load_date")
     entries = F.array(
         *[
             F.struct(
