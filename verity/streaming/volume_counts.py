@@ -3,10 +3,10 @@ as records.
 
 Exact distinct counts are not available as streaming aggregates, and keeping
 every record id in state would grow with the data. Instead each micro-batch is
-pre-aggregated to one row per (load date, record id) and written to a ledger
-partition named after the batch id. Replaying a batch after a failure
-overwrites its own partition (dynamic partition overwrite), so the ledger is
-exactly-once; the checkpoint's offsets make a restart continue with the next
+pre-aggregated to one row per (load date, record id) and appended to a ledger
+as a version of the partition named after the batch id. Readers keep one
+version per batch, so a batch replayed after a failure counts once and nothing
+is deleted; the checkpoint's offsets make a restart continue with the next
 files. Daily counts are a grouped aggregate over the ledger: rows are the
 summed partial counts, records the distinct ids.
 """
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from verity.sources.versioned import read_latest, write_partitions
+
 
 def start(
     spark: SparkSession,
@@ -37,15 +39,12 @@ def start(
     rows = reader.parquet(source_path).filter(F.col(date_col).isNotNull())
 
     def write(batch: DataFrame, epoch: int) -> None:
-        (
+        partial = (
             batch.groupBy(F.col(date_col).alias("load_date"), F.col(id_col).alias("record_id"))
             .agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("batch", F.lit(epoch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(ledger_path)
         )
+        write_partitions(partial, ledger_path, "batch")
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -53,8 +52,9 @@ def start(
 
 
 def daily_counts(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """Per load date: rows received and distinct records, from the ledger."""
-    ledger = spark.read.parquet(ledger_path)
+    """Per load date: rows received and distinct records, from the ledger
+    (one version of each batch, so a replayed batch counts once)."""
+    ledger = read_latest(spark, ledger_path, "batch")
     return ledger.groupBy("load_date").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.count_distinct("record_id").alias("records"),
