@@ -270,3 +270,16 @@ def test_full_suite_scores_equal_brute_force(spark, sf001):
                                   min_value=rule.min_value, max_value=rule.max_value).count()
         assert rec["failed_record_count"] == expected, rec
         assert rec["rule_status"] == ("FAIL" if expected / rec["total_record_count"] > rule.effective_threshold else "PASS")
+
+
+def test_caller_supplied_resolver(spark):
+    from tests.fixtures import items
+    from verity.rules import Rule
+    from verity.sources.tables import ResolverCatalog
+
+    frames = {("DEMO_DB", "PUBLIC", "UDX_ITEMS"): items(spark)}
+    catalog = ResolverCatalog(spark, lambda db, schema, table: frames[(db, schema, table.upper())])
+    rule = Rule(0, "DQ_001", "NULL_CHECK", "DEMO_DB", "PUBLIC", "udx_items", "MSDSNUM", threshold=0.2)
+    missing = Rule(1, "DQ_001", "NULL_CHECK", "DEMO_DB", "PUBLIC", "NOPE", "MSDSNUM")
+    out = runs.evaluate(spark, catalog, [rule, missing], runs.extended_spec("2024-01-15", sample=False))
+    assert [(o.status, o.total, o.failed) for o in out] == [("PASS", 10, 2), ("ERROR", None, 0)]

@@ -122,3 +122,24 @@ def resolve_column(df: DataFrame, name: str) -> str | None:
         if column.lower() == wanted:
             return column
     return None
+
+
+class ResolverCatalog(TableCatalog):
+    """Tables supplied by a caller's ``(database, schema, table) -> DataFrame``
+    function; any error it raises means the table is missing."""
+
+    def __init__(self, spark: SparkSession, resolver):
+        super().__init__(spark)
+        self.resolver = resolver
+
+    def resolve(self, database: str | None, schema: str | None, table: str | None) -> DataFrame:
+        key = f"{database}.{schema}.{table}".lower()
+        if key not in self._frames:
+            try:
+                self._frames[key] = self.resolver(database, schema, table)
+            except Exception as exc:
+                raise MissingTable(f"Table {database}.{schema}.{table} does not exist: {exc}") from exc
+        return self._frames[key]
+
+    def _load(self, table: str) -> DataFrame:
+        return self.resolver(None, None, table)
