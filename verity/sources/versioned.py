@@ -36,8 +36,16 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, version: str
     return version
 
 
+def write_version(df: DataFrame, path: str, version: str | None = None) -> str:
+    """Append ``df`` as one new version folder; each row stays keyed by its own
+    columns, and ``read_latest`` keeps, per key value, the newest version."""
+    version = version or new_version()
+    df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(path)
+    return version
+
+
 def read_latest(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
-    """The current table: per partition value, the rows of its latest version.
+    """The current table: per partition (or key) value, the rows of its latest version.
 
     The version table has one row per partition value (bounded by the number
     of partitions, such as days), so it is joined as a broadcast.

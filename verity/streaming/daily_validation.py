@@ -9,8 +9,8 @@ not with the data. State and source offsets live in the checkpoint folder, so
 a restarted query resumes where it stopped without counting any row twice.
 
 Each micro-batch emits only the days whose counts changed (update output mode)
-and ``foreachBatch`` appends them as new versions of those days' partitions;
-readers take each day's latest version. Storage grows with the updates, not
+and ``foreachBatch`` appends them as one new version folder; readers take each
+day's row from the latest version holding it. Storage grows with the updates, not
 with full snapshots, and a replayed epoch only adds an identical version.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from verity.plans.scoring import PlannedRule
-from verity.sources.versioned import read_latest, write_partitions
+from verity.sources.versioned import read_latest, write_version
 
 
 def dedupe_checks(planned: Sequence[PlannedRule]) -> list[PlannedRule]:
@@ -64,7 +64,7 @@ def start(
 
     def write(batch: DataFrame, epoch: int) -> None:
         # Versions sort by epoch; a replayed epoch adds an identical version.
-        write_partitions(batch.coalesce(1), sink_path, "load_date", f"{epoch:015d}-{uuid.uuid4().hex[:8]}")
+        write_version(batch.coalesce(1), sink_path, f"{epoch:015d}-{uuid.uuid4().hex[:8]}")
 
     writer = (
         counts.writeStream.outputMode("update")
