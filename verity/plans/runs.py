@@ -224,7 +224,7 @@ def record(outcome: Outcome, spec: RunSpec, app_name: str) -> dict:
 
 def records_frame(spark: SparkSession, outcomes: Sequence[Outcome], spec: RunSpec, extra: dict[str, Callable[[Outcome], object]] | None = None) -> DataFrame:
     """Audit records of a run as a DataFrame (one row per outcome)."""
-    app = spark.sparkContext.appName
+    app = spark.conf.get("spark.app.name", "verity")
     rows = []
     for o in outcomes:
         rec = record(o, spec, app)
