@@ -189,3 +189,27 @@ def test_suite_config_merge_brute_force(spark, data_root):
         lacking = sorted(set(map(order, want)) - set(map(order, got)))
         assert (extra, lacking) == ([], []), (root, extra, lacking)
         assert sorted(map(order, got)) == sorted(map(order, want))
+
+
+def test_upsert_counts_twice_changes_nothing(spark, sf001):
+    from verity.operators import volume as vol
+
+    history = spark.read.parquet(f"{sf001}/volume_history.parquet")
+    counts = vol.daily_counts(spark.read.parquet(f"{sf001}/item_loads.parquet"))
+    once = vol.upsert_counts(history, counts, "ITEM_LOADS")
+    twice = vol.upsert_counts(once, counts, "ITEM_LOADS")
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def test_snapshot_keeps_newer_rows(spark):
+    import datetime as dt
+
+    from verity.operators.items import merge_latest
+
+    cols = "record_id bigint, itemnum string, description string, loaded_at timestamp_ntz"
+    # Made-up rows: the current table holds a newer row than the late update.
+    current = spark.createDataFrame([(2, "A-1", "new", dt.datetime(2024, 1, 5))], cols)
+    older = spark.createDataFrame([(1, "A-1", "old", dt.datetime(2024, 1, 1)), (3, "B-2", "b", dt.datetime(2024, 1, 2)),
+                                   (4, "", "blank", dt.datetime(2024, 1, 3))], cols)
+    merged = {r["itemnum"]: r["description"] for r in merge_latest(current, older).collect()}
+    assert merged == {"A-1": "new", "B-2": "b"}
