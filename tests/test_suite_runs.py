@@ -283,3 +283,11 @@ def test_caller_supplied_resolver(spark):
     missing = Rule(1, "DQ_001", "NULL_CHECK", "DEMO_DB", "PUBLIC", "NOPE", "MSDSNUM")
     out = runs.evaluate(spark, catalog, [rule, missing], runs.extended_spec("2024-01-15", sample=False))
     assert [(o.status, o.total, o.failed) for o in out] == [("PASS", 10, 2), ("ERROR", None, 0)]
+
+
+def test_late_recheck_returns_only_its_own_records(spark, sf0001):
+    log = tempfile.mkdtemp(prefix="verity-late-") + "/log"
+    first = suites.late_arrival_recheck(spark, sf0001, "2024-03-15", log_path=log).count()
+    second = suites.late_arrival_recheck(spark, sf0001, "2024-03-15", log_path=log).count()
+    assert first == second > 0
+    assert spark.read.parquet(log).count() == 2 * first

@@ -22,6 +22,7 @@ from verity.sources import config as cfg
 from verity.sources.results_log import append_records, read_log, read_partitions, replace_partitions, run_records
 from verity.sources.slices import as_date
 from verity.sources.tables import ParquetCatalog
+from verity.sources.versioned import VERSION, write_version
 
 DEFAULT_AS_OF = "2024-03-15"
 ITEM_TABLE = "ITEM_LOADS"
@@ -167,7 +168,8 @@ def late_days(df: DataFrame, as_of: dt.date) -> list[dt.date]:
 
 def late_arrival_recheck(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, log_path: str | None = None) -> DataFrame:
     """Re-score earlier item-load days that received late rows, using every row
-    arrived by the end of ``as_of``; the new records are appended to a log."""
+    arrived by the end of ``as_of``. The new records are appended to the log as
+    one version folder and returned (earlier rechecks in the log are not)."""
     day = as_date(as_of)
     items = ParquetCatalog(spark, source_dir).table("item_loads")
     days = late_days(items, day)
@@ -182,8 +184,9 @@ def late_arrival_recheck(spark: SparkSession, source_dir: str, as_of: str = DEFA
     log_path = log_path or scratch_dir(spark, "late_recheck")
     if records is None:
         return spark.createDataFrame([], runs.records_frame(spark, [], spec, extra={"run_date": runs.day_column}).select(*PER_DAY_COLUMNS).schema)
-    records.coalesce(1).write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path).select(*PER_DAY_COLUMNS)
+    version = write_version(records.coalesce(1), log_path)
+    written = spark.read.parquet(log_path).filter(F.col(VERSION) == F.lit(version))
+    return written.select(*PER_DAY_COLUMNS)
 
 
 __all__ = [
