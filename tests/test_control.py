@@ -213,3 +213,11 @@ def test_snapshot_keeps_newer_rows(spark):
                                    (4, "", "blank", dt.datetime(2024, 1, 3))], cols)
     merged = {r["itemnum"]: r["description"] for r in merge_latest(current, older).collect()}
     assert merged == {"A-1": "new", "B-2": "b"}
+
+
+def test_tables_in_bare_folders(spark, sf001):
+    from verity.sources.tables import ParquetCatalog
+
+    root = tempfile.mkdtemp(prefix="verity-bare-")
+    spark.read.parquet(f"{sf001}/safety_sheets.parquet").write.parquet(f"{root}/safety_sheets")
+    assert ParquetCatalog(spark, root).resolve("X", "Y", "Safety_Sheets").count() == spark.read.parquet(f"{sf001}/safety_sheets.parquet").count()
