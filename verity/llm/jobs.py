@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verity.llm import byte_bpe, mixing, sharding
+from verity.llm import byte_bpe, language_id, mixing, sharding, toxicity
+from verity.llm.running import training_fold
 
 SHARDS = 8
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -57,3 +58,32 @@ def ranks_path() -> str:
 def encode_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document, with digests of its tokens and of their decoding."""
     return byte_bpe.encode_documents(_documents(spark, source_dir), ranks_path(), digests=True)
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, from a model that never saw the held-out fifth."""
+    docs = _documents(spark, source_dir)
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").filter(training_fold())
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels))
+    scored = toxicity.score(docs, model, ["doc_id"], passages=True)
+    return scored.select(
+        "doc_id",
+        (~training_fold()).alias("held_out"),
+        F.col("toxic_score").alias("score"),
+        (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"),
+        "toxic_passages",
+    )
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, from a model that never saw the held-out fifth."""
+    docs = _documents(spark, source_dir)
+    model = language_id.fit(docs.filter(training_fold()))
+    found = language_id.predict(docs, model, ["doc_id"])
+    return found.select(
+        "doc_id",
+        (~training_fold()).alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
+        "ambiguous",
+    )

@@ -4,7 +4,8 @@ Every document has an expected number of copies. Its whole part is taken for
 certain; the rest is an inclusion probability. Pareto order sampling ranks the
 documents of a source by the odds of a random draw divided by the odds of their
 inclusion probability and takes them in that order until the sample has its
-fixed size, counted in words.
+fixed size, counted in words. One last document, the one that fits best, closes
+the gap that whole documents leave.
 """
 
 from __future__ import annotations
@@ -59,8 +60,9 @@ def pareto_copies(
     """Add ``copies``: how often each row is taken.
 
     ``expected`` is the expected number of copies and may differ from row to
-    row. The copies of a group hold, up to half of one document, as many words
-    as expected. ``group`` must not be null, ``count`` is about the number of rows.
+    row. The copies of a group hold as many words as expected, as nearly as one
+    closing document allows. ``group`` must not be null, ``count`` is about the
+    number of rows.
     """
     whole = F.floor(F.col(expected) + 1e-9)
     part = F.greatest(F.col(expected) - whole, F.lit(0.0))
@@ -71,9 +73,19 @@ def pareto_copies(
     rank = F.when(F.col("_part") > 0, _odds("_draw") / _odds("_part") * _odds("_mean"))
     rows = rows.join(wanted, group).withColumn("_place", F.coalesce(rank / (1 + rank), F.lit(1.0)))
     rows = running_total(rows, [group], "_place", ["_draw", *keys], F.col(size), slices_for(count), "_before")
-    extra = (F.col("_part") > 0) & (F.col("_before") + F.col(size) / 2 <= F.col("_wanted"))
-    copies = (F.col("_whole") + extra.cast("int")).cast("int")
-    return rows.withColumn("copies", copies).drop("_whole", "_part", "_draw", "_wanted", "_mean", "_place", "_before")
+    rows = stored(rows, "pareto").withColumn("_row", F.monotonically_increasing_id())
+    after = F.col("_before") + F.col(size)
+    rows = rows.withColumn("_extra", (F.col("_part") > 0) & (after <= F.col("_wanted")))
+    gaps = rows.groupBy(group).agg(
+        (F.first("_wanted") - F.coalesce(F.max(F.when(F.col("_extra"), after)), F.lit(0))).alias("_gap")
+    )
+    miss = F.abs(F.col("_gap") - F.col(size))
+    spare = (F.col("_part") > 0) & ~F.col("_extra") & (miss < F.col("_gap"))
+    closing = F.min(F.when(spare, F.struct(miss, "_draw", "_row")))["_row"].alias("_closing")
+    closing = rows.join(gaps, group).groupBy(group).agg(closing)
+    extra = F.col("_extra") | F.coalesce(F.col("_row") == F.col("_closing"), F.lit(False))
+    rows = rows.join(closing, group).withColumn("copies", (F.col("_whole") + extra.cast("int")).cast("int"))
+    return rows.drop(*(c for c in rows.columns if c.startswith("_") and c != group))
 
 
 def _odds(probability: str) -> Column:

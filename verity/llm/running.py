@@ -23,6 +23,11 @@ def uniform(*keys: str | Column | int) -> Column:
     return (F.pmod(F.xxhash64(*columns), F.lit(_DRAWS)) + F.lit(0.5)) / F.lit(float(_DRAWS))
 
 
+def training_fold(key: str = "doc_id") -> Column:
+    """True for the rows that models may learn from: four fifths of the keys."""
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(5)) != 0
+
+
 def slices_for(rows: int) -> int:
     return max(1, -(-rows // ROWS_PER_SLICE))
 

@@ -23,8 +23,9 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _codes = np.random.default_rng(20240131).integers(1, 1 << 63, 256, dtype=np.uint64)
 _folded = _codes.copy()
 _folded[65:91] = _codes[97:123]
-_is_space = np.zeros(256, dtype=bool)
-_is_space[[32, 9, 10, 11, 12, 13]] = True
+#: Which bytes separate words.
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[32, 9, 10, 11, 12, 13]] = True
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -53,11 +54,12 @@ def _power_table(base: int, length: int) -> np.ndarray:
 class Words:
     """The words of a block of documents.
 
-    ``starts`` and ``ends`` are byte positions in ``data``; the words of
-    document ``i`` are ``first[i]:first[i + 1]``.
+    ``starts`` and ``ends`` are byte positions in ``data``, where document ``i``
+    lies at ``bounds[i]:bounds[i + 1]``; its words are ``first[i]:first[i + 1]``.
     """
 
     data: np.ndarray
+    bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
@@ -100,7 +102,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True) ->
     """Find the words of the documents that lie in ``data`` between ``bounds``."""
     bounds = bounds - bounds[0]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_is_space[data]
+    inside[1:-1] = ~SPACES[data]
     begins = inside[1:-1] & ~inside[:-2]
     finishes = inside[1:-1] & ~inside[2:]
     edges = bounds[1:-1]
@@ -111,7 +113,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True) ->
     ends = np.flatnonzero(finishes) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_folded if fold_case else _codes)[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    return Words(data, starts, ends, np.searchsorted(starts, bounds), sums)
+    return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds), sums)
 
 
 def shingles(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
