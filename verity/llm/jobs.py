@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verity.llm import byte_bpe, language_id, mixing, sharding, toxicity
+from verity.llm import byte_bpe, fingerprints, language_id, mixing, secret_scan, sharding, toxicity
 from verity.llm.running import training_fold
 
 SHARDS = 8
@@ -87,3 +87,24 @@ def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("language_score").alias("score"),
         "ambiguous",
     )
+
+
+def find_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, all spans, and a digest of the patterns' spans."""
+    docs = _documents(spark, source_dir)
+    found = secret_scan.scan(docs, secret_scan.fit(secret_scan.labelled_findings(docs)))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    digest = F.sha2(joined(of("assign", "access", "hex")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, joined(F.col("spans")).alias("spans"))
+
+
+def fingerprint_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of every document, next to that of an edited copy and of another document."""
+    return fingerprints.edit_sensitivity(_documents(spark, source_dir))
