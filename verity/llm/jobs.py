@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verity.llm import byte_bpe, fingerprints, language_id, mixing, secret_scan, sharding, toxicity
+from verity.llm import byte_bpe, fingerprints, jaccard_join, language_id, mixing, secret_scan, sharding, toxicity
 from verity.llm.running import training_fold
 
 SHARDS = 8
@@ -108,3 +108,9 @@ def find_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def fingerprint_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint of every document, next to that of an edited copy and of another document."""
     return fingerprints.edit_sensitivity(_documents(spark, source_dir))
+
+
+def join_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of near duplicates of every document, by the Jaccard similarity of word shingles."""
+    found = jaccard_join.near_duplicates(_documents(spark, source_dir))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
