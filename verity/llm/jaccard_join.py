@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from verity.llm import textblocks
 from verity.llm.components import components
-from verity.llm.storage import stored
+from verity.llm.storage import stored, with_table
 
 #: Two documents link when 100 * overlap >= PERCENT * union.
 PERCENT = 75
@@ -37,8 +37,6 @@ BLOCK_SHINGLES = 4_000_000
 #: Documents multiplied with each other at once, and shingles in one step.
 TILE_DOCUMENTS = 1_024
 TILE_SHINGLES = 8_192
-#: Tables of at most this many ids are sent to every executor.
-BROADCAST_ROWS = 500_000
 
 _STRIPED = "block long, stripe int, counts binary, hashes binary, ids binary"
 _SHARED = "block long, owners binary, frequencies binary, columns binary, ids binary"
@@ -237,11 +235,6 @@ def _tile_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     )
 
 
-def _attached(rows: DataFrame, ids: DataFrame, on: str) -> DataFrame:
-    """Join a stored table of ids, sent to every executor if it is small."""
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, on)
-
-
 def shingle_links(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """Shingle sets of all documents, and links that connect every group of near duplicates.
 
@@ -264,7 +257,7 @@ def shingle_links(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, Data
     hoods = components(rare.join(hub, "column").select("id", "hub").distinct(), "id", "hub")
     sizes = hoods.groupBy("component").agg(F.ceil(F.count("*") / TILE_DOCUMENTS).cast("int").alias("tiles"))
     hoods = stored(hoods.join(sizes, "component").select(F.col("node").alias("id"), "component", "tiles"), "hoods")
-    links = _attached(texts, hoods, "id")
+    links = with_table(texts, hoods, "id")
     links = links.select("id", "text", F.col("component").alias("hood"), F.explode(_tiles()).alias("tile"))
     links = links.select("hood", "tile.*", "id", "text").repartition(width, "hood", "one", "two")
     links = links.sortWithinPartitions("hood", "one", "two").mapInArrow(_tile_products, "a long, b long")

@@ -13,7 +13,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verity.llm import byte_bpe, fingerprints, jaccard_join, language_id, mixing, secret_scan, sharding, toxicity
+from verity.llm import (
+    byte_bpe,
+    fingerprints,
+    jaccard_join,
+    language_id,
+    mixing,
+    neighbours,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 from verity.llm.running import training_fold
 
 SHARDS = 8
@@ -114,3 +124,9 @@ def join_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of near duplicates of every document, by the Jaccard similarity of word shingles."""
     found = jaccard_join.near_duplicates(_documents(spark, source_dir))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten nearest neighbours of every hundredth vector among all others."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, F.pmod("vec_id", F.lit(100)) == 0)

@@ -73,7 +73,7 @@ def pareto_copies(
     rank = F.when(F.col("_part") > 0, _odds("_draw") / _odds("_part") * _odds("_mean"))
     rows = rows.join(wanted, group).withColumn("_place", F.coalesce(rank / (1 + rank), F.lit(1.0)))
     rows = running_total(rows, [group], "_place", ["_draw", *keys], F.col(size), slices_for(count), "_before")
-    rows = stored(rows, "pareto").withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "pareto")
     after = F.col("_before") + F.col(size)
     rows = rows.withColumn("_extra", (F.col("_part") > 0) & (after <= F.col("_wanted")))
     gaps = rows.groupBy(group).agg(
