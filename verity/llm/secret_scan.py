@@ -249,10 +249,9 @@ def redact(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            known = batch["text"].notna().to_numpy()
-            texts = batch["text"][known].tolist()
-            clean = batch["text"].astype(object)
-            clean[known] = [mask(text, spans) if spans else text for text, spans in zip(texts, find_spans(texts, model))]
-            yield batch.assign(text=clean)
+            texts = [text if isinstance(text, str) else None for text in batch["text"]]
+            found = find_spans([text or "" for text in texts], model)
+            clean = [mask(text, spans) if spans else text for text, spans in zip(texts, found)]
+            yield batch.assign(text=pd.Series(clean, index=batch.index, dtype=object))
 
     return docs.mapInPandas(apply, schema)
