@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose words are encoded together.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 3_000_000
 _SPLIT = regex.compile(PATTERN)
 
 
@@ -38,7 +38,7 @@ class Vocabulary:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         pairs = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -46,15 +46,15 @@ class Vocabulary:
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
-        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], dtype=np.int64)
+        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], dtype=np.int32)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or -1."""
         if not len(self.pairs):
-            return np.full(len(left), -1, dtype=np.int64)
-        key = left << 32 | right
+            return np.full(len(left), -1, dtype=np.int32)
+        key = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == key, self.merged[at], -1)
+        return np.where(self.pairs[at] == key, self.merged[at], np.int32(-1))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -75,15 +75,15 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarra
     size = len(symbols)
     if not size:
         return symbols, np.zeros(len(words) + 1, dtype=np.int64)
-    word = np.repeat(np.arange(len(words)), lengths)
-    after = np.arange(1, size + 1)
-    before = np.arange(-1, size - 1)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    after = np.arange(1, size + 1, dtype=np.int32)
+    before = np.arange(-1, size - 1, dtype=np.int32)
     bounds = np.concatenate([[0], np.cumsum(lengths)])
     before[bounds[:-1][lengths > 0]] = -1
     after[bounds[1:][lengths > 0] - 1] = -1
     #: Rank of the pair that begins at each symbol, -1 where there is none.
-    ranks = np.full(size, -1, dtype=np.int64)
-    begins = np.flatnonzero(after >= 0)
+    ranks = np.full(size, -1, dtype=np.int32)
+    begins = np.flatnonzero(after >= 0).astype(np.int32)
     ranks[begins] = vocabulary.rank(symbols[begins], symbols[begins + 1])
 
     index: dict[int, list[np.ndarray]] = defaultdict(list)

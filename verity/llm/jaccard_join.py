@@ -33,7 +33,9 @@ from verity.llm.storage import stored, with_table
 #: Two documents link when 100 * overlap >= PERCENT * union.
 PERCENT = 75
 #: Shingles that one block of the matrix holds, about.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
+#: Stripes of shingles that a task counts, one after the other.
+STRIPES_PER_TASK = 4
 #: Documents multiplied with each other at once, and shingles in one step.
 TILE_DOCUMENTS = 1_024
 TILE_SHINGLES = 8_192
@@ -246,7 +248,7 @@ def shingle_links(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, Data
     spark = docs.sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(key).cast("long").alias("id"), "text")
-    striped = texts.mapInArrow(_striped(width), _STRIPED).repartition(width, "stripe")
+    striped = texts.mapInArrow(_striped(STRIPES_PER_TASK * width), _STRIPED).repartition(width, "stripe")
     shared = striped.mapInArrow(_frequencies, _SHARED).repartition(width, "block")
     sets = stored(shared.mapInArrow(_rarest, _ROWS), "shingle-sets")
     same = sets.filter("n_shingles > 0").groupBy("signature").agg(F.min("id").alias("representative"))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed together; a longer document forms a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15
