@@ -20,8 +20,9 @@ def interleave(
 ) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (position in the shard, from 0) to every row.
 
-    Row counts of two shards differ by one at most, and so do, up to rounding,
-    their counts of any source. The result depends on the rows and the seed
+    Row counts of two shards differ by one at most. A shard's rows of one source
+    differ from an equal share by no more than there are sources, since each
+    source rounds at the cuts. The result depends on the rows and the seed
     alone. A null stratum is a source of its own. Rows that agree in all
     ``keys`` may trade places. An empty table gives no rows. ``docs`` should be
     narrow: its rows are sorted twice.
