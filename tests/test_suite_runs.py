@@ -54,16 +54,16 @@ def test_daily_scores_equal_brute_force(spark, sf001):
 
 def _folder(spark, config_rows, catalog_rows, items_rows=ITEM_ROWS):
     root = tempfile.mkdtemp(prefix="verity-suite-")
-    spark.createDataFrame(items_rows, ITEMS_DDL).coalesce(1).write.parquet(f"{root}/udx_items.parquet")
+    spark.createDataFrame(items_rows, ITEMS_DDL).coalesce(1).write.parquet(f"{root}/pump_parts.parquet")
     spark.createDataFrame(config_rows, CONFIG_SCHEMA).coalesce(1).write.parquet(f"{root}/dq_config.parquet")
     spark.createDataFrame(catalog_rows, "rule_id STRING, rule_name STRING").coalesce(1).write.parquet(f"{root}/dq_rules.parquet")
     return root
 
 
-def cfg(rule_id, column, table="UDX_ITEMS", lo=None, hi=None, threshold=0.0, pattern=None, sql=None, mode=None, active=True):
+def cfg(rule_id, column, table="PUMP_PARTS", lo=None, hi=None, threshold=0.0, pattern=None, sql=None, mode=None, active=True):
     lo = None if lo is None else float(lo)
     hi = None if hi is None else float(hi)
-    return ("UDX", "DEMO_DB", "PUBLIC", table, rule_id, column, lo, hi, threshold, "HIGH", active, "DQ_TOOL", None, pattern, sql, mode)
+    return ("PLANT", "PLANT_DB", "STAGE", table, rule_id, column, lo, hi, threshold, "HIGH", active, "loader", None, pattern, sql, mode)
 
 
 CATALOG = [
@@ -78,7 +78,7 @@ def test_broken_rules_do_not_disturb_others(spark):
     broken = [
         cfg("DQ_009", "ITEMNUM", pattern="A([0-9]"),
         cfg("DQ_001", "NO_SUCH_COLUMN"),
-        cfg("DQ_011", None, sql="DELETE FROM udx_items"),
+        cfg("DQ_011", None, sql="DELETE FROM pump_parts"),
         cfg("DQ_004", "ITEMNUM"),
         cfg("DQ_012", "LOAD_DATE"),
     ]
@@ -164,9 +164,9 @@ def test_backfill_equals_daily_runs(spark, sf0001):
     tail = back.filter(F.col("run_date") >= F.lit("2024-03-15")).count()
     again = suites.backfill_daily_runs(spark, sf0001, "2024-03-15", "2024-03-16", out_path=out)
     assert again.count() == tail
-    from verity.sources.results_log import read_partitions
+    from verity.sources.versioned import read_replaced
 
-    assert read_partitions(spark, out, "run_date").count() == total
+    assert read_replaced(spark, out, "run_date").count() == total
 
 
 def test_full_suite_on_empty_table_passes(spark):
@@ -174,9 +174,9 @@ def test_full_suite_on_empty_table_passes(spark):
     from verity.rules import Rule
 
     root = tempfile.mkdtemp(prefix="verity-empty-")
-    spark.createDataFrame([], ITEMS_DDL).write.parquet(f"{root}/udx_items.parquet")
-    rule = Rule(0, "DQ_001", "NULL_CHECK", "DEMO_DB", "PUBLIC", "UDX_ITEMS", "MSDSNUM", threshold=None)
-    dup = Rule(1, "DQ_002", "DUPLICATE_CHECK", "DEMO_DB", "PUBLIC", "UDX_ITEMS", "ITEMNUM")
+    spark.createDataFrame([], ITEMS_DDL).write.parquet(f"{root}/pump_parts.parquet")
+    rule = Rule(0, "DQ_001", "NULL_CHECK", "PLANT_DB", "STAGE", "PUMP_PARTS", "MSDSNUM", threshold=None)
+    dup = Rule(1, "DQ_002", "DUPLICATE_CHECK", "PLANT_DB", "STAGE", "PUMP_PARTS", "ITEMNUM")
     out = evaluate(spark, ParquetCatalog(spark, root), [rule, dup], full_spec(sample=False))
     assert [(o.status, o.total, o.ratio) for o in out] == [("PASS", 0, 0.0), ("PASS", 0, 0.0)]
 
@@ -187,7 +187,7 @@ def test_records_have_all_columns(spark):
     out = suites.extended_daily_run(spark, _folder(spark, rows, CATALOG), "2024-01-15", log_path=log)
     assert out.columns == RESULT_COLUMNS
     rec = out.collect()[0]
-    assert rec["source_location"] == "DEMO_DB.PUBLIC.UDX_ITEMS" and rec["execution_mode"] == "INCREMENTAL"
+    assert rec["source_location"] == "PLANT_DB.STAGE.PUMP_PARTS" and rec["execution_mode"] == "INCREMENTAL"
     assert rec["rule_expression"] == "MSDSNUM IS NOT NULL"
 
 
@@ -277,10 +277,10 @@ def test_caller_supplied_resolver(spark):
     from verity.rules import Rule
     from verity.sources.tables import ResolverCatalog
 
-    frames = {("DEMO_DB", "PUBLIC", "UDX_ITEMS"): items(spark)}
+    frames = {("PLANT_DB", "STAGE", "PUMP_PARTS"): items(spark)}
     catalog = ResolverCatalog(spark, lambda db, schema, table: frames[(db, schema, table.upper())])
-    rule = Rule(0, "DQ_001", "NULL_CHECK", "DEMO_DB", "PUBLIC", "udx_items", "MSDSNUM", threshold=0.2)
-    missing = Rule(1, "DQ_001", "NULL_CHECK", "DEMO_DB", "PUBLIC", "NOPE", "MSDSNUM")
+    rule = Rule(0, "DQ_001", "NULL_CHECK", "PLANT_DB", "STAGE", "pump_parts", "MSDSNUM", threshold=0.2)
+    missing = Rule(1, "DQ_001", "NULL_CHECK", "PLANT_DB", "STAGE", "NOPE", "MSDSNUM")
     out = runs.evaluate(spark, catalog, [rule, missing], runs.extended_spec("2024-01-15", sample=False))
     assert [(o.status, o.total, o.failed) for o in out] == [("PASS", 10, 2), ("ERROR", None, 0)]
 

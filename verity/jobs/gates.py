@@ -13,7 +13,7 @@ from verity.session import scratch_dir
 from verity.sources import staging
 from verity.sources.slices import as_date, daily_slice
 from verity.sources.tables import ParquetCatalog
-from verity.sources.versioned import read_latest
+from verity.sources.versioned import read_replaced
 
 DEFAULT_AS_OF = "2024-03-15"
 ITEM_TABLE = "ITEM_LOADS"
@@ -33,8 +33,9 @@ def quarantine_violations(spark: SparkSession, source_dir: str, as_of: str = DEF
     rows = daily_slice(items, day)
     planned = gates.plan_row_checks(spark, rows, item_rules(spark, source_dir), day)
     out_path = out_path or scratch_dir(spark, "quarantine")
-    gates.write_gated_day(gates.gate_rows(rows, planned), out_path)
-    back = read_latest(spark, f"{out_path}/gate=quarantine", "load_date").filter(F.col("load_date") == F.lit(day))
+    gates.write_gated_day(gates.gate_rows(rows, planned), out_path, day)
+    back = read_replaced(spark, out_path, "load_date")
+    back = back.filter((F.col(gates.GATE) == "quarantine") & (F.col("load_date") == F.lit(day)))
     return back.select(*[F.col(c).cast("date") if c == "load_date" else F.col(c) for c in ITEM_LOADS_COLUMNS], "failed_rules")
 
 

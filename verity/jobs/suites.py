@@ -19,10 +19,10 @@ from verity.rules import Rule
 from verity.schemas import RUN_INDEPENDENT_COLUMNS, SCORE_COLUMNS
 from verity.session import scratch_dir
 from verity.sources import config as cfg
-from verity.sources.results_log import append_records, read_log, read_partitions, replace_partitions, run_records
+from verity.sources.results_log import append_records, read_log, run_records
 from verity.sources.slices import as_date
 from verity.sources.tables import ParquetCatalog
-from verity.sources.versioned import VERSION, write_version
+from verity.sources.versioned import VERSION, read_replaced, replace_partitions, write_version
 
 DEFAULT_AS_OF = "2024-03-15"
 ITEM_TABLE = "ITEM_LOADS"
@@ -93,7 +93,9 @@ def audit_records(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_
 
 def rule_errors(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The ERROR records of the daily run: rules that cannot run."""
-    return audit_records(spark, source_dir, as_of).filter(F.col("rule_status") == "ERROR")
+    spec = runs.extended_spec(as_of, sample=False)
+    records = _records(spark, source_dir, config_rule_list(spark, source_dir), spec)
+    return records.select(*RUN_INDEPENDENT_COLUMNS).filter(F.col("rule_status") == "ERROR")
 
 
 def resume_daily_run(spark: SparkSession, source_dir: str, as_of: str, run_id: str, log_path: str) -> DataFrame:
@@ -149,8 +151,8 @@ def backfill_daily_runs(
     spec = runs.RunSpec(as_of=last, daily=False, by_day=True, day_filter=in_range, error_days=days)
     records = _per_day_records(spark, source_dir, config_rule_list(spark, source_dir), spec)
     out_path = out_path or scratch_dir(spark, "backfill")
-    replace_partitions(records, out_path, "run_date")
-    current = read_partitions(spark, out_path, "run_date")
+    replace_partitions(records.repartition("run_date"), out_path, "run_date", days)
+    current = read_replaced(spark, out_path, "run_date")
     return current.filter(F.col("run_date").between(F.lit(first), F.lit(last))).select(*PER_DAY_COLUMNS)
 
 

@@ -9,6 +9,7 @@ batch id.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from verity.operators.scoring import wide_check_metrics
 from verity.plans.scoring import PatternCheck, PlannedRule, plan_rule
 from verity.rules import ROW_CHECK_TYPES, Rule
-from verity.sources.versioned import VERSION, new_version
+from verity.sources.versioned import replace_partitions
 
 
 def plan_row_checks(spark: SparkSession, df: DataFrame, rules: Sequence[Rule], as_of) -> list[PlannedRule]:
@@ -45,17 +46,10 @@ def gate_rows(df: DataFrame, planned: Sequence[PlannedRule]) -> DataFrame:
     )
 
 
-def write_gated_day(tagged: DataFrame, path: str, date_col: str = "load_date") -> str:
-    """One pass: clean rows to ``<path>/gate=clean`` and quarantined rows to
-    ``<path>/gate=quarantine``, each as a new version of its load-date partition."""
-    version = new_version()
-    (
-        tagged.withColumn(VERSION, F.lit(version))
-        .write.mode("append")
-        .partitionBy(GATE, date_col, VERSION)
-        .parquet(path)
-    )
-    return version
+def write_gated_day(tagged: DataFrame, path: str, day: dt.date, date_col: str = "load_date") -> None:
+    """One pass: replace the day's clean rows under ``<path>/gate=clean`` and its
+    quarantined rows under ``<path>/gate=quarantine``, also where there are none."""
+    replace_partitions(tagged, path, date_col, [day], above=(GATE,))
 
 
 def batch_verdicts(df: DataFrame, planned: Sequence[PlannedRule], batch_col: str = "batch_id") -> DataFrame:

@@ -33,7 +33,7 @@ from verity.operators.duplicates import duplicate_diagnostic
 from verity.plans.scoring import PatternCheck, plan_rule, score_table
 from verity.rules import MODULAR_TYPES, RULE_TYPES, Rule, rule_label
 from verity.schemas import RESULT_COLUMNS, RESULT_SCHEMA
-from verity.sources.slices import as_date
+from verity.sources.slices import as_date, daily_slice
 from verity.sources.tables import MissingTable, TableCatalog, resolve_column
 
 DATE_COLUMN = "load_date"
@@ -104,7 +104,7 @@ def _prepare(df: DataFrame, spec: RunSpec) -> tuple[DataFrame, tuple[str, ...],
     if spec.by_day:
         sliced = spec.day_filter(df, date_col) if spec.day_filter else df.filter(F.col(date_col).isNotNull())
         return sliced, (date_col,), F.col(date_col)
-    return df.filter(F.col(date_col) == F.lit(spec.as_of)), (), spec.as_of
+    return daily_slice(df, spec.as_of, date_col), (), spec.as_of
 
 
 def _score_table_rules(spark: SparkSession, catalog: TableCatalog, table_rules: list[Rule], spec: RunSpec, patterns: PatternCheck) -> list[Outcome]:

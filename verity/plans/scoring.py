@@ -15,11 +15,13 @@ only the broken rule becomes an ERROR.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ from verity.operators.scoring import wide_check_metrics
 from verity.rules import RULE_TYPES, Rule, missing_parameter, rule_label
 from verity.sources.tables import resolve_column
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class PlannedRule:
@@ -339,10 +343,7 @@ def _attach_samples(df, planned, out: TableScores, by, sample_order, k, dup_grou
             branches.append(frame.select(*_typed_nulls(df, by), F.lit(o).alias("_rule"), "sample"))
     if not branches:
         return
-    try:
-        rows = reduce(lambda a, b: a.unionByName(b), branches).collect()
-    except Exception:
-        return
+    rows = _sample_rows(branches)
     by_rule = {}
     for r in rows:
         by_rule[(_group_key(r, by), r["_rule"])] = r["sample"]
@@ -368,8 +369,24 @@ def _attach_samples(df, planned, out: TableScores, by, sample_order, k, dup_grou
                 score.sample = by_rule.get((g, source), "[]")
 
 
+def _sample_rows(branches: list[DataFrame]) -> list:
+    """All samples in one job; if it fails, rule by rule, so that one broken sample costs no other.
+
+    Rows arrive partition by partition, so that together they may exceed the driver's result limit.
+    """
+    try:
+        return list(reduce(lambda a, b: a.unionByName(b), branches).toLocalIterator())
+    except PySparkException as exc:
+        if len(branches) == 1:
+            log.warning("A rule's sample could not be taken: %s", exc)
+            return []
+    return [row for branch in branches for row in _sample_rows([branch])]
+
+
 def sql_sample_frame(frame: DataFrame, k: int) -> DataFrame:
-    """Up to ``k`` rows of a custom query, as one JSON array text."""
+    """Up to ``k`` rows of a custom query, as one JSON array text; repeated column names are numbered."""
+    names = frame.columns
+    frame = frame.toDF(*(n if names.count(n) == 1 else f"{n}_{i + 1}" for i, n in enumerate(names)))
     first = frame.withColumn("_h", row_order_key(frame.columns)).orderBy("_h").limit(k)
     body = first.select("_h", row_json(frame.columns).alias("_json"))
     return body.agg(

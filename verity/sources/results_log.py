@@ -2,9 +2,7 @@
 
 A run appends all of its records in one write (one small file set per run
 rather than one per rule). Records are never rewritten: reruns add records.
-Per-day outputs such as backfills are written partitioned by run date; a rerun
-adds a newer version of the dates it covers, which readers then see instead of
-the older one.
+Per-day outputs such as backfills are versioned partitions by run date.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verity.schemas import RESULT_COLUMNS, RESULT_SCHEMA
-from verity.sources.versioned import read_latest, write_partitions
 
 
 def append_records(records: DataFrame, log_path: str) -> None:
@@ -32,16 +29,5 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def run_records(spark: SparkSession, log_path: str, run_id: str) -> DataFrame:
-    """Records of one run: their query ids start with the run id."""
-    return read_log(spark, log_path).filter(F.col("query_id").startswith(f"{run_id}-"))
-
-
-def replace_partitions(df: DataFrame, path: str, partition_column: str) -> str:
-    """Write ``df`` as the new version of each ``partition_column`` value it
-    holds; other partitions keep their current version. Nothing is deleted."""
-    return write_partitions(df.repartition(partition_column), path, partition_column)
-
-
-def read_partitions(spark: SparkSession, path: str, partition_column: str) -> DataFrame:
-    """The current rows of a table written with ``replace_partitions``."""
-    return read_latest(spark, path, partition_column)
+    """Records of one run: their query ids are the run id and a rule's position."""
+    return read_log(spark, log_path).filter(F.regexp_replace("query_id", r"-\d+$", "") == run_id)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verity.sources.versioned import read_latest, write_partitions
+from verity.sources.versioned import read_replaced, replace_partitions
 
 
 class SchemaMismatch(ValueError):
@@ -35,15 +35,15 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def stage_day(df: DataFrame, as_of: dt.date, out_path: str, date_col: str = "load_date") -> str:
-    """Write the rows of ``as_of`` as the new version of its partition."""
+def stage_day(df: DataFrame, as_of: dt.date, out_path: str, date_col: str = "load_date") -> None:
+    """Replace the partition of ``as_of`` by the rows of that day, be they none."""
     day = df.filter(F.col(date_col) == F.lit(as_of))
-    return write_partitions(day, out_path, date_col)
+    replace_partitions(day, out_path, date_col, [as_of])
 
 
 def read_day(spark: SparkSession, out_path: str, as_of: dt.date, columns: list[str], date_col: str = "load_date") -> DataFrame:
     """The staged rows of one date (its latest version), columns in declared order."""
-    staged = read_latest(spark, out_path, date_col)
+    staged = read_replaced(spark, out_path, date_col)
     return staged.filter(F.col(date_col) == F.lit(as_of)).select(
         *[F.col(c).cast("date").alias(c) if c == date_col else F.col(c) for c in columns]
     )
