@@ -24,7 +24,7 @@ def test_config_validation_problems(spark, sf001):
 
 def test_repeated_rows_reported_once_per_copy(spark, data_root):
     got = [r for r in config.config_validation(spark, f"{data_root}/odd").collect() if r["problem"] == "repeated_rule"]
-    assert len(got) == 2
+    assert len(got) == 3  # one of them differs from its copy in the case of names only
 
 
 def test_catalog_rejects_ids_with_two_names(spark, data_root):
@@ -131,11 +131,14 @@ def test_catalogs_resolve_names_case_insensitively(spark, sf001):
     assert files.resolve("ASSET_DB", "RAW", "Item_Loads").count() == spark.read.parquet(f"{sf001}/item_loads.parquet").count()
     with pytest.raises(MissingTable):
         files.resolve("ASSET_DB", "RAW", "LEGACY_PARTS")
+    with pytest.raises(MissingTable):
+        ParquetCatalog(spark, sf001, "ASSET_DB.RAW").table("OTHER_DB.RAW.ITEM_LOADS")
     spark.read.parquet(f"{sf001}/safety_sheets.parquet").createOrReplaceTempView("safety_sheets")
     session = SessionCatalog(spark)
-    assert session.resolve("ASSET_DB", "RAW", "SAFETY_SHEETS").count() > 0
-    with pytest.raises(MissingTable):
-        session.resolve("ASSET_DB", "RAW", "NO_SUCH_TABLE")
+    assert session.table("SAFETY_SHEETS").count() > 0
+    for table in ("SAFETY_SHEETS", "NO_SUCH_TABLE"):  # a view of the session is in no schema
+        with pytest.raises(MissingTable):
+            session.resolve("ASSET_DB", "RAW", table)
 
 
 def _norm_cols(text):

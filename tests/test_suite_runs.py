@@ -57,7 +57,7 @@ def _folder(spark, config_rows, catalog_rows, items_rows=ITEM_ROWS):
     spark.createDataFrame(items_rows, ITEMS_DDL).coalesce(1).write.parquet(f"{root}/pump_parts.parquet")
     spark.createDataFrame(config_rows, CONFIG_SCHEMA).coalesce(1).write.parquet(f"{root}/dq_config.parquet")
     spark.createDataFrame(catalog_rows, "rule_id STRING, rule_name STRING").coalesce(1).write.parquet(f"{root}/dq_rules.parquet")
-    return root
+    return ParquetCatalog(spark, root, "PLANT_DB.STAGE")
 
 
 def cfg(rule_id, column, table="PUMP_PARTS", lo=None, hi=None, threshold=0.0, pattern=None, sql=None, mode=None, active=True):
@@ -142,7 +142,7 @@ def test_result_log_appends_and_resume_completes(spark):
     resume_log = tempfile.mkdtemp(prefix="verity-log-") + "/log"
     rules = suites.config_rule_list(spark, root)
     spec = runs.extended_spec("2024-01-15", run_id="r1")
-    first = runs.records_frame(spark, runs.evaluate(spark, ParquetCatalog(spark, root), rules[:1], spec), spec)
+    first = runs.records_frame(spark, runs.evaluate(spark, root, rules[:1], spec), spec)
     append_records(first, resume_log)
     before = read_log(spark, resume_log).collect()[0]
     suites.resume_daily_run(spark, root, "2024-01-15", "r1", resume_log)

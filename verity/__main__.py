@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m verity <job> --source DIR [--param name=value ...] [--output PATH] [--show N]
+    python -m verity <job> (--source DIR | --database NAME) [--param name=value ...] [--output PATH] [--show N]
     python -m verity --list
 
 ``<job>`` is any job of ``verity.jobs`` (for example ``extended_daily_run``,
@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from verity.jobs import checks, config, gates, history, items, suites, volume
+from verity.jobs import checks, config, drift, gates, history, items, suites, targets, volume
 
-MODULES = [checks, config, suites, history, volume, items, gates]
+MODULES = [checks, config, suites, history, volume, items, gates, targets, drift]
 
 
 def available_jobs() -> dict:
@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m verity", description="Run one verity job.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("--source", help="folder holding <table>.parquet per table")
+    parser.add_argument("--database", help="read tables of the session's catalogs instead; this database holds the control tables")
     parser.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
@@ -60,13 +61,15 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(fn) or "").split("\n\n")[0].replace("\n", " ")
             print(f"{name:30s} {doc}")
         return 0
-    if args.job not in jobs or not args.source:
-        parser.error("give a known job and --source")
+    if args.job not in jobs or not (args.source or args.database):
+        parser.error("give a known job and --source or --database")
 
     from verity.session import build_session
+    from verity.sources.tables import SessionCatalog
 
     spark = build_session(app_name=f"verity-{args.job}", master=args.master)
-    result = jobs[args.job](spark, args.source, **parse_params(args.param))
+    source = SessionCatalog(spark, args.database) if args.database else args.source
+    result = jobs[args.job](spark, source, **parse_params(args.param))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

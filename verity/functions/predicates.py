@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verity.rules import literal_bound
@@ -75,6 +75,21 @@ def in_future(c: Column, as_of: dt.date) -> Column:
     return c > F.lit(as_of)
 
 
+def comparable(rule_type: str, df: DataFrame, column: str) -> tuple[Column, Column | None]:
+    """A column as its check compares it, and a flag for values that cannot be compared.
+
+    Text is read as a number by range and positive checks and as a date by the
+    future-date check. Text that is neither becomes NULL and raises the flag, so
+    one malformed value is an error of its own group and never stops a scan.
+    """
+    value = F.col(f"`{column}`")
+    wanted = {"RANGE_CHECK": "double", "POSITIVE_CHECK": "double", "NOT_FUTURE_DATE_CHECK": "date"}.get(rule_type)
+    if wanted is None or df.schema[column].dataType.typeName() not in ("string", "varchar", "char"):
+        return value, None
+    read = value.try_cast(wanted)
+    return read, value.isNotNull() & read.isNull()
+
+
 def violation(rule_type: str, c: Column, rule, as_of: dt.date | None) -> Column:
     """The violation predicate of a row-check rule on column ``c``."""
     if rule_type == "NULL_CHECK":

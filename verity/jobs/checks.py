@@ -16,7 +16,7 @@ from verity.operators.scoring import wide_check_metrics
 from verity.plans.scoring import custom_sql_frame
 from verity.sources import slices
 from verity.sources.slices import as_date
-from verity.sources.tables import ParquetCatalog
+from verity.sources.tables import open_catalog
 
 ITEMS = "item_loads"
 DEFAULT_AS_OF = "2024-03-15"
@@ -31,12 +31,12 @@ ORPHAN_MSDS_SQL = (
 
 def items(spark: SparkSession, source_dir: str) -> DataFrame:
     """The item-master loads of a source folder."""
-    return ParquetCatalog(spark, source_dir).table(ITEMS)
+    return open_catalog(spark, source_dir).table(ITEMS)
 
 
 def table_scan(spark: SparkSession, source_dir: str, name: str = "ASSET_DB.RAW.ITEM_LOADS") -> DataFrame:
     """All rows of a table named by its three-part name (case-insensitive)."""
-    return ParquetCatalog(spark, source_dir).table(name)
+    return open_catalog(spark, source_dir).table(name)
 
 
 def daily_slice(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -149,9 +149,8 @@ def failure_sample(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS
 
 def custom_sql_check(spark: SparkSession, source_dir: str, query: str = ORPHAN_MSDS_SQL) -> DataFrame:
     """Rows a user query returns; each is a violation of the custom rule."""
-    catalog = ParquetCatalog(spark, source_dir)
-    catalog.register_views_for([query])
-    return custom_sql_frame(spark, query)
+    catalog = open_catalog(spark, source_dir)
+    return custom_sql_frame(spark, query, catalog.tables_in(query))
 
 
 def unexpected_flag(df: DataFrame):

@@ -9,7 +9,7 @@ from verity.plans import config_checks
 from verity.schemas import CONFIG_SCHEMA
 from verity.session import scratch_dir
 from verity.sources import config as cfg
-from verity.sources.tables import ParquetCatalog
+from verity.sources.tables import open_catalog
 
 SUITE_RULE_COLUMNS = [
     "family",
@@ -31,15 +31,15 @@ SUITE_RULE_COLUMNS = [
 
 
 def _config(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cfg.conform(ParquetCatalog(spark, source_dir).table("dq_config"), CONFIG_SCHEMA)
+    return cfg.conform(open_catalog(spark, source_dir).table("dq_config"), CONFIG_SCHEMA)
 
 
 def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ParquetCatalog(spark, source_dir).table("dq_rules")
+    return open_catalog(spark, source_dir).table("dq_rules")
 
 
 def _suite_rules(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cfg.suite_rules(ParquetCatalog(spark, source_dir).table("dq_suites"))
+    return cfg.suite_rules(open_catalog(spark, source_dir).table("dq_suites"))
 
 
 def active_rules(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,13 +65,13 @@ def catalog_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def config_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Problems of the active config found from metadata alone."""
     return config_checks.config_validation(
-        spark, _config(spark, source_dir), _catalog(spark, source_dir), ParquetCatalog(spark, source_dir)
+        spark, _config(spark, source_dir), _catalog(spark, source_dir), open_catalog(spark, source_dir)
     )
 
 
 def rule_coverage(spark: SparkSession, source_dir: str, table: str = "item_loads") -> DataFrame:
     """Active rules per column of a source table, zero included."""
-    return config_checks.rule_coverage(_config(spark, source_dir), ParquetCatalog(spark, source_dir).table(table), table)
+    return config_checks.rule_coverage(_config(spark, source_dir), open_catalog(spark, source_dir).table(table), table)
 
 
 def suite_config_diff(spark: SparkSession, source_dir: str) -> DataFrame:

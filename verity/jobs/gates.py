@@ -12,7 +12,7 @@ from verity.schemas import ITEM_LOADS_COLUMNS, ITEM_LOADS_SCHEMA
 from verity.session import scratch_dir
 from verity.sources import staging
 from verity.sources.slices import as_date, daily_slice
-from verity.sources.tables import ParquetCatalog
+from verity.sources.tables import open_catalog
 from verity.sources.versioned import read_replaced
 
 DEFAULT_AS_OF = "2024-03-15"
@@ -29,11 +29,11 @@ def quarantine_violations(spark: SparkSession, source_dir: str, as_of: str = DEF
     partition under ``<out>/gate=clean``, failing rows with their rule labels
     under ``<out>/gate=quarantine``. Returns the quarantined rows."""
     day = as_date(as_of)
-    items = ParquetCatalog(spark, source_dir).table("item_loads")
+    items = open_catalog(spark, source_dir).table("item_loads")
     rows = daily_slice(items, day)
     planned = gates.plan_row_checks(spark, rows, item_rules(spark, source_dir), day)
     out_path = out_path or scratch_dir(spark, "quarantine")
-    gates.write_gated_day(gates.gate_rows(rows, planned), out_path, day)
+    gates.write_gated_day(gates.gate_rows(rows, gates.readable_checks(rows, planned)), out_path, day)
     back = read_replaced(spark, out_path, "load_date")
     back = back.filter((F.col(gates.GATE) == "quarantine") & (F.col("load_date") == F.lit(day)))
     return back.select(*[F.col(c).cast("date") if c == "load_date" else F.col(c) for c in ITEM_LOADS_COLUMNS], "failed_rules")
@@ -45,7 +45,7 @@ def batch_quality_gate(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
     ``accepted=false`` by its batch's verdict. ``out_path`` must not exist
     yet. Returns one verdict row per batch."""
     day = as_date(as_of)
-    items = ParquetCatalog(spark, source_dir).table("item_loads")
+    items = open_catalog(spark, source_dir).table("item_loads")
     planned = gates.plan_row_checks(spark, items, item_rules(spark, source_dir), day)
     verdicts = gates.batch_verdicts(items, planned)
     out_path = out_path or scratch_dir(spark, "batch_gate")

@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verity.operators import result_log
-from verity.sources.tables import ParquetCatalog
+from verity.sources.tables import open_catalog
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ParquetCatalog(spark, source_dir).table("dq_results")
+    return open_catalog(spark, source_dir).table("dq_results")
 
 
 def latest_rule_status(spark: SparkSession, source_dir: str) -> DataFrame:

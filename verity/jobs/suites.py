@@ -21,7 +21,7 @@ from verity.session import scratch_dir
 from verity.sources import config as cfg
 from verity.sources.results_log import append_records, read_log, run_records
 from verity.sources.slices import as_date
-from verity.sources.tables import ParquetCatalog
+from verity.sources.tables import open_catalog
 from verity.sources.versioned import VERSION, read_replaced, replace_partitions, write_version
 
 DEFAULT_AS_OF = "2024-03-15"
@@ -30,20 +30,24 @@ ITEM_TABLE = "ITEM_LOADS"
 
 def config_rule_list(spark: SparkSession, source_dir: str) -> list[Rule]:
     """Active config rules with their catalog types, in config order."""
-    catalog = ParquetCatalog(spark, source_dir)
+    catalog = open_catalog(spark, source_dir)
     config = cfg.conform(catalog.table("dq_config"), cfg.CONFIG_SCHEMA)
     return cfg.config_rules(config, catalog.table("dq_rules"))
 
 
 def suite_rule_list(spark: SparkSession, source_dir: str) -> list[Rule]:
     """Rules of the active nested suites, typed by the catalog or inline."""
-    catalog = ParquetCatalog(spark, source_dir)
-    flat = cfg.suite_rules(catalog.table("dq_suites")).filter(F.col("is_active") == F.lit(True))
-    return cfg.suite_rule_list(cfg.resolve_suite_rules(flat, catalog.table("dq_rules")))
+    catalog = open_catalog(spark, source_dir)
+    return _active_suite_rules(catalog.table("dq_suites"), catalog.table("dq_rules"))
+
+
+def _active_suite_rules(nested: DataFrame, catalog: DataFrame) -> list[Rule]:
+    flat = cfg.suite_rules(nested).filter(F.col("is_active") == F.lit(True))
+    return cfg.suite_rule_list(cfg.resolve_suite_rules(flat, catalog))
 
 
 def _records(spark, source_dir, rules, spec) -> DataFrame:
-    outcomes = runs.evaluate(spark, ParquetCatalog(spark, source_dir), rules, spec)
+    outcomes = runs.evaluate(spark, open_catalog(spark, source_dir), rules, spec)
     return runs.records_frame(spark, outcomes, spec)
 
 
@@ -73,6 +77,13 @@ def json_suite_run(spark: SparkSession, source_dir: str, log_path: str | None =
     return _run_and_append(spark, source_dir, suite_rule_list(spark, source_dir), spec, log_path)
 
 
+def json_file_suite_run(spark: SparkSession, source_dir: str, suites: str, catalog: str, log_path: str | None = None) -> DataFrame:
+    """``json_suite_run`` with the suites read from JSON files (one suite each, below
+    the path ``suites``) and the rule catalog from the JSON file ``catalog``."""
+    rules = _active_suite_rules(cfg.read_suites(spark, suites, "json"), cfg.read_json_catalog(spark, catalog))
+    return _run_and_append(spark, source_dir, rules, runs.full_spec(), log_path)
+
+
 def daily_suite(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Scores of all active config rules on the day, without samples or writes."""
     spec = runs.extended_spec(as_of, sample=False)
@@ -113,7 +124,7 @@ def resume_daily_run(spark: SparkSession, source_dir: str, as_of: str, run_id: s
     spec = runs.extended_spec(as_of, run_id=run_id)
     missing = [r for r in rules if f"{run_id}-{r.ordinal:05d}" not in done]
     if missing:
-        outcomes = runs.evaluate(spark, ParquetCatalog(spark, source_dir), missing, spec)
+        outcomes = runs.evaluate(spark, open_catalog(spark, source_dir), missing, spec)
         if outcomes:
             append_records(runs.records_frame(spark, outcomes, spec), log_path)
     return run_records(spark, log_path, run_id)
@@ -123,7 +134,7 @@ PER_DAY_COLUMNS = [c for c in RUN_INDEPENDENT_COLUMNS] + ["run_date"]
 
 
 def _per_day_records(spark, source_dir, rules, spec) -> DataFrame:
-    outcomes = runs.evaluate(spark, ParquetCatalog(spark, source_dir), rules, spec)
+    outcomes = runs.evaluate(spark, open_catalog(spark, source_dir), rules, spec)
     frame = runs.records_frame(spark, outcomes, spec, extra={"run_date": runs.day_column})
     return frame.select(*PER_DAY_COLUMNS)
 
@@ -173,7 +184,7 @@ def late_arrival_recheck(spark: SparkSession, source_dir: str, as_of: str = DEFA
     arrived by the end of ``as_of``. The new records are appended to the log as
     one version folder and returned (earlier rechecks in the log are not)."""
     day = as_date(as_of)
-    items = ParquetCatalog(spark, source_dir).table("item_loads")
+    items = open_catalog(spark, source_dir).table("item_loads")
     days = late_days(items, day)
     end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
     rules = [r for r in config_rule_list(spark, source_dir) if (r.table_name or "").upper() == ITEM_TABLE]
@@ -198,6 +209,7 @@ __all__ = [
     "daily_suite",
     "extended_daily_run",
     "full_suite",
+    "json_file_suite_run",
     "json_suite_run",
     "late_arrival_recheck",
     "modular_daily_run",

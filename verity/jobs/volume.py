@@ -11,18 +11,18 @@ from verity.schemas import CONFIG_SCHEMA
 from verity.sources import config as cfg
 from verity.session import scratch_dir
 from verity.sources.slices import as_date
-from verity.sources.tables import ParquetCatalog
+from verity.sources.tables import open_catalog
 
 SPAN_START = "2024-01-01"
 SPAN_END = "2024-03-31"
 
 
 def _items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ParquetCatalog(spark, source_dir).table("item_loads")
+    return open_catalog(spark, source_dir).table("item_loads")
 
 
 def _history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ParquetCatalog(spark, source_dir).table("volume_history")
+    return open_catalog(spark, source_dir).table("volume_history")
 
 
 def volume_drop(spark: SparkSession, source_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
@@ -159,7 +159,7 @@ def table_freshness(spark: SparkSession, source_dir: str, as_of: str = "2024-03-
     """Per table named by the active rule config: whether it exists, its latest
     load date and arrival time, and how many days its latest load lies before
     ``as_of`` (negative when loads are dated after it)."""
-    tables = ParquetCatalog(spark, source_dir)
+    tables = open_catalog(spark, source_dir)
     config = cfg.active_rules(cfg.conform(tables.table("dq_config"), CONFIG_SCHEMA))
     names = sorted({r[0].upper() for r in config.select("table_name").distinct().collect() if r[0]})
     frames = {name: (tables.table(name) if tables.exists(name) else None) for name in names}

@@ -39,7 +39,7 @@ def check_metrics(df: DataFrame, checks: Sequence[tuple[int, Column]], by: Seque
     )
 
 
-def wide_check_metrics(df: DataFrame, checks: Sequence[tuple[int, Column]], by: Sequence[str] = ()) -> DataFrame:
+def wide_check_metrics(df: DataFrame, checks: Sequence[tuple[int | str, Column]], by: Sequence[str] = ()) -> DataFrame:
     """Wide form ``(by..., _total, _f<key>...)`` of the shared aggregate."""
     aggs = [F.count(F.lit(1)).alias("_total")]
     aggs += [F.count_if(predicate).alias(f"_f{key}") for key, predicate in checks]

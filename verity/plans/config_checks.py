@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verity.plans.scoring import PatternCheck, custom_sql_frame
+from verity.plans.scoring import PatternCheck, query_error
 from verity.rules import RULE_TYPES
 from verity.schemas import CONFIG_COLUMNS
 from verity.sources import config as cfg
@@ -66,17 +66,6 @@ def _flag_lookup(spark: SparkSession, values: list[str], ok) -> DataFrame:
     return spark.createDataFrame([(v, ok(v)) for v in values], schema)
 
 
-def _is_query(spark: SparkSession):
-    def check(text: str) -> bool:
-        try:
-            custom_sql_frame(spark, text)
-            return True
-        except Exception:
-            return False
-
-    return check
-
-
 def config_validation(spark: SparkSession, config: DataFrame, catalog: DataFrame, tables: TableCatalog) -> DataFrame:
     """One row per active config row and problem found before reading any data."""
     base = cfg.active_rules(config).withColumn("_pos", F.monotonically_increasing_id())
@@ -89,18 +78,17 @@ def config_validation(spark: SparkSession, config: DataFrame, catalog: DataFrame
         .withColumn("_type", F.when(F.col("_names") <= 1, F.col("_type")))
         .withColumn("_names", F.coalesce(F.col("_names"), F.lit(0)))
     )
-    rows = base.join(known, on="rule_id", how="left").withColumn("_table", F.upper(F.col("table_name")))
+    rows = base.join(known, on="rule_id", how="left").withColumn("_table", F.upper(F.concat_ws(".", "database_name", "schema_name", "table_name")))
 
     meta = rows.select("_table", "pattern", "custom_sql", "_type").distinct().collect()
     table_names = sorted({r["_table"] for r in meta if r["_table"]})
     patterns = sorted({r["pattern"] for r in meta if r["pattern"] and r["_type"] == "REGEX_CHECK"})
     queries = sorted({r["custom_sql"] for r in meta if r["custom_sql"] and r["_type"] == "CUSTOM_SQL"})
-    tables.register_views_for(queries)
     pattern_check = PatternCheck(spark)
     pattern_check.prime(patterns)
     table_info = _table_lookup(spark, tables, table_names)
     pattern_info = _flag_lookup(spark, patterns, lambda p: pattern_check.error(p) is None).withColumnRenamed("_value", "pattern").withColumnRenamed("_ok", "_pattern_ok")
-    query_info = _flag_lookup(spark, queries, _is_query(spark)).withColumnRenamed("_value", "custom_sql").withColumnRenamed("_ok", "_query_ok")
+    query_info = _flag_lookup(spark, queries, lambda q: query_error(spark, q) is None).withColumnRenamed("_value", "custom_sql").withColumnRenamed("_ok", "_query_ok")
 
     enriched = (
         rows.join(F.broadcast(table_info), on="_table", how="left")
@@ -117,11 +105,14 @@ def config_validation(spark: SparkSession, config: DataFrame, catalog: DataFrame
     )
     listed = column_items(F.col("column_names"))
     missing_column = F.col("_exists") & F.exists(listed, lambda c: ~F.array_contains(F.col("_columns"), c))
-    w = Window.partitionBy(*[F.col(c) for c in CONFIG_COLUMNS]).orderBy("_pos")
+    names = ("database_name", "schema_name", "table_name")
+    same = [F.upper(c) if c in names else normalized_columns(F.col(c)) if c == "column_names" else F.col(c) for c in CONFIG_COLUMNS]
+    w = Window.partitionBy(*same).orderBy("table_name", "column_names", "_pos")
     enriched = enriched.withColumn("_copy", F.row_number().over(w))
     repeated = F.col("_copy") > 1
     problems = [
         ("unknown_rule_id", F.col("_names").isNull()),
+        ("ambiguous_rule_id", F.col("_names") > 1),
         ("unsupported_type", (F.col("_names") == 1) & ~F.coalesce(kind.isin(*RULE_TYPES), F.lit(False))),
         ("missing_table", ~F.col("_exists")),
         ("missing_column", missing_column),

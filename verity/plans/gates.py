@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verity.operators.scoring import wide_check_metrics
-from verity.plans.scoring import PatternCheck, PlannedRule, plan_rule
+from verity.plans.scoring import PatternCheck, PlannedRule, malformed_count, plan_rule, row_measures
 from verity.rules import ROW_CHECK_TYPES, Rule
 from verity.sources.versioned import replace_partitions
 
@@ -28,6 +28,17 @@ def plan_row_checks(spark: SparkSession, df: DataFrame, rules: Sequence[Rule], a
     return [plan_rule(spark, r, df, as_of, patterns, ROW_CHECK_TYPES) for r in rules if r.rule_type in ROW_CHECK_TYPES]
 
 
+def readable_checks(df: DataFrame, planned: Sequence[PlannedRule]) -> list[PlannedRule]:
+    """The row checks that can run on all rows of ``df``: none of its values defies their comparison."""
+    runnable = [p for p in planned if p.kind == "row"]
+    doubtful = [p for p in runnable if p.malformed is not None]
+    if not doubtful:
+        return runnable
+    found = wide_check_metrics(df, row_measures(doubtful)).select(*[malformed_count(p) for p in doubtful]).first()
+    broken = {p.rule.ordinal for p, n in zip(doubtful, found) if n}
+    return [p for p in runnable if p.rule.ordinal not in broken]
+
+
 def tag_failures(df: DataFrame, planned: Sequence[PlannedRule], name: str = "failed_rules") -> DataFrame:
     """Add the sorted, distinct labels of the runnable checks each row fails."""
     runnable = [p for p in planned if p.kind == "row"]
@@ -57,10 +68,12 @@ def batch_verdicts(df: DataFrame, planned: Sequence[PlannedRule], batch_col: str
     run) and whether the batch is accepted."""
     runnable = [p for p in planned if p.kind == "row"]
     broken = sum(1 for p in planned if p.kind == "error")
-    metrics = wide_check_metrics(df, [(p.rule.ordinal, p.predicate) for p in runnable], [batch_col])
+    metrics = wide_check_metrics(df, row_measures(runnable), [batch_col])
     total = F.col("_total")
     fails = [
-        F.when(F.col(f"_f{p.rule.ordinal}") / total > F.lit(p.rule.effective_threshold), F.lit(1)).otherwise(F.lit(0))
+        F.when(
+            (malformed_count(p) > 0) | (F.col(f"_f{p.rule.ordinal}") / total > F.lit(p.rule.effective_threshold)), F.lit(1)
+        ).otherwise(F.lit(0))
         for p in runnable
     ]
     failed = sum(fails, F.lit(broken)) if fails else F.lit(broken)
@@ -71,21 +84,12 @@ def batch_verdicts(df: DataFrame, planned: Sequence[PlannedRule], batch_col: str
     ).withColumn("accepted", F.col("failed_rules") == 0)
 
 
-# Largest verdict table (one row per batch) joined as a broadcast.
-BROADCAST_BATCHES = 1_000_000
-
-
 def route_batches(df: DataFrame, verdicts: DataFrame, path: str, batch_col: str = "batch_id") -> None:
     """Write every row once, to ``<path>/accepted=true`` or ``<path>/accepted=false``
     by its batch's verdict.
 
-    The verdicts hold one row per batch. They are counted first and broadcast
-    when there are at most ``BROADCAST_BATCHES`` of them, so no row of the
-    (possibly skewed) batches moves; beyond that a shuffle join is used and
-    adaptive execution splits skewed batch partitions.
+    The verdicts hold one row per batch and no hint: Spark broadcasts them while
+    they are small, and splits skewed batches of a shuffle join otherwise.
     """
-    side = verdicts.select(batch_col, "accepted")
-    if side.count() <= BROADCAST_BATCHES:
-        side = F.broadcast(side)
-    flagged = df.join(side, on=batch_col, how="inner").select(*df.columns, "accepted")
+    flagged = df.join(verdicts.select(batch_col, "accepted"), on=batch_col, how="inner").select(*df.columns, "accepted")
     flagged.write.mode("errorifexists").partitionBy("accepted").parquet(path)

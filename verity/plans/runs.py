@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -91,16 +91,17 @@ class RunSpec:
     execution_mode: str = "INCREMENTAL"
     day_filter: Callable[[DataFrame, str], DataFrame] | None = None
     error_days: Sequence[dt.date] = ()
+    date_columns: Mapping[str, str] = field(default_factory=dict)  # by upper-case three-part name
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:16])
 
 
-def _prepare(df: DataFrame, spec: RunSpec) -> tuple[DataFrame, tuple[str, ...], object]:
+def _prepare(df: DataFrame, spec: RunSpec, date_column: str) -> tuple[DataFrame, tuple[str, ...], object]:
     """Slice a table for the run; return the frame, group columns and run date."""
     if not (spec.daily or spec.by_day):
         return df, (), spec.as_of
-    date_col = resolve_column(df, DATE_COLUMN)
+    date_col = resolve_column(df, date_column)
     if date_col is None:
-        raise MissingTable(f"Table has no {DATE_COLUMN} column to slice by")
+        raise MissingTable(f"Table has no {date_column} column to slice by")
     if spec.by_day:
         sliced = spec.day_filter(df, date_col) if spec.day_filter else df.filter(F.col(date_col).isNotNull())
         return sliced, (date_col,), F.col(date_col)
@@ -114,7 +115,7 @@ def _score_table_rules(spark: SparkSession, catalog: TableCatalog, table_rules:
     outcomes: list[Outcome] = []
     try:
         df = catalog.resolve(first.database_name, first.schema_name, first.table_name)
-        frame, by, run_date = _prepare(df, spec)
+        frame, by, run_date = _prepare(df, spec, spec.date_columns.get(first.table_key, DATE_COLUMN))
     except MissingTable as exc:
         groups = [(d,) for d in spec.error_days] if spec.by_day else [()]
         ended = dt.datetime.now()
@@ -122,7 +123,7 @@ def _score_table_rules(spark: SparkSession, catalog: TableCatalog, table_rules:
             for g in groups:
                 outcomes.append(Outcome(rule, rule_label(rule), g, None, error=str(exc), started=started, ended=ended))
         return outcomes
-    planned = [plan_rule(spark, r, frame, run_date, patterns, spec.supported) for r in table_rules]
+    planned = [plan_rule(spark, r, frame, run_date, patterns, spec.supported, catalog) for r in table_rules]
     scores = score_table(frame, planned, by, sample=spec.sample)
     ended = dt.datetime.now()
     for g, total in scores.totals.items():
@@ -151,7 +152,6 @@ def evaluate(
         rules = [r for r in rules if r.rule_type in spec.only_types]
     if spec.force_groups:
         rules = [r.with_(duplicate_mode="groups") if r.rule_type == "DUPLICATE_CHECK" else r for r in rules]
-    catalog.register_views_for([r.custom_sql for r in rules if r.rule_type == "CUSTOM_SQL"])
     patterns = PatternCheck(spark)
     patterns.prime([r.pattern for r in rules if r.rule_type == "REGEX_CHECK" and r.pattern])
     by_table: dict[str, list[Rule]] = {}

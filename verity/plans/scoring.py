@@ -8,7 +8,7 @@ missing parameter, bad pattern, non-query SQL, unsupported type).
 Scoring then runs one shared aggregate for all row checks of the table, one
 grouped aggregation per distinct duplicate key set and one count per distinct
 SQL text. If the shared aggregate fails at run time (a malformed value that
-cannot be compared, say), the table's row checks are retried one by one so that
+fails an expression, say), the table's row checks are retried one by one so that
 only the broken rule becomes an ERROR.
 """
 
@@ -21,17 +21,17 @@ from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verity.functions.predicates import full_match_pattern, violation
+from verity.functions.predicates import comparable, full_match_pattern, violation
 from verity.functions.verdict import row_json
 from verity.operators.duplicates import duplicate_groups, duplicate_metrics, keys_present, metrics_from_groups
 from verity.operators.sampling import SAMPLE_SIZE, check_samples, json_array, row_order_key
 from verity.operators.scoring import wide_check_metrics
 from verity.rules import RULE_TYPES, Rule, missing_parameter, rule_label
-from verity.sources.tables import resolve_column
+from verity.sources.tables import TableCatalog, resolve_column
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,11 @@ class PlannedRule:
     keys: tuple[str, ...] = ()
     sql: DataFrame | None = None
     error: str | None = None
+    malformed: Column | None = None  # true on values the check cannot compare
+
+    @property
+    def unreadable(self) -> str:
+        return f"{self.rule.column_names} holds values that {self.rule.rule_type} cannot compare"
 
 
 @dataclass
@@ -63,20 +68,55 @@ class TableScores:
     scores: dict[tuple[tuple, int], Score] = field(default_factory=dict)
 
 
-def custom_sql_frame(spark: SparkSession, query: str) -> DataFrame:
+def _query_text(query: str) -> tuple[str, str]:
+    """A user query without its final semicolon, bare and wrapped as a subquery."""
+    text = query.strip().rstrip(";").strip()
+    return text, "SELECT * FROM (\n" + text + "\n) AS custom_rule_rows"
+
+
+def query_error(spark: SparkSession, query: str) -> str | None:
+    """Why a text is not exactly one query, or None; the tables it names need not exist.
+
+    As a subquery, Spark's parser takes queries only (CTEs included). The bare
+    text must parse as well, so that it cannot close the subquery itself.
+    """
+    text, wrapped = _query_text(query)
+    for statement in (wrapped, text):
+        try:
+            spark.sql("EXPLAIN " + statement)
+        except ParseException as exc:
+            return first_line(exc)
+        except PySparkException:  # it parses, but cannot be analyzed
+            continue
+    return None
+
+
+def custom_sql_frame(spark: SparkSession, query: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """A user query as a DataFrame of violations.
 
-    Wrapping the text as a subquery makes Spark's parser accept exactly one
-    query (CTEs included) and reject DML, DDL and multiple statements.
+    ``tables`` are bound as common table expressions, so that the query reads
+    them whatever views of the same names the session holds.
     """
-    text = query.strip().rstrip(";").strip()
-    return spark.sql("SELECT * FROM (\n" + text + "\n) AS custom_rule_rows")
+    problem = query_error(spark, query)
+    if problem:
+        raise ValueError(problem)
+    wrapped = _query_text(query)[1]
+    if not tables:
+        return spark.sql(wrapped)
+    frames = {f"source_{i}": frame for i, frame in enumerate(tables.values())}
+    bound = ", ".join(f"`{name}` AS (SELECT * FROM {{source_{i}}})" for i, name in enumerate(tables))
+    return spark.sql(f"WITH {bound} " + wrapped.replace("{", "{{").replace("}", "}}"), **frames)
 
 
 # Validity of a pattern depends only on its text, so results are shared by runs.
 _PATTERN_ERRORS: dict[str, str | None] = {}
 
 
+def _compiles(pattern: str) -> Column:
+    """Fails unless the pattern is valid both by itself and anchored to the whole value."""
+    return F.lit("").rlike(pattern) | F.lit("").rlike(full_match_pattern(pattern))
+
+
 class PatternCheck:
     """Validates Java regular expressions once each, with a tiny Spark query."""
 
@@ -90,7 +130,7 @@ class PatternCheck:
         if not fresh:
             return
         try:
-            self.spark.range(1).select(*[F.lit("").rlike(full_match_pattern(p)) for p in fresh]).collect()
+            self.spark.range(1).select(*[_compiles(p) for p in fresh]).collect()
             self._seen.update({p: None for p in fresh})
         except Exception:
             for p in fresh:
@@ -99,7 +139,7 @@ class PatternCheck:
     def error(self, pattern: str) -> str | None:
         if pattern not in self._seen:
             try:
-                self.spark.range(1).select(F.lit("").rlike(full_match_pattern(pattern))).collect()
+                self.spark.range(1).select(_compiles(pattern)).collect()
                 self._seen[pattern] = None
             except Exception as exc:  # the regex engine reports a syntax error
                 self._seen[pattern] = f"Invalid pattern {pattern!r}: {first_line(exc)}"
@@ -118,6 +158,7 @@ def plan_rule(
     as_of: dt.date | Column | None,
     patterns: PatternCheck,
     supported: Sequence[str] = RULE_TYPES,
+    catalog: TableCatalog | None = None,
 ) -> PlannedRule:
     """Turn one rule into a predicate, key list, SQL frame or planning error."""
     label = rule_label(rule)
@@ -129,7 +170,8 @@ def plan_rule(
         return PlannedRule(rule, label, "error", error=problem)
     if kind == "CUSTOM_SQL":
         try:
-            frame = custom_sql_frame(spark, rule.custom_sql)
+            tables = catalog.tables_in(rule.custom_sql, rule.database_name, rule.schema_name) if catalog else None
+            frame = custom_sql_frame(spark, rule.custom_sql, tables)
         except Exception as exc:
             return PlannedRule(rule, label, "error", error=f"CUSTOM SQL must be a single query: {first_line(exc)}")
         return PlannedRule(rule, label, "sql", sql=frame)
@@ -148,11 +190,27 @@ def plan_rule(
         if bad:
             return PlannedRule(rule, label, "error", error=bad)
     try:
-        predicate = violation(kind, F.col(actual[0]), rule, as_of)
+        value, malformed = comparable(kind, df, actual[0])
+        predicate = violation(kind, value, rule, as_of)
         df.select(F.count_if(predicate)).schema  # analysis: types must fit
     except Exception as exc:
         return PlannedRule(rule, label, "error", error=first_line(exc))
-    return PlannedRule(rule, label, "row", predicate=predicate)
+    return PlannedRule(rule, label, "row", predicate=predicate, malformed=malformed)
+
+
+def row_measures(planned: Sequence[PlannedRule]) -> list[tuple[int | str, Column]]:
+    """What the shared aggregate counts for row checks: violations, and values a check cannot compare."""
+    found: list[tuple[int | str, Column]] = []
+    for p in planned:
+        found.append((p.rule.ordinal, p.predicate))
+        if p.malformed is not None:
+            found.append((f"{p.rule.ordinal}_malformed", p.malformed))
+    return found
+
+
+def malformed_count(p: PlannedRule) -> Column:
+    """The aggregate's count of values the check cannot compare."""
+    return (F.lit(0) if p.malformed is None else F.col(f"_f{p.rule.ordinal}_malformed")).cast("bigint")
 
 
 def _group_key(row, by: Sequence[str]) -> tuple:
@@ -174,14 +232,14 @@ def _metric_branches(
     ``dup_groups`` may hold already built duplicate groups per key set."""
     branches: dict[tuple, DataFrame] = {}
     row_rules = [p for p in planned if p.kind == "row"]
-    wide = wide_check_metrics(df, [(p.rule.ordinal, p.predicate) for p in row_rules], by)
-    entries = [F.struct(F.lit("total").alias("_kind"), F.lit(-1).alias("_key"), F.lit(None).cast("bigint").alias("_a"))]
+    wide = wide_check_metrics(df, row_measures(row_rules), by)
+    entries = [F.struct(F.lit("total").alias("_kind"), F.lit(-1).alias("_key"), F.lit(None).cast("bigint").alias("_a"), F.lit(0).cast("bigint").alias("_b"))]
     entries += [
-        F.struct(F.lit("row").alias("_kind"), F.lit(p.rule.ordinal).alias("_key"), F.col(f"_f{p.rule.ordinal}").cast("bigint").alias("_a"))
+        F.struct(F.lit("row").alias("_kind"), F.lit(p.rule.ordinal).alias("_key"), F.col(f"_f{p.rule.ordinal}").cast("bigint").alias("_a"), malformed_count(p).alias("_b"))
         for p in row_rules
     ]
     branches[("row",)] = wide.select(*by, F.col("_total").cast("bigint").alias("_total"), F.inline(F.array(*entries))).select(
-        "_kind", "_key", *by, "_total", "_a", F.lit(None).cast("bigint").alias("_b")
+        "_kind", "_key", *by, "_total", "_a", "_b"
     )
     key_sets = list(dict.fromkeys(p.keys for p in planned if p.kind == "dup"))
     for i, keys in enumerate(key_sets):
@@ -224,7 +282,7 @@ def _collect_branches(branches: dict[tuple, DataFrame], row_rules: Sequence[Plan
             good = []
             for p in row_rules:
                 try:
-                    wide_check_metrics(df, [(p.rule.ordinal, p.predicate)], by).collect()
+                    wide_check_metrics(df, row_measures([p]), by).collect()
                     good.append(p)
                 except Exception as exc:
                     broken_rules[p.rule.ordinal] = first_line(exc)
@@ -275,7 +333,7 @@ def _score(df, planned, by, sample, sample_order, k, out: TableScores, row_rules
     rows, broken, broken_rules = _collect_branches(branches, row_rules, df, by)
     key_sets = list(dict.fromkeys(p.keys for p in planned if p.kind == "dup"))
     texts = list(dict.fromkeys(p.rule.custom_sql for p in planned if p.kind == "sql"))
-    row_failed: dict[tuple, int] = {}
+    row_failed: dict[tuple, tuple[int, int]] = {}
     dup_counts: dict[tuple, tuple] = {}
     sql_counts: dict[int, int] = {}
     for r in rows:
@@ -283,7 +341,7 @@ def _score(df, planned, by, sample, sample_order, k, out: TableScores, row_rules
         if r["_kind"] == "total":
             out.totals[g] = r["_total"]
         elif r["_kind"] == "row":
-            row_failed[(g, r["_key"])] = r["_a"]
+            row_failed[(g, r["_key"])] = (r["_a"], r["_b"])
         elif r["_kind"] == "dup":
             dup_counts[(g, r["_key"])] = (r["_a"], r["_b"])
         else:
@@ -299,7 +357,8 @@ def _score(df, planned, by, sample, sample_order, k, out: TableScores, row_rules
                 if o in broken_rules:
                     score.error = broken_rules[o]
                 else:
-                    score.failed = row_failed.get((g, o), 0)
+                    score.failed, unreadable = row_failed.get((g, o), (0, 0))
+                    score.error = p.unreadable if unreadable else None
             elif p.kind == "dup":
                 if ("dup", p.keys) in broken:
                     score.error = broken[("dup", p.keys)]

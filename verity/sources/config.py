@@ -56,6 +56,12 @@ def read_suites(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return raw.select(*[F.col(field.name).alias(name) for field, name in zip(fields, SUITE_FIELDS)])
 
 
+def read_json_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Read a rule catalog kept as a JSON array of objects with ``RULE_ID`` and ``RULE_TYPE``."""
+    raw = spark.read.schema("RULE_ID string, RULE_TYPE string").json(path, multiLine=True)
+    return raw.select(F.col("RULE_ID").alias("rule_id"), F.col("RULE_TYPE").alias("rule_name"))
+
+
 def active_rules(config: DataFrame) -> DataFrame:
     """Config rows switched on; false and NULL flags drop out, repeats stay."""
     return config.filter(F.col("is_active") == F.lit(True))

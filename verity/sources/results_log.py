@@ -7,24 +7,35 @@ Per-day outputs such as backfills are versioned partitions by run date.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verity.schemas import RESULT_COLUMNS, RESULT_SCHEMA
 
 
-def append_records(records: DataFrame, log_path: str) -> None:
-    """Append a run's records to the log. A run's records are few (one per
-    rule), so they are written as a single file."""
-    records.select(*RESULT_COLUMNS).coalesce(1).write.mode("append").parquet(log_path)
+def append_records(records: DataFrame, log: str) -> None:
+    """Append a run's records to the log, a folder or the name of a table. A run's
+    records are few (one per rule), so they are written as a single file."""
+    writer = records.select(*RESULT_COLUMNS).coalesce(1).write.mode("append")
+    if is_folder(log):
+        writer.parquet(log)
+    else:
+        writer.format("parquet").saveAsTable(log)
 
 
-def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+def is_folder(log: str) -> bool:
+    """A log with a slash in it is a folder, any other the name of a table."""
+    return "/" in log
+
+
+def read_log(spark: SparkSession, log: str) -> DataFrame:
     """The result log, or an empty frame with the record schema if none exists."""
     try:
-        return spark.read.schema(RESULT_SCHEMA).parquet(log_path)
-    except PySparkException:
+        return spark.read.schema(RESULT_SCHEMA).parquet(log) if is_folder(log) else spark.table(log)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
         return spark.createDataFrame([], RESULT_SCHEMA)
 
 

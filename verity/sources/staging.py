@@ -1,8 +1,7 @@
 """Stage raw load files into a load-date partitioned table.
 
-Files are read with their declared schema. Before anything is written, the
-schemas of all files (merged from their footers, no data read) must equal the
-declared one, so a file with an extra, missing or retyped column fails the job.
+Files are read with their declared schema. Before anything is written, each
+file's own schema (from its footer, no data read) must equal the declared one, so a file with an extra, missing or retyped column fails the job.
 Each run writes a new version of its date's partition and readers see only the
 latest version, so a rerun for a date replaces that date and no other, and
 nothing is deleted.
@@ -11,6 +10,7 @@ nothing is deleted.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +29,16 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files with ``schema`` after checking every file's own schema against it."""
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    if sorted(_shape(found)) != sorted(_shape(schema)):
-        raise SchemaMismatch(f"files at {path} have schema {found.simpleString()}, expected {schema.simpleString()}")
-    return spark.read.schema(schema).parquet(path)
+    declared = spark.read.schema(schema).parquet(path)
+
+    def check(file: str) -> None:
+        found = spark.read.parquet(file).schema
+        if sorted(_shape(found)) != sorted(_shape(schema)):
+            raise SchemaMismatch(f"{file} has schema {found.simpleString()}, expected {schema.simpleString()}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(check, declared.inputFiles()))
+    return declared
 
 
 def stage_day(df: DataFrame, as_of: dt.date, out_path: str, date_col: str = "load_date") -> None:

@@ -1,20 +1,22 @@
 """Resolve source tables by their three-part name.
 
-A rule names its table as ``database.schema.table``. Spark's default catalog has
-no three-part names, so a ``TableCatalog`` maps a name to a DataFrame. The
-default one reads ``<root>/<table>.parquet`` with the table part lower-cased
-(names are case-insensitive); ``SessionCatalog`` uses ``spark.table``. Both
-register the tables as temporary views so that custom SQL rules can name them.
+A rule names its table as ``database.schema.table``. A ``TableCatalog`` maps such
+a name to a DataFrame: ``ParquetCatalog`` reads a folder of tables that stands
+for one database and schema, ``SessionCatalog`` asks the session's own catalogs,
+and ``ResolverCatalog`` asks a function. Names are case-insensitive and every
+part counts: a table of another database or schema is a missing table.
 """
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+# The database and schema that a folder of source tables stands for.
+SOURCE_NAMESPACE = "ASSET_DB.RAW"
+
 
 class MissingTable(LookupError):
     """The named table does not exist."""
@@ -28,26 +30,27 @@ class TableCatalog:
         self._frames: dict[str, DataFrame] = {}
         self._missing: dict[str, str] = {}
 
-    def _load(self, table: str) -> DataFrame:
+    def _load(self, qualifiers: list[str], table: str) -> DataFrame:
+        """Open a table; ``qualifiers`` are the lower-cased parts before its name, if any."""
         raise NotImplementedError
 
     def table(self, name: str) -> DataFrame:
         """The DataFrame of a table given by bare or qualified name."""
-        table = name.strip().split(".")[-1].strip().lower()
-        if table in self._missing:
-            raise MissingTable(self._missing[table])
-        if table not in self._frames:
+        parts = [part.strip().lower() for part in name.split(".")]
+        key = ".".join(parts)
+        if key not in self._frames and key not in self._missing:
             try:
-                self._frames[table] = self._load(table)
-            except PySparkException as exc:
-                self._missing[table] = f"Table {name} does not exist: {exc}"
-                raise MissingTable(self._missing[table]) from exc
-        return self._frames[table]
+                self._frames[key] = self._load(parts[:-1], parts[-1])
+            except (PySparkException, LookupError) as exc:
+                self._missing[key] = f"Table {name} does not exist: {exc}"
+        if key in self._missing:
+            raise MissingTable(self._missing[key])
+        return self._frames[key]
 
     def resolve(self, database: str | None, schema: str | None, table: str | None) -> DataFrame:
         if not table:
             raise MissingTable("No table name given")
-        return self.table(f"{database}.{schema}.{table}")
+        return self.table(".".join(part for part in (database, schema, table) if part))
 
     def exists(self, name: str) -> bool:
         try:
@@ -56,72 +59,57 @@ class TableCatalog:
         except MissingTable:
             return False
 
-    def known_tables(self) -> list[str]:
-        return sorted(self._frames)
+    def tables_in(self, query: str, database: str | None = None, schema: str | None = None) -> dict[str, DataFrame]:
+        """The tables of this catalog that a query reads by bare name, looked up in the given schema."""
+        found = {}
+        for name in table_words(query):
+            try:
+                found[name] = self.resolve(database, schema, name)
+            except MissingTable:  # an alias, a column or a table of the session
+                continue
+        return found
+
 
-    def register_views(self, names: list[str] | None = None) -> None:
-        """Register tables as temporary views under their lower-case names."""
-        for name in names if names is not None else self.known_tables():
-            if self.exists(name):
-                self.table(name).createOrReplaceTempView(name.split(".")[-1].strip().lower())
+QUOTED_OR_COMMENT = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|--[^\n]*|/\*.*?\*/", re.DOTALL)
+TABLE_POSITION = re.compile(r"(?:\bfrom\b|\bjoin\b|,)[\s(]*`?(\w++)`?+(?!\s*[.(])", re.IGNORECASE)
 
-    def register_views_for(self, queries: list[str]) -> None:
-        """Register the known tables whose names occur as words in ``queries``."""
-        text = "\n".join(q for q in queries if q)
-        if not text:
-            return
-        wanted = [t for t in self.known_tables() if re.search(rf"\b{re.escape(t)}\b", text, re.IGNORECASE)]
-        self.register_views(wanted)
+
+def table_words(query: str) -> list[str]:
+    """Lower-cased words of a query that stand where a table name can stand."""
+    words = TABLE_POSITION.findall(QUOTED_OR_COMMENT.sub(" ", query))
+    return [w for w in dict.fromkeys(w.lower() for w in words) if w != "select" and not w.isdigit()]
 
 
 class ParquetCatalog(TableCatalog):
-    """Tables stored as ``<root>/<name>.parquet`` or ``<root>/<name>`` (a file or a folder)."""
+    """Tables stored as ``<root>/<name>.parquet`` or ``<root>/<name>`` (a file or a folder).
+
+    With a ``namespace`` (``database.schema``), qualified names must lie in it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, tables: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         super().__init__(spark)
         self.root = root.rstrip("/")
-        self._listed = tables
+        self.namespace = namespace.lower().split(".") if namespace else None
 
-    def _load(self, table: str) -> DataFrame:
+    def _load(self, qualifiers: list[str], table: str) -> DataFrame:
+        if qualifiers and self.namespace and qualifiers != self.namespace[-len(qualifiers):]:
+            raise MissingTable(f"no schema {'.'.join(qualifiers)}")
         try:
             return self.spark.read.parquet(f"{self.root}/{table}.parquet")
         except PySparkException:
             return self.spark.read.parquet(f"{self.root}/{table}")
 
-    def known_tables(self) -> list[str]:
-        if self._listed is not None:
-            return sorted(t.lower() for t in self._listed)
-        if os.path.isdir(self.root):
-            return sorted(
-                f[: -len(".parquet")].lower()
-                for f in os.listdir(self.root)
-                if f.endswith(".parquet")
-            )
-        return super().known_tables()
-
 
 class SessionCatalog(TableCatalog):
-    """Tables of the session's catalogs: the qualified name first, then its last part."""
-
-    def resolve(self, database: str | None, schema: str | None, table: str | None) -> DataFrame:
-        if database and schema and table:
-            try:
-                return self.spark.table(f"{database}.{schema}.{table}")
-            except PySparkException:
-                pass
-        return super().resolve(database, schema, table)
-
-    def _load(self, table: str) -> DataFrame:
-        return self.spark.table(table)
+    """Tables of the session's catalogs; bare names are looked up in ``database`` if one is given."""
 
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        super().__init__(spark)
+        self.database = database
 
-def resolve_column(df: DataFrame, name: str) -> str | None:
-    """The actual column name matching ``name`` case-insensitively, or None."""
-    wanted = name.strip().lower()
-    for column in df.columns:
-        if column.lower() == wanted:
-            return column
-    return None
+    def _load(self, qualifiers: list[str], table: str) -> DataFrame:
+        home = qualifiers or ([self.database] if self.database else [])
+        return self.spark.table(".".join([*home, table]))
 
 
 class ResolverCatalog(TableCatalog):
@@ -141,5 +129,20 @@ class ResolverCatalog(TableCatalog):
                 raise MissingTable(f"Table {database}.{schema}.{table} does not exist: {exc}") from exc
         return self._frames[key]
 
-    def _load(self, table: str) -> DataFrame:
-        return self.resolver(None, None, table)
+    def _load(self, qualifiers: list[str], table: str) -> DataFrame:
+        database, schema = ([None, None] + qualifiers)[-2:]
+        return self.resolve(database, schema, table)
+
+
+def open_catalog(spark: SparkSession, source: str | TableCatalog) -> TableCatalog:
+    """The catalog a job reads: the one given, or the tables of a folder."""
+    return source if isinstance(source, TableCatalog) else ParquetCatalog(spark, source, SOURCE_NAMESPACE)
+
+
+def resolve_column(df: DataFrame, name: str) -> str | None:
+    """The actual column name matching ``name`` case-insensitively, or None."""
+    wanted = name.strip().lower()
+    for column in df.columns:
+        if column.lower() == wanted:
+            return column
+    return None
