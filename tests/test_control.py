@@ -22,6 +22,30 @@ def test_config_validation_problems(spark, sf001):
     assert ("DQ_001", "PART_NO", "missing_table") in got
 
 
+def test_config_validation_lists_exactly_the_problems(spark):
+    """A small made-up config with one problem in each of three rows, and one clean row."""
+    from verity.plans.config_checks import config_validation
+    from verity.schemas import CONFIG_SCHEMA
+    from verity.sources.tables import ResolverCatalog
+
+    def row(rule_id, column, pattern=None, sql=None, table="PARTS"):
+        return ("F", "PLANT_DB", "STAGE", table, rule_id, column, None, None, 0.0, "LOW", True, "me", None, pattern, sql, None)
+
+    config_rows = spark.createDataFrame([
+        row("R9", "code", pattern="a)|(b"), row("R9", "code", pattern="a|b"), row("R9", "CODE ", pattern="a|b", table="parts"),
+        row("Q1", None, sql="SELECT * FROM not_there"), row("Q1", None, sql="SELECT 1) AS a, (SELECT 2"), row("X", "code"),
+    ], CONFIG_SCHEMA)
+    catalog = spark.createDataFrame(
+        [("R9", "REGEX_CHECK"), ("Q1", "CUSTOM_SQL"), ("X", "NULL_CHECK"), ("X", "RANGE_CHECK")], "rule_id string, rule_name string"
+    )
+    tables = ResolverCatalog(spark, lambda db, schema, name: {"parts": spark.createDataFrame([("a",)], "code string")}[name])
+    got = sorted((r["table_name"], r["rule_id"], r["problem"]) for r in config_validation(spark, config_rows, catalog, tables).collect())
+    assert got == [
+        ("PARTS", "Q1", "not_a_query"), ("PARTS", "R9", "bad_pattern"), ("PARTS", "X", "ambiguous_rule_id"),
+        ("parts", "R9", "repeated_rule"),
+    ]
+
+
 def test_repeated_rows_reported_once_per_copy(spark, data_root):
     got = [r for r in config.config_validation(spark, f"{data_root}/odd").collect() if r["problem"] == "repeated_rule"]
     assert len(got) == 3  # one of them differs from its copy in the case of names only
@@ -50,6 +74,15 @@ def test_staging_rejects_wrong_schema(spark, sf001):
         read_declared(spark, bad, ITEM_LOADS_SCHEMA)
 
 
+def test_staging_rejects_one_file_without_a_column(spark, sf001):
+    raw = tempfile.mkdtemp(prefix="verity-bad-") + "/raw"
+    loads = spark.read.parquet(f"{sf001}/item_loads.parquet").limit(10)
+    loads.write.parquet(raw)
+    loads.drop("description").write.mode("append").parquet(raw)
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, raw, ITEM_LOADS_SCHEMA)
+
+
 def test_staging_replaces_only_its_day(spark, sf001):
     out = tempfile.mkdtemp(prefix="verity-stage-") + "/staged"
     first = gates.stage_daily_load(spark, sf001, "2024-03-14", out_path=out).count()

@@ -70,3 +70,21 @@ def test_volume_stream_equals_batch(spark):
     batch = daily_volume_counts(spark.createDataFrame(rows, ITEM_LOADS_SCHEMA)).filter(F.col("load_date").isNotNull())
     want = {r["load_date"]: (r["record_count"], r["distinct_records"]) for r in batch.collect()}
     assert got == want == {D(2024, 1, 1): (3, 3), D(2024, 1, 2): (2, 1)}
+
+
+def test_changed_rules_start_their_own_counts(spark):
+    template = spark.createDataFrame([], ITEM_LOADS_SCHEMA)
+    src = tempfile.mkdtemp(prefix="verity-src-") + "/in"
+    checkpoint, sink = tempfile.mkdtemp(prefix="verity-ckpt-"), tempfile.mkdtemp(prefix="verity-sink-")
+    spark.createDataFrame(made_up_loads(), ITEM_LOADS_SCHEMA).coalesce(1).write.parquet(src)
+
+    def counts(rule):
+        checks = gates.plan_row_checks(spark, template, [rule], D(2024, 1, 15))
+        daily_validation.start(spark, src, ITEM_LOADS_SCHEMA, checks, checkpoint, sink).awaitTermination()
+        return {r["load_date"]: r["failed_record_count"] for r in daily_validation.counts_by_rule(spark, sink, checks).collect()}
+
+    nulls, blanks = rules()[:2]
+    assert counts(nulls)[D(2024, 1, 1)] == 1
+    narrow = rules()[3]
+    assert counts(narrow) == {D(2024, 1, 1): 0, D(2024, 1, 2): 2}
+    assert counts(blanks)[D(2024, 1, 1)] == 1

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verity.functions.verdict import quoted
 from verity.rules import literal_bound
 
 
@@ -82,7 +83,7 @@ def comparable(rule_type: str, df: DataFrame, column: str) -> tuple[Column, Colu
     future-date check. Text that is neither becomes NULL and raises the flag, so
     one malformed value is an error of its own group and never stops a scan.
     """
-    value = F.col(f"`{column}`")
+    value = quoted(column)
     wanted = {"RANGE_CHECK": "double", "POSITIVE_CHECK": "double", "NOT_FUTURE_DATE_CHECK": "date"}.get(rule_type)
     if wanted is None or df.schema[column].dataType.typeName() not in ("string", "varchar", "char"):
         return value, None

@@ -24,6 +24,11 @@ def verdict_columns(total: Column, failed: Column, threshold: Column) -> dict[st
     }
 
 
+def quoted(name: str) -> Column:
+    """A column by its exact name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def row_json(columns: list[str]) -> Column:
     """A row as a JSON object text, NULL fields kept."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*[quoted(c) for c in columns]), {"ignoreNullFields": "false"})

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verity.functions.verdict import quoted
 from verity.operators.scoring import any_of, failed_check_tags
 
 SAMPLE_SIZE = 5
@@ -24,13 +25,14 @@ def json_array(items: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
 
 
-def row_order_key(columns: Sequence[str]) -> Column:
-    """A cheap, repeatable order for rows: a 64-bit hash of all their values.
+def row_order_key(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """A cheap, repeatable order for rows: a 64-bit hash of all their values (maps as JSON text).
 
     Rows are ranked on this key and turned into JSON only once they are among
     the first ``k`` of their group.
     """
-    return F.xxhash64(*[F.col(c) for c in columns])
+    maps = {f.name for f in df.schema.fields if "map<" in f.dataType.simpleString()}
+    return F.xxhash64(*[F.to_json(quoted(c)) if c in maps else quoted(c) for c in columns or df.columns])
 
 
 def check_samples(
@@ -43,11 +45,11 @@ def check_samples(
 ) -> DataFrame:
     """``(by..., check, sample)``: a JSON array of up to ``k`` violations per check."""
     columns = list(columns or df.columns)
-    values = [F.col(c).alias(f"_v{j}") for j, c in enumerate(columns)]
+    values = [quoted(c).alias(f"_v{j}") for j, c in enumerate(columns)]
     tagged = df.filter(any_of([p for _, p in checks])).select(
         *by,
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        row_order_key(columns).alias("_h"),
+        row_order_key(df, columns).alias("_h"),
         F.explode(failed_check_tags(checks)).alias("check"),
         *values,
     )

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verity.functions.predicates import comparable, full_match_pattern, violation
-from verity.functions.verdict import row_json
+from verity.functions.verdict import quoted, row_json
 from verity.operators.duplicates import duplicate_groups, duplicate_metrics, keys_present, metrics_from_groups
 from verity.operators.sampling import SAMPLE_SIZE, check_samples, json_array, row_order_key
 from verity.operators.scoring import wide_check_metrics
@@ -309,18 +309,11 @@ def score_table(
     cached: list[DataFrame] = []
     dup_groups: dict[tuple, DataFrame] = {}
     if sample:
-        # Counts and samples read the same intermediates: keep each custom
-        # query's rows and each key set's duplicate groups for the run
-        # (memory, spilling to disk; lost blocks recompute from lineage).
+        # Counts and samples read the same duplicate groups: keep those of each
+        # key set for the run (memory, spilling to disk; lost blocks recompute).
         for keys in dict.fromkeys(p.keys for p in planned if p.kind == "dup"):
             dup_groups[keys] = duplicate_groups(df, list(keys), by, "_n").persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(dup_groups[keys])
-        kept = {}
-        for p in planned:
-            if p.kind == "sql" and p.rule.custom_sql not in kept:
-                kept[p.rule.custom_sql] = p.sql.persist(StorageLevel.MEMORY_AND_DISK)
-                cached.append(kept[p.rule.custom_sql])
-        planned = [replace(p, sql=kept[p.rule.custom_sql]) if p.kind == "sql" else p for p in planned]
     try:
         return _score(df, planned, by, sample, sample_order, k, out, row_rules, dup_groups)
     finally:
@@ -443,14 +436,11 @@ def _sample_rows(branches: list[DataFrame]) -> list:
 
 
 def sql_sample_frame(frame: DataFrame, k: int) -> DataFrame:
-    """Up to ``k`` rows of a custom query, as one JSON array text; repeated column names are numbered."""
+    """Any ``k`` rows of a custom query (it stops once it has them), as one JSON array text; repeated column names are numbered."""
     names = frame.columns
     frame = frame.toDF(*(n if names.count(n) == 1 else f"{n}_{i + 1}" for i, n in enumerate(names)))
-    first = frame.withColumn("_h", row_order_key(frame.columns)).orderBy("_h").limit(k)
-    body = first.select("_h", row_json(frame.columns).alias("_json"))
-    return body.agg(
-        json_array(F.transform(F.array_sort(F.collect_list(F.struct("_h", "_json"))), lambda s: s["_json"])).alias("sample")
-    )
+    body = frame.limit(k).select(row_json(frame.columns).alias("_json"))
+    return body.agg(json_array(F.array_sort(F.collect_list("_json"))).alias("sample"))
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -482,8 +472,8 @@ def duplicate_sample_frame(
         full = list(dict.fromkeys([*by, *keys]))
         counts = groups.filter(keys_present(keys))
         first_keys = top_per_group(counts, by, key_order, k).select(*full)
-        rows = df.join(F.broadcast(first_keys), on=full, how="left_semi").select(*df.columns)
-        body = rows.withColumn("_h", row_order_key(df.columns))
+        rows = df.join(F.broadcast(first_keys), on=full, how="left_semi").select(*[quoted(c) for c in df.columns])
+        body = rows.withColumn("_h", row_order_key(df))
         top = top_per_group(body, by, [*key_order, F.col("_h")], k)
         top = top.withColumn("_json", row_json(df.columns))
     else:

@@ -76,7 +76,8 @@ TABLE_POSITION = re.compile(r"(?:\bfrom\b|\bjoin\b|,)[\s(]*`?(\w++)`?+(?!\s*[.(]
 
 def table_words(query: str) -> list[str]:
     """Lower-cased words of a query that stand where a table name can stand."""
-    words = TABLE_POSITION.findall(QUOTED_OR_COMMENT.sub(" ", query))
+    bare = QUOTED_OR_COMMENT.sub(lambda m: "''" if m[0][0] in "'\"" else " ", query)
+    words = TABLE_POSITION.findall(bare)
     return [w for w in dict.fromkeys(w.lower() for w in words) if w != "select" and not w.isdigit()]
 
 
