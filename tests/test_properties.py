@@ -78,6 +78,6 @@ def test_duplicate_counts_match_plain_semantics(spark, rows, parts):
     groups = sum(1 for n in counts.values() if n > 1)
     dup_rows = sum(n for k, n in counts.items() if n > 1 and None not in k)
     assert duplicates.duplicate_groups(df, ["code", "day"]).count() == groups
-    assert duplicates.duplicate_rows(df, ["code", "day"], hot_key_limit=2, rows_per_split=2).count() == dup_rows
+    assert duplicates.duplicate_rows(df, ["code", "day"], rows_per_split=2).count() == dup_rows
     m = duplicates.duplicate_metrics(df, ["code", "day"]).collect()
     assert (m[0]["groups"], m[0]["rows"]) == (groups, dup_rows) if m else groups == 0

@@ -58,8 +58,8 @@ def test_duplicate_groups_and_rows(spark):
 
 def test_duplicate_rows_hot_keys_split(spark):
     table = items(spark)
-    for limit, per_split in [(1, 1), (1, 2), (2, 1), (10, 100)]:
-        out = duplicates.duplicate_rows(table, ["itemnum"], hot_key_limit=limit, rows_per_split=per_split)
+    for per_split in (1, 2, 3, 100):
+        out = duplicates.duplicate_rows(table, ["itemnum"], rows_per_split=per_split)
         assert out.count() == 5
         assert out.filter("itemnum = 'A100'").count() == 3
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -291,3 +292,21 @@ def test_late_recheck_returns_only_its_own_records(spark, sf0001):
     second = suites.late_arrival_recheck(spark, sf0001, "2024-03-15", log_path=log).count()
     assert first == second > 0
     assert spark.read.parquet(log).count() == 2 * first
+
+
+def test_daily_run_over_tables_of_the_session(spark):
+    """Control tables, target and result log are all found by table name; another schema is a missing table."""
+    from verity.sources.tables import SessionCatalog
+
+    name = "plant_" + uuid.uuid4().hex[:8]
+    root = tempfile.mkdtemp(prefix="verity-session-")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{root}'")
+    rows = [cfg("DQ_001", "MSDSNUM", threshold=0.2), cfg("DQ_011", None, sql="SELECT * FROM pump_parts WHERE msdsnum IS NULL")]
+    here = [(r[0], "SPARK_CATALOG", name.upper(), *r[3:]) for r in rows]
+    folder = _folder(spark, here + [rows[0]], CATALOG)
+    for table in ("dq_config", "dq_rules", "pump_parts"):
+        folder.table(table).write.saveAsTable(f"{name}.{table}")
+    out = suites.extended_daily_run(spark, SessionCatalog(spark, name), "2024-01-15", log_path=f"{name}.results")
+    got = [(r["rule_status"], r["total_record_count"], r["failed_record_count"]) for r in out.orderBy("query_id").collect()]
+    assert got == [("PASS", 10, 2), ("FAIL", 10, 3), ("ERROR", None, 0)]
+    assert spark.table(f"{name}.results").count() == 3

@@ -17,10 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNT_COLUMN = "row_count"
-# At most this many of the heaviest keys are broadcast (with their split
-# counts) by ``duplicate_rows``, so the broadcast side is bounded.
-HOT_KEY_LIMIT = 10000
-# Target number of rows of one hot key handled by one task.
+# Rows of one key handled by one task; a key with more rows is split. At most one
+# key per this many rows can be that heavy, which bounds what is broadcast.
 ROWS_PER_SPLIT = 1_000_000
 
 
@@ -53,14 +51,14 @@ def metrics_from_groups(groups: DataFrame, keys: Sequence[str], by: Sequence[str
 def duplicate_rows(
     df: DataFrame,
     keys: Sequence[str],
-    hot_key_limit: int = HOT_KEY_LIMIT,
     rows_per_split: int = ROWS_PER_SPLIT,
 ) -> DataFrame:
     """Every row whose full (non-NULL) key occurs more than once, all copies.
 
-    A salted semi-join over one scan of the rows. The ``hot_key_limit`` keys
-    with the most rows are broadcast (the count cap bounds the broadcast) with
-    a split count of ``ceil(rows / rows_per_split)``. A row of a hot key gets
+    A salted semi-join over one scan of the rows. Every key with more
+    than ``rows_per_split`` rows is broadcast with a split count of
+    ``ceil(rows / rows_per_split)``; a table has at most one such key per
+    ``rows_per_split`` rows. A row of a hot key gets
     a salt from its position in the scan, so even a group of identical copies
     spreads over that many tasks; every other row has salt 0. The key table
     lists each hot key once per salt and every other duplicate key once, and
@@ -68,11 +66,8 @@ def duplicate_rows(
     """
     keys = list(keys)
     counts = duplicate_groups(df.filter(keys_present(keys)), keys, (), "_n")
-    hot = (
-        counts.orderBy(F.desc("_n"))
-        .limit(hot_key_limit)
-        .select(*keys, F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("int").alias("_splits"))
-        .filter(F.col("_splits") > 1)
+    hot = counts.filter(F.col("_n") > rows_per_split).select(
+        *keys, F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("int").alias("_splits")
     )
     position = F.monotonically_increasing_id()
     tagged = df.join(F.broadcast(hot), on=keys, how="left").withColumn(
