@@ -5,14 +5,16 @@ labelled counts under Dirichlet priors: the prior of a word is the rate of its
 longest stem, whose prior is the rate of the next shorter stem, down to the rate
 of all words, so a rare inflection inherits what is known of its stem. A linear
 scan finds every maximal segment of each text. How high segments score by
-chance follows an extreme-value law, which turns the segments' scores into
-evidence that texts of any length share.
+chance follows an extreme-value law, and how much all segments of a text score
+together follows a compound Poisson law. Both turn scores into evidence that
+texts of any length share: the first of a strong passage, the second of weak
+ones all over the text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -23,12 +25,15 @@ from pyspark.sql.types import StructType
 
 from verity.llm import textblocks
 from verity.llm.running import uniform
+from verity.llm.storage import stored
 
 #: Labelled documents that a model is fitted on, at most about this many.
 FIT_DOCUMENTS = 20_000
 #: Bytes of a word's stems, shortest first; the whole word comes last.
 STEMS = (4, 5, 6)
 PRIOR_COUNT = 8.0
+#: Uses of a word that one document adds to the counts at most, so that none decides alone.
+MOST_USES = 16
 #: Log-odds that a word loses, so that ordinary text scores below zero.
 DRIFT = 0.7
 #: A word is listed if its log-odds lie above this; others count as ordinary.
@@ -47,7 +52,10 @@ class ToxicityModel:
     odds: list[np.ndarray]
     scale: float = 1.0
     level: float = 0.0
-    slope: float = 1.0
+    #: Segments per word of clean text, and their mean score.
+    rate: float = 0.0
+    mean: float = 1.0
+    slopes: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.0]))
     offset: float = 0.0
 
     def word_scores(self, words: textblocks.Words) -> np.ndarray:
@@ -61,13 +69,27 @@ class ToxicityModel:
                 scores[hit] = odds[at[hit]] - DRIFT
         return scores
 
-    def evidence(self, scores: list[float], length: int) -> float:
-        """Sum over segments of how far each lies above the best chance segment of such a text."""
+    def evidence(self, scores: list[float], length: int) -> tuple[float, float]:
+        """How far the segments of a text lie above chance: one by one, and all together.
+
+        The first number sums how far each segment lies above the best chance
+        segment of such a text. The second takes the sum of all scores: by
+        chance it is reached with a probability of at most exp(-evidence).
+        """
         chance = self.level + np.log(max(length, 1)) - np.log(CHANCE)
-        return float(sum(max(0.0, self.scale * s - chance) for s in scores))
+        alone = sum(max(0.0, self.scale * s - chance) for s in scores)
+        above = np.sqrt(sum(scores) / self.mean) - np.sqrt(self.rate * length)
+        return float(alone), float(max(0.0, above) ** 2)
+
+    def significant(self, scores: list[float], length: int) -> list[bool]:
+        """Which segments stand out from chance; if none does, all of a text that is toxic by their sum."""
+        alone = [self.evidence([s], length)[0] > 0 for s in scores]
+        together = not any(alone) and self.probability(np.array(self.evidence(scores, length))) >= 0.5
+        return [together or one for one in alone]
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * np.log1p(evidence) + self.offset, -30, 30)))
+        """Probability of being toxic per row of ``evidence``."""
+        return 1 / (1 + np.exp(-np.clip(np.log1p(evidence) @ self.slopes + self.offset, -30, 30)))
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -124,7 +146,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: int = FIT_DOCUMEN
 
 
 def _unit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per unit: its hash and stem level, and in how many toxic and clean documents it occurs."""
+    """Per unit: its hash and stem level, its uses in toxic and in all documents, and the toxic documents with it.
+
+    One document counts for at most ``MOST_USES`` uses of a unit.
+    """
     for batch in batches:
         data, bounds = textblocks.text_bytes(batch.column("text"))
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
@@ -134,16 +159,20 @@ def _unit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parents = np.zeros(len(owner), dtype=np.uint64)
             for level, width in enumerate([*STEMS, None]):
                 found = words.hashes(width)
-                pairs = pd.DataFrame({"unit": found, "parent": parents, "doc": owner}).drop_duplicates(["unit", "doc"])
-                pairs["toxic"] = toxic[low:high][pairs["doc"]]
-                sums = pairs.groupby("unit").agg(parent=("parent", "first"), t=("toxic", "sum"), n=("toxic", "size"))
+                pairs = pd.DataFrame({"unit": found, "parent": parents, "doc": owner}).groupby(["unit", "doc"])["parent"]
+                pairs = pairs.agg(["first", "size"]).reset_index()
+                pairs["uses"] = pairs["size"].clip(upper=MOST_USES)
+                pairs["docs"] = toxic[low:high][pairs["doc"]]
+                pairs["toxic"] = pairs["uses"] * pairs["docs"]
+                sums = pairs.groupby("unit").agg({"first": "first", "toxic": "sum", "uses": "sum", "docs": "sum"})
                 yield pa.RecordBatch.from_pydict(
                     {
                         "level": np.full(len(sums), level, dtype=np.int32),
                         "unit": sums.index.to_numpy(np.uint64).view(np.int64),
-                        "parent": sums["parent"].to_numpy(np.uint64).view(np.int64),
-                        "toxic": sums["t"].to_numpy(np.int64),
-                        "rows": sums["n"].to_numpy(np.int64),
+                        "parent": sums["first"].to_numpy(np.uint64).view(np.int64),
+                        "toxic": sums["toxic"].to_numpy(np.int64),
+                        "uses": sums["uses"].to_numpy(np.int64),
+                        "toxic_docs": sums["docs"].to_numpy(np.int64),
                     }
                 )
                 parents = found
@@ -161,13 +190,14 @@ def fit(sample: DataFrame) -> ToxicityModel:
     if min(classes.get(0, 0), classes.get(1, 0)) == 0:
         return empty
     counts = sample.select("text", "toxic").mapInArrow(
-        _unit_counts, "level int, unit long, parent long, toxic long, rows long"
-    )
-    counts = counts.groupBy("level", "unit").agg(
-        F.first("parent").alias("parent"), F.sum("toxic").alias("toxic"), F.sum("rows").alias("rows")
+        _unit_counts, "level int, unit long, parent long, toxic long, uses long, toxic_docs long"
     )
+    sums = [F.sum(name).alias(name) for name in ("toxic", "uses", "toxic_docs")]
+    counts = stored(counts.groupBy("level", "unit").agg(F.first("parent").alias("parent"), *sums), "units")
+    toxic, uses = counts.filter("level = 0").agg(F.sum("toxic"), F.sum("uses")).first()
+    share = ((toxic or 0) + 0.5) / ((uses or 0) + 1)
     # Only units found in two toxic documents, above the overall share, can be listed.
-    units = counts.filter((F.col("toxic") >= 2) & (F.col("toxic") > F.col("rows") * share * 2)).toPandas()
+    units = counts.filter((F.col("toxic_docs") >= 2) & (F.col("toxic") > F.col("uses") * share * 2)).toPandas()
     model = _log_odds(units, share)
     return _calibrate(model, sample)
 
@@ -179,7 +209,7 @@ def _log_odds(units: pd.DataFrame, share: float) -> ToxicityModel:
     for level in range(len(STEMS) + 1):
         rows = units[units["level"] == level]
         prior = np.array([rates.get(parent, share) for parent in rows["parent"]])
-        rate = (rows["toxic"] + PRIOR_COUNT * prior) / (rows["rows"] + PRIOR_COUNT)
+        rate = (rows["toxic"] + PRIOR_COUNT * prior) / (rows["uses"] + PRIOR_COUNT)
         rates = dict(zip(rows["unit"], rate))
         score = (np.log(rate / (1 - rate)) - base).to_numpy(np.float64)
         unit = rows["unit"].to_numpy(np.int64).view(np.uint64)
@@ -191,7 +221,7 @@ def _log_odds(units: pd.DataFrame, share: float) -> ToxicityModel:
 
 
 def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """Fit the extreme-value law to clean texts and the probability to all."""
+    """Fit the laws of chance to clean texts and the probability to all."""
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,23 +242,30 @@ def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     model.scale = float(1 / max(np.mean(chance), 0.5)) if len(chance) > 20 else 1.0
     per_word = max(len(chance), 1) / max(float(rows["words"][clean].sum()), 1.0)
     model.level = float(np.log(per_word))
+    every = np.concatenate([np.zeros(0), *rows["scores"][clean]])
+    model.mean = float(np.mean(every)) if len(every) > 20 else 1.0
+    model.rate = max(len(every), 1) / max(float(rows["words"][clean].sum()), 1.0)
     evidence = np.array([model.evidence(list(s), n) for s, n in zip(rows["scores"], rows["words"])])
     x, y = np.log1p(evidence), rows["toxic"].to_numpy(np.float64)
-    model.slope, model.offset = _logistic(x, y)
+    slopes, offset = _logistic(x, y)
+    if slopes.min() < 0:
+        # More evidence never makes a text less toxic: only the kind that tells toxic texts counts.
+        slopes, offset = _logistic(x * (slopes > 0), y)
+    model.slopes, model.offset = slopes, offset
     return model
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve by damped Newton steps, with a small ridge."""
+def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and offset of a logistic curve by damped Newton steps, with a small ridge."""
     design = np.column_stack([x, np.ones(len(x))])
-    weights = np.zeros(2)
+    weights = np.zeros(design.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
         slope = design.T @ (p - y) + 0.01 * weights
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
+        curve = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
         weights -= step * min(1.0, 4 / max(np.abs(step).max(), 1e-9))
-    return float(weights[0]), float(weights[1])
+    return weights[:-1], float(weights[-1])
 
 
 def score(docs: DataFrame, model: ToxicityModel, keep: list[str], passages: bool = False) -> DataFrame:
@@ -245,10 +282,11 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str], passages: bool
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            evidence = np.zeros(batch.num_rows)
+            evidence = np.zeros((batch.num_rows, 2))
             found = []
             for row, length, segments, words, first in _scored(batch, model):
-                evidence[row] = model.evidence([s for _, _, s in segments], length)
+                scores = [s for _, _, s in segments]
+                evidence[row] = model.evidence(scores, length)
                 if passages:
                     origin = words.bounds[np.searchsorted(words.first, first, side="right") - 1]
                     found.append(
@@ -258,8 +296,8 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str], passages: bool
                                 "end": int(words.ends[first + b - 1] - origin),
                                 "score": s,
                             }
-                            for a, b, s in segments
-                            if model.evidence([s], length) > 0
+                            for (a, b, s), kept in zip(segments, model.significant(scores, length))
+                            if kept
                         ]
                     )
             columns = {name: batch.column(name) for name in keep}
