@@ -196,8 +196,10 @@ def fit(sample: DataFrame) -> ToxicityModel:
     counts = stored(counts.groupBy("level", "unit").agg(F.first("parent").alias("parent"), *sums), "units")
     toxic, uses = counts.filter("level = 0").agg(F.sum("toxic"), F.sum("uses")).first()
     share = ((toxic or 0) + 0.5) / ((uses or 0) + 1)
-    # Only units found in two toxic documents, above the overall share, can be listed.
-    units = counts.filter((F.col("toxic_docs") >= 2) & (F.col("toxic") > F.col("uses") * share * 2)).toPandas()
+    # Only units found in two toxic documents, with odds that far above those of all words, can be listed.
+    odds = float(np.exp(LISTED)) * share / (1 - share)
+    above = F.col("toxic") > (F.col("uses") - F.col("toxic")) * odds
+    units = counts.filter((F.col("toxic_docs") >= 2) & above).toPandas()
     model = _log_odds(units, share)
     return _calibrate(model, sample)
 
