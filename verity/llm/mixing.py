@@ -4,21 +4,26 @@ Every document has an expected number of copies. Its whole part is taken for
 certain; the rest is an inclusion probability. Pareto order sampling ranks the
 documents of a source by the odds of a random draw divided by the odds of their
 inclusion probability and takes them in that order until the sample has its
-fixed size, counted in words. One last document, the one that fits best, closes
-the gap that whole documents leave.
+fixed size, counted in words. A document that exceeds what is left of that size
+is passed over. One last document, the one that fits best, closes the gap that
+whole documents leave.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from verity.llm.running import running_total, slices_for, uniform
-from verity.llm.storage import stored
+from verity.llm.storage import stored, with_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
+#: A group is full once it lacks at most this share of its words.
+NEAR = 0.001
 
 
 def word_count(text: str | Column) -> Column:
@@ -72,13 +77,10 @@ def pareto_copies(
     )
     rank = F.when(F.col("_part") > 0, _odds("_draw") / _odds("_part") * _odds("_mean"))
     rows = rows.join(wanted, group).withColumn("_place", F.coalesce(rank / (1 + rank), F.lit(1.0)))
-    rows = running_total(rows, [group], "_place", ["_draw", *keys], F.col(size), slices_for(count), "_before")
     rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "pareto")
-    after = F.col("_before") + F.col(size)
-    rows = rows.withColumn("_extra", (F.col("_part") > 0) & (after <= F.col("_wanted")))
-    gaps = rows.groupBy(group).agg(
-        (F.first("_wanted") - F.coalesce(F.max(F.when(F.col("_extra"), after)), F.lit(0))).alias("_gap")
-    )
+    chosen, gaps = _fill(rows, group, size, ["_draw", *keys, "_row"], count)
+    rows = rows.join(chosen.withColumn("_chosen", F.lit(True)), "_row", "left")
+    rows = rows.withColumn("_extra", F.coalesce("_chosen", F.lit(False)))
     miss = F.abs(F.col("_gap") - F.col(size))
     spare = (F.col("_part") > 0) & ~F.col("_extra") & (miss < F.col("_gap"))
     closing = F.min(F.when(spare, F.struct(miss, "_draw", "_row")))["_row"].alias("_closing")
@@ -88,6 +90,37 @@ def pareto_copies(
     return rows.drop(*(c for c in rows.columns if c.startswith("_") and c != group))
 
 
+def _fill(rows: DataFrame, group: str, size: str, ties: list[str], count: int) -> tuple[DataFrame, DataFrame]:
+    """Take rows with a ``_part`` in order of ``_place`` and ``ties``, passing over those that don't fit.
+
+    Returns the ``_row`` of every row taken, and per group the words still
+    missing as ``_gap``. Each pass ends at the first large row that fits or the
+    first small one that doesn't, where large means over half of what is
+    missing. Either way over half of it is filled, so few passes are needed.
+    """
+    gaps = stored(rows.groupBy(group).agg(F.first("_wanted").alias("_wanted"), F.first("_wanted").alias("_gap")), "gaps")
+    rest = rows.filter("_part > 0").select(group, size, "_place", *(c for c in dict.fromkeys(ties) if c not in (group, size)))
+    order, large = F.struct("_place", *ties), F.col(size) * 2 > F.col("_gap")
+    chosen = []
+    while True:
+        unfilled = gaps.filter(F.col("_gap") > F.col("_wanted") * NEAR)
+        rest = with_table(rest, unfilled.select(group, "_gap"), group).filter(F.col(size) <= F.col("_gap"))
+        small = F.when(large, F.lit(0)).otherwise(F.col(size))
+        rest = running_total(rest, [group], "_place", ties, small, slices_for(count), "_before")
+        rest = stored(rest.withColumn("_fits", F.col("_before") + F.col(size) <= F.col("_gap")), "pass")
+        ends = stored(rest.filter(large == F.col("_fits")).groupBy(group).agg(F.min(order).alias("_end")), "ends")
+        rest = with_table(rest, ends, group, "left")
+        within = F.col("_end").isNull() | (order < F.col("_end")) | (large & (order == F.col("_end")))
+        taken = stored(rest.filter(F.col("_fits") & within).select(group, size, "_row"), "taken")
+        chosen.append(taken.select("_row"))
+        filled = taken.groupBy(group).agg(F.sum(size).alias("_filled"))
+        gap = F.col("_gap") - F.coalesce("_filled", F.lit(0))
+        gaps = stored(gaps.join(filled, group, "left").select(group, "_wanted", gap.alias("_gap")), "gaps")
+        rest = rest.filter(order > F.col("_end")).drop("_gap", "_before", "_fits", "_end")
+        if not taken.limit(1).count():
+            return reduce(DataFrame.union, chosen), gaps.select(group, "_gap")
+
+
 def _odds(probability: str) -> Column:
     return F.col(probability) / (1 - F.col(probability))
 
