@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from verity.llm.running import uniform
+from verity.llm.storage import stored
 
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -36,6 +37,7 @@ MASK = "[secret]"
 
 #: Documents searched for labelled findings, at most about this many.
 FIT_DOCUMENTS = 40_000
+#: Distinct findings of each label that the network learns from, at most.
 FIT_FINDINGS = 4_000
 LEAST_FINDINGS = 20
 RECALL = 0.98
@@ -129,14 +131,20 @@ class SecretModel:
         change = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         setattr(self, name, getattr(self, name) - rate * change)
 
-    def calibrate(self, chars: np.ndarray, labels: np.ndarray, recall: float = RECALL) -> None:
-        """Fit probabilities to findings held back, then the highest threshold with the wanted recall."""
+    def calibrate(
+        self, chars: np.ndarray, labels: np.ndarray, recall: float = RECALL, weights: np.ndarray | None = None
+    ) -> None:
+        """Fit probabilities to findings held back, then the highest threshold with the wanted recall.
+
+        ``weights`` says how many findings each one stands for.
+        """
+        weights = np.ones(len(labels)) if weights is None else weights
         logits = np.concatenate([self._forward(chars[at : at + 512])[2] for at in range(0, len(chars), 512)])
         design = np.column_stack([logits, np.ones(len(logits))])
         curve = np.array([1.0, 0.0])
         for _ in range(200):
             guess = 1 / (1 + np.exp(-np.clip(design @ curve, -30, 30)))
-            curve -= 0.05 * (design.T @ (guess - labels) / len(labels) + 0.001 * curve)
+            curve -= 0.05 * (design.T @ (weights * (guess - labels)) / weights.sum() + 0.001 * curve)
         self.scale, self.offset = float(max(curve[0], 1e-3)), float(curve[1])
         found = np.sort(self.probability(chars)[labels == 1])
         self.threshold = max(float(found[int((1 - recall) * len(found))]), 0.5)
@@ -147,9 +155,11 @@ def _chars(windows: list[bytes]) -> np.ndarray:
 
 
 def labelled_findings(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Findings of a bounded sample of documents: ``chars`` (the network's window) and ``secret`` (0 or 1).
+    """Distinct findings of a bounded sample of documents, at most ``FIT_FINDINGS`` of each label.
 
-    What the fixed patterns match is a secret, other candidates are not.
+    Columns are ``chars`` (the network's window), ``secret`` (0 or 1) and
+    ``weight``, the number of distinct findings that the row stands for. What
+    the fixed patterns match is a secret, other candidates are not.
     """
     total = docs.count()
 
@@ -168,18 +178,24 @@ def labelled_findings(docs: DataFrame, key: str = "doc_id") -> DataFrame:
             yield pd.DataFrame(rows, columns=["chars", "secret"])
 
     drawn = docs.filter(F.col("text").isNotNull() & (uniform(F.lit(61), key) < FIT_DOCUMENTS / max(total, 1)))
-    found = drawn.select("text").mapInPandas(find, "chars binary, secret int")
-    return found.orderBy(F.xxhash64("chars"), "chars").limit(FIT_FINDINGS)
+    found = stored(drawn.select("text").mapInPandas(find, "chars binary, secret int").distinct(), "findings")
+    counts = {row["secret"]: row["count"] for row in found.groupBy("secret").count().collect()}
+
+    def some(label: int) -> DataFrame:
+        rows = found.filter(F.col("secret") == label).orderBy(F.xxhash64("chars"), "chars").limit(FIT_FINDINGS)
+        return rows.withColumn("weight", F.lit(max(1.0, counts.get(label, 0) / FIT_FINDINGS)))
+
+    return some(1).union(some(0))
 
 
 def fit(findings: DataFrame) -> SecretModel:
-    """Train on labelled findings, at most ``FIT_FINDINGS`` of them.
+    """Train on the bounded table of ``labelled_findings``.
 
     Each secret is also shown in the surroundings of another finding, so that
     the network can't rely on a keyword beside it. With fewer than
     ``LEAST_FINDINGS`` of either label the model accepts nothing.
     """
-    rows = findings.select("chars", "secret").limit(FIT_FINDINGS).toPandas().drop_duplicates()
+    rows = findings.select("chars", "secret", "weight").toPandas()
     rows = rows.sort_values(["chars", "secret"], kind="stable")
     model = SecretModel.fresh()
     labels = rows["secret"].to_numpy(np.float64)
@@ -189,10 +205,12 @@ def fit(findings: DataFrame) -> SecretModel:
     moved = chars[labels == 1].copy()
     others = chars[np.random.default_rng(9).choice(np.flatnonzero(labels == 0), len(moved))]
     moved[:, :BEFORE], moved[:, BEFORE + INSIDE :] = others[:, :BEFORE], others[:, BEFORE + INSIDE :]
+    weights = rows["weight"].to_numpy(np.float64)
+    weights = np.concatenate([weights, weights[labels == 1]])
     chars, labels = np.concatenate([chars, moved]), np.concatenate([labels, np.ones(len(moved))])
     held = np.arange(len(chars)) % 4 == 0
     model.learn(chars[~held], labels[~held])
-    model.calibrate(chars[held], labels[held])
+    model.calibrate(chars[held], labels[held], weights=weights[held])
     return model
 
 
