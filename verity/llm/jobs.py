@@ -20,6 +20,7 @@ from verity.llm import (
     language_id,
     mixing,
     neighbours,
+    recompression,
     secret_scan,
     sharding,
     toxicity,
@@ -130,3 +131,15 @@ def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten nearest neighbours of every hundredth vector among all others."""
     vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
     return neighbours.nearest_neighbours(vectors, F.pmod("vec_id", F.lit(100)) == 0)
+
+
+def drop_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that repeat 50 or more words of an earlier one, and a digest of the others."""
+    found = recompression.drop_repeats(_documents(spark, source_dir))
+    removed = F.aggregate("removed", F.lit(0), lambda total, one: total + one["end"] - one["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
