@@ -19,15 +19,18 @@ from functools import lru_cache
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verity.llm import textblocks
+from verity.llm.memory import releasing
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of text whose words are encoded together.
-BLOCK_CHARS = 3_000_000
+#: Bytes of text whose words are encoded together.
+BLOCK_BYTES = 3_000_000
 _SPLIT = regex.compile(PATTERN)
 
 
@@ -154,17 +157,6 @@ def decode(ids: np.ndarray, vocabulary: Vocabulary) -> bytes:
     return b"".join(map(vocabulary.tokens.__getitem__, ids.tolist()))
 
 
-def _blocks(texts: pd.Series) -> Iterator[slice]:
-    low, chars = 0, 0
-    for at, text in enumerate(texts):
-        if chars and chars + len(text) > BLOCK_CHARS:
-            yield slice(low, at)
-            low, chars = at, 0
-        chars += len(text)
-    if low < len(texts):
-        yield slice(low, len(texts))
-
-
 def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id", digests: bool = False) -> DataFrame:
     """Encode every whole text, without special tokens.
 
@@ -179,13 +171,14 @@ def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id", dige
     session.sparkContext.addFile(ranks_path)
     name = os.path.basename(ranks_path)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(SparkFiles.get(name))
         for batch in batches:
-            texts = batch["text"].fillna("")
-            for part in _blocks(texts):
+            _, bounds = textblocks.text_bytes(batch.column("text"))
+            for low, high in textblocks.blocks(bounds, BLOCK_BYTES):
+                rows = batch.slice(low, high - low)
                 out: dict[str, list] = {"n_tokens": []}
-                for ids in encode_block(texts.iloc[part], vocabulary):
+                for ids in encode_block([text or "" for text in rows.column("text").to_pylist()], vocabulary):
                     out["n_tokens"].append(len(ids))
                     if digests:
                         raw = ids.astype("<u4").tobytes()
@@ -194,8 +187,11 @@ def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id", dige
                         out.setdefault("decoded_sha256", []).append(back)
                     else:
                         out.setdefault("tokens", []).append(ids.astype(np.int32))
-                yield pd.DataFrame({key: batch[key].iloc[part].array, **out})
+                columns = [rows.column(key), pa.array(out.pop("n_tokens"), pa.int64()), *map(pa.array, out.values())]
+                yield pa.RecordBatch.from_arrays(columns, names=[key, "n_tokens", *out])
 
     kind = docs.schema[key].dataType.simpleString()
     columns = "ids_sha256 string, decoded_sha256 string" if digests else "tokens array<int>"
-    return docs.select(key, F.col("text").cast("string")).mapInPandas(encode, f"`{key}` {kind}, n_tokens long, {columns}")
+    return docs.select(key, F.col("text").cast("string")).mapInArrow(
+        releasing(encode), f"`{key}` {kind}, n_tokens long, {columns}"
+    )

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from verity.llm import textblocks
 from verity.llm.components import components
+from verity.llm.memory import releasing
 from verity.llm.storage import stored, with_table
 
 #: Two documents link when 100 * overlap >= PERCENT * union.
@@ -248,9 +249,9 @@ def shingle_links(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, Data
     spark = docs.sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(key).cast("long").alias("id"), "text")
-    striped = texts.mapInArrow(_striped(STRIPES_PER_TASK * width), _STRIPED).repartition(width, "stripe")
-    shared = striped.mapInArrow(_frequencies, _SHARED).repartition(width, "block")
-    sets = stored(shared.mapInArrow(_rarest, _ROWS), "shingle-sets")
+    striped = texts.mapInArrow(releasing(_striped(STRIPES_PER_TASK * width)), _STRIPED).repartition(width, "stripe")
+    shared = striped.mapInArrow(releasing(_frequencies), _SHARED).repartition(width, "block")
+    sets = stored(shared.mapInArrow(releasing(_rarest), _ROWS), "shingle-sets")
     same = sets.filter("n_shingles > 0").groupBy("signature").agg(F.min("id").alias("representative"))
     members = stored(sets.join(same, "signature", "left"), "shingle-groups")
 
@@ -262,7 +263,7 @@ def shingle_links(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, Data
     links = with_table(texts, hoods, "id")
     links = links.select("id", "text", F.col("component").alias("hood"), F.explode(_tiles()).alias("tile"))
     links = links.select("hood", "tile.*", "id", "text").repartition(width, "hood", "one", "two")
-    links = links.sortWithinPartitions("hood", "one", "two").mapInArrow(_tile_products, "a long, b long")
+    links = links.sortWithinPartitions("hood", "one", "two").mapInArrow(releasing(_tile_products), "a long, b long")
     return members.select("id", "n_shingles", "representative"), links
 
 

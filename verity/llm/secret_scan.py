@@ -16,10 +16,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from verity.llm import textblocks
+from verity.llm.memory import releasing
 from verity.llm.running import uniform
 from verity.llm.storage import stored
 
@@ -39,7 +42,10 @@ MASK = "[secret]"
 FIT_DOCUMENTS = 40_000
 #: Distinct findings of each label that the network learns from, at most.
 FIT_FINDINGS = 4_000
-LEAST_FINDINGS = 20
+#: Made-up examples of either label that are added to the findings.
+MADE_UP = 2_000
+#: Bytes of text searched together.
+PORTION_BYTES = 4_000_000
 RECALL = 0.98
 BEFORE, INSIDE, AFTER = 16, 32, 8
 _WIDTH, _FILTERS, _SYMBOLS = 5, 24, 128
@@ -63,12 +69,19 @@ def _order(span: Span) -> tuple[int, int]:
     return span[0], KINDS.index(span[2])
 
 
-def window(text: str, start: int, end: int) -> bytes:
-    """The characters the network sees: some before the candidate, its own first ones, some after it."""
+def windows(text: str, start: int, end: int) -> list[bytes]:
+    """What the network sees of a candidate: ``INSIDE`` characters at a time with those around it, up to its end."""
     before = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0")
-    inside = text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0")
     after = text[end : end + AFTER].ljust(AFTER, "\0")
-    return (before + inside + after).encode("ascii", "replace")
+    last = max(start, end - INSIDE)
+    parts = (text[at : min(end, at + INSIDE)] for at in dict.fromkeys([*range(start, last, INSIDE), last]))
+    return [(before + part.ljust(INSIDE, "\0") + after).encode("ascii", "replace") for part in parts]
+
+
+def looks_random(value: str) -> bool:
+    """Whether small letters, capitals and digits alternate as in generated keys."""
+    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" for c in value if c.isalnum()]
+    return sum(a != b for a, b in zip(kinds, kinds[1:])) * 4 >= len(kinds)
 
 
 @dataclass
@@ -147,7 +160,7 @@ class SecretModel:
             curve -= 0.05 * (design.T @ (weights * (guess - labels)) / weights.sum() + 0.001 * curve)
         self.scale, self.offset = float(max(curve[0], 1e-3)), float(curve[1])
         found = np.sort(self.probability(chars)[labels == 1])
-        self.threshold = max(float(found[int((1 - recall) * len(found))]), 0.5)
+        self.threshold = float(found[int((1 - recall) * len(found))])
 
 
 def _chars(windows: list[bytes]) -> np.ndarray:
@@ -159,7 +172,8 @@ def labelled_findings(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Columns are ``chars`` (the network's window), ``secret`` (0 or 1) and
     ``weight``, the number of distinct findings that the row stands for. What
-    the fixed patterns match is a secret, other candidates are not.
+    the fixed patterns match is a secret. Other candidates are not, but those that
+    look random have no label: they may be keys of a kind that no pattern knows.
     """
     total = docs.count()
 
@@ -171,14 +185,14 @@ def labelled_findings(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                 for start, end, kind in known:
                     if kind == "assign":
                         start = end - len(ASSIGNED.match(text, start, end)[2])
-                    rows.append((window(text, start, end), 1))
+                    rows += [(seen, 1) for seen in windows(text, start, end)]
                 for m in CANDIDATE.finditer(text):
-                    if not any(a < m.end() and m.start() < b for a, b, _ in known):
-                        rows.append((window(text, *m.span()), 0))
+                    if not looks_random(m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in known):
+                        rows += [(seen, 0) for seen in windows(text, *m.span())]
             yield pd.DataFrame(rows, columns=["chars", "secret"])
 
     drawn = docs.filter(F.col("text").isNotNull() & (uniform(F.lit(61), key) < FIT_DOCUMENTS / max(total, 1)))
-    found = stored(drawn.select("text").mapInPandas(find, "chars binary, secret int").distinct(), "findings")
+    found = stored(drawn.select("text").mapInPandas(releasing(find), "chars binary, secret int").distinct(), "findings")
     counts = {row["secret"]: row["count"] for row in found.groupBy("secret").count().collect()}
 
     def some(label: int) -> DataFrame:
@@ -191,43 +205,78 @@ def labelled_findings(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 def fit(findings: DataFrame) -> SecretModel:
     """Train on the bounded table of ``labelled_findings``.
 
-    Each secret is also shown in the surroundings of another finding, so that
-    the network can't rely on a keyword beside it. With fewer than
-    ``LEAST_FINDINGS`` of either label the model accepts nothing.
+    Each secret is also shown with other characters of the same kinds and in the
+    surroundings of another finding, so that the network relies neither on
+    known keys nor on a keyword beside them. Words from around the findings, joined as in
+    addresses, and long numbers show it what is harmless. Without findings of both
+    labels the model accepts nothing.
     """
     rows = findings.select("chars", "secret", "weight").toPandas()
     rows = rows.sort_values(["chars", "secret"], kind="stable")
     model = SecretModel.fresh()
     labels = rows["secret"].to_numpy(np.float64)
-    if min((labels == 1).sum(), (labels == 0).sum()) < LEAST_FINDINGS:
+    if not 0 < labels.sum() < len(labels):
         return model
+    rng = np.random.default_rng(9)
     chars = _chars([bytes(c) for c in rows["chars"]])
-    moved = chars[labels == 1].copy()
-    others = chars[np.random.default_rng(9).choice(np.flatnonzero(labels == 0), len(moved))]
-    moved[:, :BEFORE], moved[:, BEFORE + INSIDE :] = others[:, :BEFORE], others[:, BEFORE + INSIDE :]
+    secrets, others = chars[labels == 1], chars[labels == 0]
+    moved = others[rng.integers(len(others), size=MADE_UP)]
+    known = secrets[rng.integers(len(secrets), size=MADE_UP), BEFORE : BEFORE + INSIDE]
+    moved[:, BEFORE : BEFORE + INSIDE] = _redrawn(known, rng)
+    harmless = _harmless(chars[rng.integers(len(chars), size=(3, MADE_UP))], rng)
     weights = rows["weight"].to_numpy(np.float64)
-    weights = np.concatenate([weights, weights[labels == 1]])
-    chars, labels = np.concatenate([chars, moved]), np.concatenate([labels, np.ones(len(moved))])
+    weights = np.concatenate([weights, np.full(2 * MADE_UP, weights.sum() / MADE_UP)])
+    labels = np.concatenate([labels, np.ones(MADE_UP), np.zeros(MADE_UP)])
+    chars = np.concatenate([chars, moved, harmless])
     held = np.arange(len(chars)) % 4 == 0
     model.learn(chars[~held], labels[~held])
     model.calibrate(chars[held], labels[held], weights=weights[held])
     return model
 
 
+def _redrawn(chars: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Every digit, capital and small letter replaced by a random one; in half of the rows any of them by any other."""
+    kinds = [np.arange(*map(ord, ends)) for ends in ("0:", "A[", "a{")]
+    out, free = chars.copy(), rng.random(len(chars)) < 0.5
+    known = np.isin(chars, np.concatenate(kinds))
+    for kind in kinds:
+        place = np.isin(chars, kind)
+        out[place] = rng.choice(kind, place.sum())
+    mixed = known & free[:, None]
+    out[mixed] = rng.choice(np.concatenate(kinds), mixed.sum())
+    return out
+
+
+def _harmless(rows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Made-up candidates without a secret, from three findings each: their words joined by hyphens, or numbers."""
+    out, words, more = rows[0].copy(), rows[1][:, :BEFORE], rows[2][:, :BEFORE]
+    inside = np.concatenate([words, more], axis=1)[:, :INSIDE]
+    letters = ((inside | 32) >= ord("a")) & ((inside | 32) <= ord("z"))
+    inside = np.where(letters, inside, ord("-"))
+    digits = rng.integers(ord("0"), ord("9") + 1, inside.shape)
+    at, size = rng.integers(0, INSIDE - 1, (len(out), 1)), rng.integers(1, 9, (len(out), 1))
+    number = rng.random((len(out), 1)) < 0.3
+    place = np.arange(INSIDE)
+    inside = np.where(number | ((place >= at) & (place < at + size)), digits, inside)
+    inside[place >= rng.integers(16, INSIDE + 1, (len(out), 1))] = 0
+    out[:, BEFORE : BEFORE + INSIDE] = inside
+    return out
+
+
 def find_spans(texts: list[str], model: SecretModel) -> list[list[Span]]:
     """All spans of every text: those of the patterns, and candidates apart from them that the model accepts."""
     found = [pattern_spans(text) for text in texts]
-    places, windows = [], []
+    places, seen = [], []
     for row, text in enumerate(texts):
         for m in CANDIDATE.finditer(text):
             if not any(a < m.end() and m.start() < b for a, b, _ in found[row]):
-                places.append((row, *m.span()))
-                windows.append(window(text, *m.span()))
-    if windows:
-        for (row, start, end), p in zip(places, model.probability(_chars(windows))):
-            if p >= model.threshold:
-                found[row].append((start, end, "learned"))
-                found[row].sort(key=_order)
+                parts = windows(text, *m.span())
+                places += [(row, *m.span())] * len(parts)
+                seen += parts
+    likely = model.probability(_chars(seen)) >= model.threshold if seen else []
+    for row, start, end in dict.fromkeys(place for place, is_secret in zip(places, likely) if is_secret):
+        found[row].append((start, end, "learned"))
+        found[row].sort(key=_order)
     return found
 
 
@@ -238,17 +287,28 @@ def scan(docs: DataFrame, model: SecretModel, key: str = "doc_id") -> DataFrame:
     """
     kind = docs.schema[key].dataType.simpleString()
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = find_spans(batch["text"].fillna("").tolist(), model)
-            rows = [[{"start": a, "end": b, "kind": k} for a, b, k in spans] for spans in found]
-            yield pd.DataFrame({key: batch[key], "spans": rows})
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _portions(batches):
+            found = find_spans([text or "" for text in rows.column("text").to_pylist()], model)
+            spans = [[{"start": a, "end": b, "kind": k} for a, b, k in one] for one in found]
+            yield pa.RecordBatch.from_arrays([rows.column(key), pa.array(spans, _SPANS)], names=[key, "spans"])
 
-    return docs.select(key, "text").mapInPandas(
-        apply, f"`{key}` {kind}, spans array<struct<start:long,end:long,kind:string>>"
+    return docs.select(key, "text").mapInArrow(
+        releasing(apply), f"`{key}` {kind}, spans array<struct<start:long,end:long,kind:string>>"
     )
 
 
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that few texts are held as Python strings at a time."""
+    for batch in batches:
+        _, bounds = textblocks.text_bytes(batch.column("text"))
+        for low, high in textblocks.blocks(bounds, PORTION_BYTES):
+            yield batch.slice(low, high - low)
+
+
 def mask(text: str, spans: list[Span]) -> str:
     """The text with every secret replaced by ``MASK``; overlapping spans are replaced together."""
     out, at = [], 0
@@ -265,11 +325,12 @@ def redact(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Replace the secrets in ``text``; other columns, null texts and clean texts stay as they are."""
     schema = StructType([StructField(f.name, f.dataType) for f in docs.schema])
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [text if isinstance(text, str) else None for text in batch["text"]]
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _portions(batches):
+            texts = rows.column("text").to_pylist()
             found = find_spans([text or "" for text in texts], model)
             clean = [mask(text, spans) if spans else text for text, spans in zip(texts, found)]
-            yield batch.assign(text=pd.Series(clean, index=batch.index, dtype=object))
+            place = rows.schema.get_field_index("text")
+            yield rows.set_column(place, rows.schema.field(place), pa.array(clean, rows.schema.field(place).type))
 
-    return docs.mapInPandas(apply, schema)
+    return docs.mapInArrow(releasing(apply), schema)

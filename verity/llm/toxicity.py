@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from verity.llm import textblocks
+from verity.llm.memory import releasing
 from verity.llm.running import uniform
 from verity.llm.storage import stored
 
@@ -190,7 +191,7 @@ def fit(sample: DataFrame) -> ToxicityModel:
     if min(classes.get(0, 0), classes.get(1, 0)) == 0:
         return empty
     counts = sample.select("text", "toxic").mapInArrow(
-        _unit_counts, "level int, unit long, parent long, toxic long, uses long, toxic_docs long"
+        releasing(_unit_counts), "level int, unit long, parent long, toxic long, uses long, toxic_docs long"
     )
     sums = [F.sum(name).alias(name) for name in ("toxic", "uses", "toxic_docs")]
     counts = stored(counts.groupBy("level", "unit").agg(F.first("parent").alias("parent"), *sums), "units")
@@ -236,7 +237,7 @@ def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
                 }
             )
 
-    rows = sample.select("text", "toxic").mapInArrow(best, "words long, scores array<double>, toxic int").toPandas()
+    rows = sample.select("text", "toxic").mapInArrow(releasing(best), "words long, scores array<double>, toxic int").toPandas()
     tops = np.array([max(s, default=0.0) for s in rows["scores"]])
     clean = (rows["toxic"] == 0).to_numpy()
     chance = tops[clean & (tops > 0)]
@@ -309,4 +310,4 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str], passages: bool
             yield pa.RecordBatch.from_pydict(columns)
 
     names = list(dict.fromkeys([*keep, "text"]))
-    return docs.select(*names).mapInArrow(apply, schema)
+    return docs.select(*names).mapInArrow(releasing(apply), schema)
