@@ -3,13 +3,14 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from verity.operators.scoring import wide_check_metrics
 from verity.plans import gates, runs
-from verity.plans.scoring import custom_sql_frame, query_error
+from verity.plans.scoring import catalog_query, query_error
 from verity.rules import Rule
-from verity.sources.tables import ResolverCatalog, table_words
+from verity.sources.tables import MissingTable, ResolverCatalog
 
 DAY = dt.date(2024, 3, 14)
 NEXT = dt.date(2024, 3, 15)
@@ -57,16 +58,34 @@ def test_custom_queries_never_read_a_foreign_view(spark):
     spark.range(7).createOrReplaceTempView("readings")
     catalog = ResolverCatalog(spark, lambda *name: {"readings": readings(spark)}[name[-1]])
     query = "SELECT * FROM readings r WHERE r.amount RLIKE '^[0-9]{1,2}$'"
-    assert custom_sql_frame(spark, query, catalog.tables_in(query)).count() == 2
+    assert catalog_query(catalog, query).count() == 2
     spark.catalog.dropTempView("readings")
 
 
+def test_tables_of_custom_queries_have_one_to_three_parts(spark):
+    def resolve(database, schema, table):
+        return {("db", "raw", "readings"): readings(spark), ("db", "raw", "limits"): spark.range(2)}[database, schema, table]
+
+    catalog = ResolverCatalog(spark, resolve)
+    texts = [
+        "SELECT /* FROM DB.RAW.nothing 😀 */ readings.*, 'FROM DB.RAW.Readings' AS note FROM {0}Readings WHERE EXISTS "
+        "(SELECT 1 FROM {0}`LIMITS` l WHERE l.id = 1) -- JOIN DB.RAW.other",
+        "WITH limits AS (SELECT 1 AS one) SELECT r.* FROM {0}readings AS r, limits, (SELECT 2 FROM {0}readings LIMIT 1)",
+    ]
+    for text in texts:
+        found = [catalog_query(catalog, text.format(form), "db", "raw").collect() for form in ("", "RAW.", "DB.RAW.", "`DB` . raw.")]
+        assert len(found[0]) == 5 and all(rows == found[0] for rows in found)
+        assert "note" not in found[0][0] or found[0][0]["note"] == "FROM DB.RAW.Readings"
+        for form in ("STAGE.", "DB.STAGE.", "OTHER.RAW."):
+            with pytest.raises(MissingTable):
+                catalog_query(catalog, text.format(form), "db", "raw")
+
+
 def test_only_a_single_query_is_a_query(spark):
     assert query_error(spark, "SELECT * FROM no_such_table;") is None
     assert query_error(spark, "WITH a AS (SELECT 1 AS x) SELECT x FROM a") is None
     for text in ("SELECT 1) AS a, (SELECT 2", "DROP TABLE x", "SELECT 1; SELECT 2", "INSERT INTO t SELECT 1"):
         assert query_error(spark, text), text
-    assert table_words("SELECT a.x, 'from z' FROM `Orders` a JOIN (SELECT 1 FROM b) -- from c") == ["orders", "b"]
 
 
 def test_metrics_without_checks(spark):

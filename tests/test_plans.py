@@ -45,4 +45,4 @@ def test_jobs_stay_on_the_jvm(spark, sf001):
 def test_hot_keys_are_broadcast_bounded(spark, sf001):
     plan = plan_text(checks.duplicate_rows(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert "TakeOrderedAndProject" in plan
+    assert "TakeOrderedAndProject" not in plan  # hot keys are chosen by their size, not by rank

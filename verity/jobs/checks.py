@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from verity.operators import checks
 from verity.operators.duplicates import diagnostic_frame, duplicate_groups as dup_groups, duplicate_rows as dup_rows
 from verity.operators.scoring import wide_check_metrics
-from verity.plans.scoring import custom_sql_frame
+from verity.plans.scoring import catalog_query
 from verity.sources import slices
 from verity.sources.slices import as_date
 from verity.sources.tables import open_catalog
@@ -150,7 +150,7 @@ def failure_sample(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS
 def custom_sql_check(spark: SparkSession, source_dir: str, query: str = ORPHAN_MSDS_SQL) -> DataFrame:
     """Rows a user query returns; each is a violation of the custom rule."""
     catalog = open_catalog(spark, source_dir)
-    return custom_sql_frame(spark, query, catalog.tables_in(query))
+    return catalog_query(catalog, query)
 
 
 def unexpected_flag(df: DataFrame):

@@ -1,15 +1,18 @@
 """Repeatable samples of violations, for many rules in one pass.
 
-Each violating row is tagged with the checks it fails and exploded to one row
-per (check, row); a per-check ``row_number`` keeps the first ``k``. Spark plans
-this as a partial window group limit before the shuffle, so every task ships at
-most ``k`` rows per check and group, whatever the skew. Rows are ordered by the
-caller's columns, then by their JSON text, so samples are repeatable.
+Each violating row is reduced to a hash, which is exploded to one row per check
+it fails; a per-check ``row_number`` keeps the first ``k``. Spark plans this as a
+partial window group limit before the shuffle, so every task ships at most ``k``
+hashes per check and group, whatever the skew. The values of the chosen rows, at
+most ``k`` per check and group, are then looked up in a second scan. Rows are
+ordered by the caller's columns, then by their hash, so samples are repeatable.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,21 +48,23 @@ def check_samples(
 ) -> DataFrame:
     """``(by..., check, sample)``: a JSON array of up to ``k`` violations per check."""
     columns = list(columns or df.columns)
-    values = [quoted(c).alias(f"_v{j}") for j, c in enumerate(columns)]
-    tagged = df.filter(any_of([p for _, p in checks])).select(
-        *by,
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        row_order_key(df, columns).alias("_h"),
-        F.explode(failed_check_tags(checks)).alias("check"),
-        *values,
-    )
+    keys = [*by, "_h"]
+    bad = df.filter(any_of([p for _, p in checks])).withColumn("_h", row_order_key(df, columns))
+    ordered = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+    tagged = bad.select(*keys, *ordered, F.explode(failed_check_tags(checks)).alias("check"))
     order_cols = [F.col(f"_o{i}").asc_nulls_last() for i in range(len(order))] + [F.col("_h")]
     w = Window.partitionBy(*by, "check").orderBy(*order_cols)
     top = tagged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
-    as_json = F.to_json(
-        F.struct(*[F.col(f"_v{j}").alias(c) for j, c in enumerate(columns)]), {"ignoreNullFields": "false"}
-    )
-    return top.withColumn("_json", as_json).groupBy(*by, "check").agg(
+    # Equal rows share a hash and are ranked next to each other: one of them is read and shown as often as it ranks.
+    top = top.groupBy(*keys, "check").agg(F.sort_array(F.collect_list("_rn")).alias("_ranks"))
+    wanted = top.groupBy(*keys).agg(F.collect_list(F.struct("check", "_ranks")).alias("_checks"))
+    values = F.to_json(F.struct(*[quoted(c).alias(c) for c in columns]), {"ignoreNullFields": "false"})
+    same = reduce(and_, (bad[c].eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(keys)))
+    wanted = wanted.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)], "_checks")
+    rows = bad.join(F.broadcast(wanted), same).select(*keys, "_checks", values.alias("_json"))
+    rows = rows.groupBy(*keys).agg(F.first("_checks").alias("_checks"), F.min("_json").alias("_json"))
+    shown = rows.select(*by, "_json", F.inline("_checks")).select(*by, "check", "_json", F.explode("_ranks").alias("_rn"))
+    return shown.groupBy(*by, "check").agg(
         json_array(
             F.transform(
                 F.array_sort(F.collect_list(F.struct("_rn", "_json"))), lambda s: s["_json"]

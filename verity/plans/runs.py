@@ -33,7 +33,7 @@ from verity.operators.duplicates import duplicate_diagnostic
 from verity.plans.scoring import PatternCheck, plan_rule, score_table
 from verity.rules import MODULAR_TYPES, RULE_TYPES, Rule, rule_label
 from verity.schemas import RESULT_COLUMNS, RESULT_SCHEMA
-from verity.sources.slices import as_date, daily_slice
+from verity.sources.slices import RUN_DAY, as_date, daily_slice
 from verity.sources.tables import MissingTable, TableCatalog, resolve_column
 
 DATE_COLUMN = "load_date"
@@ -103,6 +103,8 @@ def _prepare(df: DataFrame, spec: RunSpec, date_column: str) -> tuple[DataFrame,
     if date_col is None:
         raise MissingTable(f"Table has no {date_column} column to slice by")
     if spec.by_day:
+        if df.schema[date_col].dataType.typeName() != "date":
+            df, date_col = df.withColumn(RUN_DAY, F.to_date(F.col(date_col))), RUN_DAY
         sliced = spec.day_filter(df, date_col) if spec.day_filter else df.filter(F.col(date_col).isNotNull())
         return sliced, (date_col,), F.col(date_col)
     return daily_slice(df, spec.as_of, date_col), (), spec.as_of

@@ -31,7 +31,8 @@ from verity.operators.duplicates import duplicate_groups, duplicate_metrics, key
 from verity.operators.sampling import SAMPLE_SIZE, check_samples, json_array, row_order_key
 from verity.operators.scoring import wide_check_metrics
 from verity.rules import RULE_TYPES, Rule, missing_parameter, rule_label
-from verity.sources.tables import TableCatalog, resolve_column
+from verity.sources.slices import RUN_DAY
+from verity.sources.tables import MissingTable, TableCatalog, resolve_column
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +109,14 @@ def custom_sql_frame(spark: SparkSession, query: str, tables: dict[str, DataFram
     return spark.sql(f"WITH {bound} " + wrapped.replace("{", "{{").replace("}", "}}"), **frames)
 
 
+def catalog_query(catalog: TableCatalog, query: str, database: str | None = None, schema: str | None = None) -> DataFrame:
+    """A user query over the tables of a catalog, named in one, two or three parts."""
+    problem = query_error(catalog.spark, query)
+    if problem:
+        raise ValueError(problem)
+    return custom_sql_frame(catalog.spark, *catalog.bind(query, database, schema))
+
+
 # Validity of a pattern depends only on its text, so results are shared by runs.
 _PATTERN_ERRORS: dict[str, str | None] = {}
 
@@ -170,8 +179,9 @@ def plan_rule(
         return PlannedRule(rule, label, "error", error=problem)
     if kind == "CUSTOM_SQL":
         try:
-            tables = catalog.tables_in(rule.custom_sql, rule.database_name, rule.schema_name) if catalog else None
-            frame = custom_sql_frame(spark, rule.custom_sql, tables)
+            frame = catalog_query(catalog, rule.custom_sql, rule.database_name, rule.schema_name)
+        except MissingTable as exc:
+            return PlannedRule(rule, label, "error", error=str(exc))
         except Exception as exc:
             return PlannedRule(rule, label, "error", error=f"CUSTOM SQL must be a single query: {first_line(exc)}")
         return PlannedRule(rule, label, "sql", sql=frame)
@@ -377,7 +387,8 @@ def _attach_samples(df, planned, out: TableScores, by, sample_order, k, dup_grou
     branches = []
     row_checks = [(p.rule.ordinal, p.predicate) for p in planned if p.kind == "row" and p.rule.ordinal in failing]
     if row_checks:
-        branches.append(check_samples(df, row_checks, by, sample_order, k).select(*by, F.col("check").alias("_rule"), "sample"))
+        shown = [c for c in df.columns if c != RUN_DAY]
+        branches.append(check_samples(df, row_checks, by, sample_order, k, shown).select(*by, F.col("check").alias("_rule"), "sample"))
     done = set()
     for p in planned:
         o = p.rule.ordinal

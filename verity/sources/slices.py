@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_DATE_COLUMN = "load_date"
 
+#: Load day of rows whose date column holds times; added for grouping and never shown.
+RUN_DAY = "_run_day"
+
 
 def as_date(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.datetime):

@@ -10,6 +10,7 @@ part counts: a table of another database or schema is a missing table.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,26 +60,62 @@ class TableCatalog:
         except MissingTable:
             return False
 
-    def tables_in(self, query: str, database: str | None = None, schema: str | None = None) -> dict[str, DataFrame]:
-        """The tables of this catalog that a query reads by bare name, looked up in the given schema."""
-        found = {}
-        for name in table_words(query):
+    def bind(self, query: str, database: str | None = None, schema: str | None = None) -> tuple[str, dict[str, DataFrame]]:
+        """The tables that a query reads, by the names under which the returned text reads them.
+
+        Names of one part are looked up in ``schema``, those of two parts in
+        ``database``. Spark analyzes the query in a session without views and
+        reports each table that it misses, with its place in the text; there the
+        qualifiers are taken off. Raises ``MissingTable`` for a table that this
+        catalog lacks. Other errors of the query are left to whoever runs it.
+        """
+        session = self.spark.newSession()
+        found: dict[str, DataFrame] = {}
+        names: dict[str, str] = {}
+        hidden: dict[str, tuple[str, list[str]]] = {}
+        home = [part for part in (database, schema) if part]
+        while True:
             try:
-                found[name] = self.resolve(database, schema, name)
-            except MissingTable:  # an alias, a column or a table of the session
-                continue
-        return found
-
-
-QUOTED_OR_COMMENT = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|--[^\n]*|/\*.*?\*/", re.DOTALL)
-TABLE_POSITION = re.compile(r"(?:\bfrom\b|\bjoin\b|,)[\s(]*`?(\w++)`?+(?!\s*[.(])", re.IGNORECASE)
-
-
-def table_words(query: str) -> list[str]:
-    """Lower-cased words of a query that stand where a table name can stand."""
-    bare = QUOTED_OR_COMMENT.sub(lambda m: "''" if m[0][0] in "'\"" else " ", query)
-    words = TABLE_POSITION.findall(bare)
-    return [w for w in dict.fromkeys(w.lower() for w in words) if w != "select" and not w.isdigit()]
+                session.sql(query)
+                break
+            except PySparkException as exc:
+                problem, told, places = exc.getCondition(), exc.getMessageParameters() or {}, exc.getQueryContext()
+            if problem == "REQUIRES_SINGLE_PART_NAMESPACE":
+                # Spark gives no place for names of three parts, but for those of two.
+                shorter = _shortened(query, _name_parts(told["namespace"]), hidden)
+                if shorter != query:
+                    query = shorter
+                    continue
+            if problem != "TABLE_OR_VIEW_NOT_FOUND" or not places:
+                break
+            parts = _name_parts(told["relationName"])
+            parts = hidden[parts[0]][1] + parts[1:] if parts[0] in hidden else parts
+            full = ".".join([*home[: max(0, 3 - len(parts))], *parts]).lower()
+            if full not in names:
+                name = parts[-1] if parts[-1].lower() not in found else f"{parts[-1]}_{len(found)}"
+                names[full], found[name.lower()] = name, self.table(full)
+                session.createDataFrame([], found[name.lower()].schema).createOrReplaceTempView(f"`{name}`")
+            query = f"{query[: places[0].startIndex()]}`{names[full]}`{query[places[0].stopIndex() + 1 :]}"
+        for short, (original, _) in hidden.items():
+            query = query.replace(short, original)
+        return query, found
+
+
+def _name_parts(name: str) -> list[str]:
+    """The parts of a name as Spark quotes it in messages."""
+    return [part.replace("``", "`") for part in name.strip("`").split("`.`")]
+
+
+def _shortened(query: str, namespace: list[str], hidden: dict[str, tuple[str, list[str]]]) -> str:
+    """Put a made-up name in place of a namespace, wherever its text stands; ``hidden`` keeps what it stood for."""
+    dot = r"\s*\.\s*"
+
+    def short(match: re.Match) -> str:
+        name = f"namespace_{uuid.uuid4().hex}"
+        hidden[name] = match[0], namespace
+        return name
+
+    return re.sub(dot.join(f"`?{re.escape(part)}`?" for part in namespace) + f"(?={dot})", short, query)
 
 
 class ParquetCatalog(TableCatalog):
