@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -149,68 +149,106 @@ def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-_NAMED = "id long, text_key binary, n_words long, open boolean, names array<long>"
+_NAMED = (
+    "id long, mark int, text_key binary, n_words long, open boolean, names array<long>, lows array<int>, highs array<int>"
+)
+_RANGES = "array<struct<start: int, end: int>>"
 
 
 def _name_symbols(window: int):
+    """Telling symbols of each document, and whether it has windows without any."""
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, words, bounds in _word_blocks(batch.column("text")):
                 telling = _telling(recompress(words, bounds), bounds, window)
                 unnamed = _window_starts(bounds, window) & ~_windows_around(telling, len(words), window)
                 opened = np.bincount(np.repeat(np.arange(high - low), np.diff(bounds))[unnamed], minlength=high - low)
-                rows = batch.slice(low, high - low)
+                rows, first = batch.slice(low, high - low), bounds[telling.doc]
+                lists = telling.name.view(np.int64), (telling.low - first), (telling.high - first)
                 columns = [
-                    rows.column("id"),
-                    rows.column("text_key"),
+                    *(rows.column(name) for name in ("id", "mark", "text_key")),
                     pa.array(np.diff(bounds).astype(np.int64)),
                     pa.array(opened > 0),
-                    _lists(telling.name.view(np.int64), telling.doc, high - low),
+                    _lists(lists[0], telling.doc, high - low),
+                    *(_lists(places.astype(np.int32), telling.doc, high - low) for places in lists[1:]),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "text_key", "n_words", "open", "names"])
+                names = ["id", "mark", "text_key", "n_words", "open", "names", "lows", "highs"]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return apply
 
 
-_WINDOWS = "id long, text_key binary, start int, one long, two int"
+def _flat(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False)
 
 
-def _unresolved_windows(window: int):
-    """Fingerprints of the windows in which every telling symbol is shared."""
+def _unresolved(window: int):
+    """Where windows start in which every telling symbol is shared."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.concatenate([[0], np.cumsum(batch.column("n_words").to_numpy())])
+            for low, high in textblocks.blocks(sizes):
+                rows, bounds = batch.slice(low, high - low), sizes[low : high + 1] - sizes[low]
+                names = rows.column("names")
+                doc = np.repeat(np.arange(high - low), names.value_lengths().to_numpy(zero_copy_only=False))
+                own = ~np.isin(_flat(names), _flat(rows.column("shared").drop_null()))
+                places = [(_flat(rows.column(name)) + bounds[doc])[own] for name in ("lows", "highs")]
+                symbols = Symbols(_flat(names)[own], doc[own], *places, *places)
+                left = _window_starts(bounds, window) & ~_windows_around(symbols, int(bounds[-1]), window)
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], left, [False]]).astype(np.int8))).reshape(-1, 2)
+                # No window starts at a document's last word, so no range leaves its document.
+                doc = np.searchsorted(bounds, edges[:, 0], side="right") - 1
+                edges = (edges - bounds[doc, None]).astype(np.int32)
+                offsets = pa.array(np.searchsorted(doc, np.arange(high - low + 1)).astype(np.int32))
+                ranges = pa.StructArray.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], names=["start", "end"])
+                columns = [rows.column("id"), rows.column("mark"), pa.ListArray.from_arrays(offsets, ranges)]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "mark", "ranges"])
+
+    return apply
+
+
+_WINDOWS = "id long, mark int, start int, one long, two int"
+
+
+def _fingerprints(window: int):
+    """Fingerprints of the windows that start in the given ranges."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = batch.column("shared")
             for low, high, words, bounds in _word_blocks(batch.column("text")):
-                telling = _telling(recompress(words, bounds), bounds, window)
-                names = shared.slice(low, high - low).flatten().to_numpy(zero_copy_only=False).view(_U)
-                own = telling.take(~np.isin(telling.name, names))
-                starts = np.flatnonzero(_window_starts(bounds, window) & ~_windows_around(own, len(words), window))
+                rows = batch.slice(low, high - low)
+                ranges = rows.column("ranges")
+                owner = np.repeat(np.arange(high - low), ranges.value_lengths().to_numpy(zero_copy_only=False))
+                first, last = (side.to_numpy(zero_copy_only=False) for side in ranges.flatten().flatten())
+                sizes = last - first
+                doc = np.repeat(owner, sizes)
+                place = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(first, sizes)
+                starts = place + bounds[doc]
                 one, two = np.zeros(len(starts), _U), np.zeros(len(starts), _U)
                 for step in range(window):
                     word = words[starts + step]
                     one, two = one * _LEFT + word, two * _RIGHT + word
-                doc = np.repeat(np.arange(high - low), np.diff(bounds))[starts]
-                rows = pa.array(doc + low)
                 columns = [
-                    batch.column("id").take(rows),
-                    batch.column("text_key").take(rows),
-                    pa.array((starts - bounds[doc]).astype(np.int32)),
+                    *(rows.column(name).take(pa.array(doc)) for name in ("id", "mark")),
+                    pa.array(place.astype(np.int32)),
                     pa.array(textblocks.mix(one).view(np.int64)),
                     pa.array((textblocks.mix(two) >> _U(32)).astype(np.uint32).view(np.int32)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "text_key", "start", "one", "two"])
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "mark", "start", "one", "two"])
 
     return apply
 
 
-def _text_key(text: str | Column) -> Column:
-    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
+def _rows(docs: DataFrame, key: str) -> DataFrame:
+    """``id``, ``text`` and ``mark``, which tells the texts of a repeated id apart."""
+    return docs.select(F.col(key).cast("long").alias("id"), "text", F.hash("text").alias("mark"))
 
 
 def _stretches(starts: DataFrame, window: int) -> DataFrame:
-    """Word ranges covered by windows: ``id``, ``text_key`` and the list ``removed``, in order."""
-    keys = ["id", "text_key"]
+    """Word ranges covered by windows: ``id``, ``mark`` and the list ``removed``, in order."""
+    keys = ["id", "mark"]
     order = Window.partitionBy(*keys).orderBy("start")
     gap = F.col("start") - F.lag("start").over(order) > window
     starts = starts.withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int"))
@@ -223,41 +261,43 @@ def _stretches(starts: DataFrame, window: int) -> DataFrame:
 def repeated_stretches(docs: DataFrame, key: str = "doc_id", window: int = WINDOW_WORDS) -> DataFrame:
     """Where each document repeats ``window`` or more words of a document with a smaller id.
 
-    Returns ``id``, ``text_key`` (MD5 of the text) and ``removed``: word ranges
+    Returns ``id``, ``mark`` (a hash of the text) and ``removed``: word ranges
     ``start`` to ``end`` (exclusive), in order, without overlaps. Documents that repeat
     nothing have no row. A document's own repetitions don't count, nor do rows
     that share an id. Rows with a null id repeat nothing and are not repeated.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), "text").filter("id IS NOT NULL")
-    rows = rows.withColumn("text_key", _text_key("text"))
-    named = stored(rows.mapInArrow(_name_symbols(window), _NAMED), "symbols").filter(F.col("n_words") >= window)
+    rows = _rows(docs, key).filter("id IS NOT NULL")
+    keyed = rows.withColumn("text_key", F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))))
+    named = stored(keyed.mapInArrow(_name_symbols(window), _NAMED), "symbols").filter(F.col("n_words") >= window)
 
     # Equal texts: the first document stands for all, the others repeat it as a whole.
-    firsts = stored(named.groupBy("text_key").agg(F.min("id").alias("id")), "first-texts")
-    copies = named.select("id", "text_key", "n_words").distinct().join(firsts, ["id", "text_key"], "left_anti")
+    firsts = named.groupBy("text_key").agg(F.min(F.struct("id", "mark")).alias("first")).select("first.*")
+    firsts = stored(firsts, "first-texts")
+    copies = named.select("id", "mark", "n_words").distinct().join(firsts, ["id", "mark"], "left_anti")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").cast("int").alias("end")))
 
     # Which names stand in several texts, and which texts hold them.
-    holders = named.select("id", "text_key", F.explode(F.array_distinct("names")).alias("name"))
-    spread = holders.groupBy("name").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+    names = F.explode(F.array_distinct("names")).alias("name")
+    spread = named.select(names, F.xxhash64("text_key").alias("text"))
+    spread = spread.groupBy("name").agg(F.min("text").alias("low"), F.max("text").alias("high"))
     shared = stored(spread.filter("low <> high").select("name"), "shared-names")
-    unnamed = named.filter("open").select("id", "text_key", F.lit(None).cast("long").alias("name"))
-    found = holders.join(shared, "name").select("id", "text_key", "name").union(unnamed)
-    found = found.join(firsts, ["id", "text_key"], "left_semi").groupBy("id", "text_key")
-    found = stored(found.agg(F.collect_set("name").alias("shared")), "shared-by-text")
+    unnamed = named.filter("open").select("id", F.lit(None).cast("long").alias("name"))
+    found = named.select("id", names).join(shared, "name").select("id", "name").union(unnamed)
+    found = stored(found.groupBy("id").agg(F.collect_set("name").alias("shared")), "shared-by-text")
 
     # Their remaining windows, and the first document of each.
-    some = stored(found.select("id").distinct(), "texts-to-compare")
-    texts = rows.join(some, "id", "left_semi").dropDuplicates(["id", "text_key"]).join(found, ["id", "text_key"])
-    texts = texts.select("id", "text_key", "text", "shared")
-    windows = stored(texts.mapInArrow(_unresolved_windows(window), _WINDOWS), "windows")
+    places = named.join(firsts, ["id", "mark"], "left_semi").join(found, "id")
+    places = places.select("id", "mark", "n_words", "names", "lows", "highs", "shared")
+    places = places.mapInArrow(_unresolved(window), f"id long, mark int, ranges {_RANGES}").filter("size(ranges) > 0")
+    texts = rows.join(stored(places.distinct(), "unresolved"), ["id", "mark"]).select("id", "mark", "text", "ranges")
+    windows = stored(texts.mapInArrow(_fingerprints(window), _WINDOWS), "windows")
     first = windows.groupBy("one", "two").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     first = stored(first.filter("first < last").select("one", "two", "first"), "repeated-windows")
-    starts = windows.join(first, ["one", "two"]).filter("id > first").select("id", "text_key", "start")
-    return _stretches(starts, window).union(copies.select("id", "text_key", whole.alias("removed")))
+    starts = windows.join(first, ["one", "two"]).filter("id > first").select("id", "mark", "start")
+    return _stretches(starts, window).union(copies.select("id", "mark", whole.alias("removed")))
 
 
-_KEPT = "n_words long, removed array<struct<start: int, end: int>>, kept_text string"
+_KEPT = f"n_words long, removed {_RANGES}, kept_text string"
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,6 +327,5 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", window: int = WINDOW_WORD
     ``docs`` must be read from stored files.
     """
     removed = stored(repeated_stretches(docs, key, window), "repeated-stretches")
-    rows = docs.select(F.col(key), "text", F.col(key).cast("long").alias("id"), _text_key("text").alias("text_key"))
-    rows = rows.join(removed, ["id", "text_key"], "left").select(key, "text", "removed")
-    return rows.mapInArrow(_cut, f"`{key}` {docs.schema[key].dataType.simpleString()}, {_KEPT}")
+    rows = _rows(docs, key).join(removed, ["id", "mark"], "left").select(F.col("id").alias(key), "text", "removed")
+    return rows.mapInArrow(_cut, f"`{key}` long, {_KEPT}")
