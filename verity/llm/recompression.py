@@ -286,7 +286,7 @@ def repeated_stretches(docs: DataFrame, key: str = "doc_id", window: int = WINDO
     found = stored(found.groupBy("id").agg(F.collect_set("name").alias("shared")), "shared-by-text")
 
     # Their remaining windows, and the first document of each.
-    places = named.join(firsts, ["id", "mark"], "left_semi").join(found, "id")
+    places = named.join(found.join(firsts, "id"), ["id", "mark"])
     places = places.select("id", "mark", "n_words", "names", "lows", "highs", "shared")
     places = places.mapInArrow(_unresolved(window), f"id long, mark int, ranges {_RANGES}").filter("size(ranges) > 0")
     texts = rows.join(stored(places.distinct(), "unresolved"), ["id", "mark"]).select("id", "mark", "text", "ranges")
