@@ -16,6 +16,9 @@ from verity.llm.jobs import ranks_path
 from verity.llm.running import training_fold
 from verity.llm.storage import stored, with_table
 
+#: Column that tells the rows of a stage apart while it works.
+ROW = "pipeline_row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leave out the documents that are more likely toxic than not; null and empty texts stay.
@@ -29,16 +32,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
     return toxicity.score(rows, model, ["document"]).filter((F.col("toxic_score") < 0.5) | empty).select("document.*")
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``ROW``, which tells every row from the others: ``doc_id``, or numbers if an id is null or repeats.
+
+    Numbers are stored with the rows, so that every later read finds the same ones.
+    """
+    unclear = docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").limit(1).count()
+    if unclear:
+        return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    return docs.withColumn(ROW, F.col("doc_id"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates: the one with the smallest id.
 
-    Documents without words have no duplicates. Of rows that repeat an id one stays.
+    Documents without words have no duplicates. Different texts stay even if they share an id or have none;
+    in a table with such ids, the first row of each group stays.
     """
-    groups = stored(jaccard_join.near_duplicates(docs), "groups")
-    others = stored(groups.filter("id <> component_id").select(F.col("id").alias("doc_id")).distinct(), "duplicates")
-    kept = with_table(docs, others, "doc_id", "left_anti")
-    repeated = groups.groupBy("id").count().filter("count > 1").limit(1).count()
-    return (kept.dropDuplicates(["doc_id"]) if repeated else kept).select(docs.columns)
+    rows = with_row_ids(docs)
+    groups = jaccard_join.near_duplicates(rows, ROW)
+    others = stored(groups.filter("id <> component_id").select(F.col("id").alias(ROW)), "duplicates")
+    return with_table(rows, others, ROW, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -51,11 +65,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Bring the sources to their target weights: each document appears as often as the mix takes it.
 
-    Rows that repeat an id are taken equally often.
+    Rows whose id is null or repeats are drawn like all others, each on its own.
     """
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.min("copies").alias("_copies"))
-    rows = with_table(docs, stored(copies.filter("_copies > 0"), "copies"), "doc_id")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    rows = with_row_ids(docs)
+    copies = mixing.mix_sources(rows, ROW).filter("copies > 0").select(ROW, F.col("copies").alias("_copies"))
+    taken = with_table(rows, stored(copies, "copies"), ROW)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
