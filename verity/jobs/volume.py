@@ -1,8 +1,10 @@
 """Volume jobs: day-over-day drops, trailing averages, history upkeep,
-anomalies, missing days and late arrivals."""
+anomalies, missing days, late arrivals and silent feeds."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from verity.sources import config as cfg
 from verity.session import scratch_dir
 from verity.sources.slices import as_date
 from verity.sources.tables import open_catalog
+from verity.streaming import silence
 
 SPAN_START = "2024-01-01"
 SPAN_END = "2024-03-31"
@@ -84,6 +87,26 @@ def volume_history_upsert(spark: SparkSession, source_dir: str, out_path: str |
     return spark.read.parquet(out_path).select("table_name", "load_date", F.col("record_count").cast("bigint"))
 
 
+def feed_silence_alarm(
+    spark: SparkSession,
+    source_dir: str,
+    limit: dt.timedelta = dt.timedelta(hours=48),
+    as_of: str = SPAN_END,
+    state_path: str | None = None,
+) -> DataFrame:
+    """Storerooms whose stock movements stayed away for longer than ``limit``, from a stream of the table.
+
+    A later run with the same ``state_path``, ``limit`` and ``as_of`` reads only files that are new.
+    """
+    folder = source_dir.rstrip("/")
+    until = dt.datetime.combine(as_date(as_of), dt.time()) + dt.timedelta(days=1)
+    state_path = state_path or scratch_dir(spark, "silence")
+    schema = spark.read.parquet(f"{folder}/stock_moves.parquet").schema
+    source = f"{folder}/{{stock_moves.parquet}}"  # a stream takes one file only as a pattern
+    silence.start(spark, source, schema, f"{state_path}/state", f"{state_path}/alarms", limit, until).awaitTermination()
+    return silence.alarms(spark, f"{state_path}/alarms", until, limit).withColumnRenamed("feed", "storeroom")
+
+
 # Expected-result SQL (DuckDB dialect) stating what each job returns.
 DAILY_COUNTS_CTE = """
 WITH counts AS (SELECT load_date, count(*) AS n FROM item_loads WHERE load_date IS NOT NULL GROUP BY load_date)
@@ -180,3 +203,12 @@ SELECT 'SAFETY_SHEETS', true, max(load_date), NULL, date_diff('day', max(load_da
 UNION ALL
 SELECT 'LEGACY_PARTS', false, NULL, NULL, NULL
 """
+
+FEED_SILENCE_ALARM_SQL = """
+WITH times AS (SELECT DISTINCT storeroom, received_at AS t FROM stock_moves
+               WHERE storeroom IS NOT NULL AND received_at < TIMESTAMP '2024-04-01'),
+gaps AS (SELECT *, lead(t) OVER (PARTITION BY storeroom ORDER BY t) AS following FROM times)
+SELECT storeroom, t AS silent_from, following AS silent_until,
+       epoch_us(coalesce(following, TIMESTAMP '2024-04-01') - t) / 3600000000 AS silent_hours
+FROM gaps WHERE coalesce(following, TIMESTAMP '2024-04-01') - t > INTERVAL 48 HOUR
+"""

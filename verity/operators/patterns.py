@@ -16,7 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verity.session import scratch_dir
+from verity.session import stored
 
 PATTERN_DDL = "check int, pattern string, rows long, failed long, table_share double"
 
@@ -26,13 +26,6 @@ def _wide(number: Column) -> Column:
     return number.cast("decimal(19,0)")
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """Write to a new folder shared by all executors and read back."""
-    path = scratch_dir(df.sparkSession, "patterns")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def failure_patterns(
     df: DataFrame,
     checks: Sequence[tuple[Column, str]],
@@ -53,7 +46,7 @@ def failure_patterns(
     numbers = range(len(checks))
     flags = [F.coalesce(predicate, F.lit(False)).cast("long").alias(f"f{i}") for i, (predicate, _) in enumerate(checks)]
     shown = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(" IS NULL")).alias(f"v{n}") for n, c in enumerate(columns)]
-    rows = _stored(df.select(*flags, *shown))  # read three times
+    rows = stored(df.select(*flags, *shown), "patterns")  # read three times
     whole = rows.agg(F.count("*").alias("n"), *[F.sum(f"f{i}").alias(f"f{i}") for i in numbers]).first()
     failures = [whole[f"f{i}"] or 0 for i in numbers]
     frequent = [(F.col(f"f{i}") > 0) & (F.col(f"f{i}") * support >= failures[i]) for i in numbers]
@@ -100,7 +93,7 @@ def failure_patterns(
         & (_wide(F.col("failed")) * F.lit(whole["n"]) >= _wide(F.col("failures")) * F.col("rows") * lift)
         & ~F.exists("parts", lambda p: p % width == F.col("own"))
     )
-    return _named(_smallest(_stored(fitting), largest), numbered, columns, largest).select(
+    return _named(_smallest(stored(fitting, "patterns"), largest), numbered, columns, largest).select(
         "check", "pattern", "rows", "failed", (F.col("failures") / F.lit(whole["n"])).alias("table_share")
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution with skew-join splitting,
 # UTC session time, ANSI semantics, no UI server.
@@ -72,3 +72,13 @@ def scratch_dir(spark: SparkSession, name: str = "work") -> str:
     """A new, unique folder path under the checkpoint root (not yet created)."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str = "work") -> DataFrame:
+    """Write ``df`` to a new folder shared by all executors and read it back.
+
+    The result no longer depends on how ``df`` was computed, so a lost executor costs a reread only.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
