@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from verity.llm import byte_bpe, jaccard_join, mixing, secret_scan, toxicity
 from verity.llm.jobs import ranks_path
 from verity.llm.running import training_fold
-from verity.llm.storage import stored, with_table
+from verity.llm.storage import with_table
+from verity.session import stored
 
 #: Column that tells the rows of a stage apart while it works.
 ROW = "pipeline_row"
