@@ -111,20 +111,39 @@ def fit(docs: DataFrame, per_language: int = FIT_PER_LANGUAGE, key: str = "doc_i
     return _train(languages, profiles, place)
 
 
+def _ridge(profiles: np.ndarray, wanted: np.ndarray, root: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    """Weights of a ridge regression, solved over the smaller of rows and features, a block of rows at a time."""
+    count, width = profiles.shape
+    blocks = [slice(n, n + width) for n in range(0, count, width)]
+
+    def rows(block: slice) -> np.ndarray:
+        return (profiles[block] - middle) * root[block]
+
+    scale = max(sum(float((rows(block) ** 2).sum()) for block in blocks) / max(count, 1), 1e-9)
+    target = wanted * root
+    if count <= width:
+        every = rows(slice(None))
+        kernel = every @ every.T
+        kernel[np.diag_indices(count)] += RIDGE * scale * max(count, 1)
+        return every.T @ np.linalg.solve(kernel, target)
+    kernel, right = np.zeros((width, width)), np.zeros((width, target.shape[1]))
+    for block in blocks:
+        part = rows(block)
+        kernel += part.T @ part
+        right += part.T @ target[block]
+    kernel[np.diag_indices(width)] += RIDGE * scale * count
+    return np.linalg.solve(kernel, right)
+
+
 def _train(languages: list[str], profiles: np.ndarray, place: np.ndarray) -> LanguageModel:
-    """Ridge regression of every bit at once, solved over the smaller of rows and features."""
+    """Ridge regression of every bit at once, and how far each bit can be trusted per language."""
     codes = codewords(len(languages))
     middle = profiles.mean(axis=0) if len(profiles) else np.zeros(FEATURES, np.float32)
-    centred = profiles - middle
     balance = 1 / np.maximum(np.bincount(place, minlength=len(languages)), 1)[place]
     root = np.sqrt(balance / balance.mean()).astype(np.float32)[:, None] if len(place) else np.zeros((0, 1))
     wanted = codes[place]
     mean = wanted.mean(axis=0) if len(wanted) else codes.mean(axis=0)
-    rows = centred * root
-    scale = max(float((rows**2).sum() / max(len(rows), 1)), 1e-9)
-    kernel = rows @ rows.T
-    kernel[np.diag_indices(len(kernel))] += RIDGE * scale * max(len(rows), 1)
-    weights = rows.T @ np.linalg.solve(kernel, (wanted - mean) * root) if len(rows) else np.zeros((FEATURES, len(mean)))
+    weights = _ridge(profiles, wanted - mean, root, middle)
     offsets = mean - middle @ weights
     votes = profiles @ weights + offsets
     right = (votes * wanted > 0).astype(float)

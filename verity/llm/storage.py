@@ -1,27 +1,14 @@
-"""Intermediate tables kept in the session's shared checkpoint folder."""
+"""Joins with stored intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verity.session import scratch_dir
-
 #: Stored tables of at most this many narrow rows are sent to every executor.
 BROADCAST_ROWS = 500_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh shared folder and read it back.
-
-    The result no longer depends on how ``df`` was computed, so a lost
-    executor costs a reread of files and not a recomputation.
-    """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_table(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join a stored, narrow table: sent to every executor if small, else by moving both sides."""
     return rows.join(F.broadcast(table) if table.count() <= BROADCAST_ROWS else table, on, how)
