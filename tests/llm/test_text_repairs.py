@@ -185,3 +185,10 @@ def test_words_are_runs_of_letters(spark):
     wanted = {"Éclair": 2, "éclair": 1, "shorty": 5, "x" * 100_000: 1}
     assert dict(map(tuple, found)) == wanted
     assert spelling.spelling_variants(spelling.word_counts(docs.limit(0))).count() == 0
+
+
+def test_word_pieces_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([("lantern", 9), ("lanterm", 5)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    pairs = spelling.near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r.word, r.near) for r in pairs.collect()} == {("lantern", "lanterm"), ("lanterm", "lantern")}

@@ -94,7 +94,8 @@ def near_words(words: DataFrame) -> DataFrame:
     own = F.explode(F.array(*(_chunk(length, kept, 0) for kept in range(4)))).alias("chunk")
     grams = [_chunk(length - change, kept, change) for change in (-1, 0, 1) for kept in range(4)]
     others = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(*grams)).alias("chunk"))
-    pairs = words.select("word", "n", own).join(others, "chunk").filter(F.levenshtein("word", "near", 1) == 1)
+    # Either side has many times the size of ``words``, from which Spark would judge it small enough to broadcast.
+    pairs = words.select("word", "n", own).join(others.hint("merge"), "chunk").filter(F.levenshtein("word", "near", 1) == 1)
     return pairs.select("word", "n", "near", "near_n").distinct()
 
 
