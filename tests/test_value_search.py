@@ -7,6 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from verity.operators import dependencies
 from verity.operators.code_repair import repair_codes
 from verity.operators.day_profiles import add_profiles, range_profiles
 from verity.operators.dependencies import column_dependencies
@@ -45,6 +46,18 @@ def test_dependencies_equal_brute_force(spark):
     assert column_dependencies(df.limit(0)).count() == column_dependencies(df.limit(1)).count() == 0
 
 
+def test_contradicted_dependencies_are_not_counted_over_the_table(spark, monkeypatch):
+    rng, counted = random.Random(4), []
+    rows = [(n // 3, n // 3 % 50, *(rng.randrange(4) for _ in range(7))) for n in range(2000)]
+    names = ["id", "of id", *"abcdefg"]
+    df = spark.createDataFrame(rows, ", ".join(f"`{c}` int" for c in names))
+    measure = dependencies._measure
+    monkeypatch.setattr(dependencies, "_measure", lambda values, sets: counted.extend(sets) or measure(values, sets))
+    monkeypatch.setattr(dependencies, "BLOCK_ROWS", 300)
+    assert {tuple(r) for r in column_dependencies(df).collect()} == _dependencies(rows, names)
+    assert sum(len(s) == 3 for s in counted) < 10  # of 84
+
+
 def _patterns(rows, fails, own, names):
     share, found = sum(map(fails, rows)), {}
     for size in (1, 2, 3):
