@@ -4,6 +4,7 @@ import datetime as dt
 
 from verity.jobs import checks, history, items, volume
 from verity.operators.checks import check_predicate
+from verity.operators.profiling import column_profile
 from verity.operators.scoring import wide_check_metrics
 from verity.sources.slices import daily_slice
 from verity.sources.tables import ParquetCatalog
@@ -46,3 +47,12 @@ def test_hot_keys_are_broadcast_bounded(spark, sf001):
     plan = plan_text(checks.duplicate_rows(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "TakeOrderedAndProject" not in plan  # hot keys are chosen by their size, not by rank
+
+
+def test_column_profile_groups_each_column_by_itself(spark):
+    df = spark.createDataFrame([(1, "a"), (1, None), (2, "éé"), (None, "")], "n int, t string")
+    profile = column_profile(df)
+    assert {tuple(r) for r in profile.collect()} == {("n", 4, 1, 2, None, None), ("t", 4, 1, 3, 0, 2)}
+    assert {tuple(r) for r in column_profile(df.limit(0)).collect()} == {(c, 0, 0, 0, None, None) for c in "nt"}
+    # Expand would put the values of all columns into one hash table.
+    assert "Expand" not in plan_text(profile)

@@ -1,6 +1,6 @@
 """Column profiles, exact and approximate.
 
-Every profile is a single aggregate over the table (one scan), computed
+The approximate profiles are a single aggregate over the table (one scan), computed
 partially on each executor. Approximate distinct counts use HyperLogLog++ with
 a 1% relative standard deviation, so a 5% error bound holds with wide margin;
 quantiles use ``percentile_approx`` with an accuracy of 10000 (rank error
@@ -10,6 +10,7 @@ below 0.0001 of n).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,29 +24,23 @@ def _is_string(df: DataFrame, column: str) -> bool:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs, exact distinct non-NULL values and text length range."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_null{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_dist{i}"))
-        if _is_string(df, c):
-            aggs.append(F.min(F.length(c)).alias(f"_min{i}"))
-            aggs.append(F.max(F.length(c)).alias(f"_max{i}"))
-    wide = df.agg(*aggs)
-    entries = []
-    for i, c in enumerate(df.columns):
-        text = _is_string(df, c)
-        entries.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col("_rows").alias("rows"),
-                F.col(f"_null{i}").cast("bigint").alias("nulls"),
-                F.col(f"_dist{i}").cast("bigint").alias("distinct_values"),
-                (F.col(f"_min{i}") if text else F.lit(None)).cast("bigint").alias("min_length"),
-                (F.col(f"_max{i}") if text else F.lit(None)).cast("bigint").alias("max_length"),
-            )
-        )
-    return wide.select(F.inline(F.array(*entries)))
+    """Per column: rows, NULLs, exact distinct non-NULL values and text length range.
+
+    Each column is read and grouped by itself, so a task holds the values of one column only.
+    """
+
+    def profile(c: str) -> DataFrame:
+        length = F.length("_value") if _is_string(df, c) else F.lit(None)
+        values = df.select(F.col(c).alias("_value")).groupBy("_value").agg(F.count(F.lit(1)).alias("_n"))
+        return values.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("nulls"),
+            F.count("_value").alias("distinct_values"),
+            F.min(length).cast("bigint").alias("min_length"),
+            F.max(length).cast("bigint").alias("max_length"),
+        ).select(F.lit(c).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(profile, df.columns))
 
 
 def approx_distinct(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
