@@ -7,11 +7,12 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from verity.operators import dependencies
+from verity.operators import code_repair, dependencies
 from verity.operators.code_repair import repair_codes
 from verity.operators.day_profiles import add_profiles, range_profiles
 from verity.operators.dependencies import column_dependencies
 from verity.operators.patterns import failure_patterns
+from verity.session import stored
 
 
 def _dependencies(rows, names):
@@ -128,6 +129,17 @@ def test_repaired_codes_equal_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == wanted
 
 
+def test_codes_near_no_mistyped_one_are_not_moved(spark):
+    """Of the entries of 2,000 known codes, a join gets those that a mistyped code shares and few others."""
+    known = spark.createDataFrame([(f"AB-{n * 7919:08d}",) for n in range(2000)], "known string")
+    wanted = stored(code_repair._entries(spark.createDataFrame([("AB-0000791",)], "code string"), code_repair._deletions(F.col("code"))))
+    entries = code_repair._entries(known, code_repair._deletions(F.col("known")))
+    kept = code_repair._entries_to_meet(known, code_repair._deletions(F.col("known")), wanted)
+    shared = entries.join(wanted, "trace").select("known", "trace")
+    assert shared.count() > 0 and shared.exceptAll(kept).count() == 0
+    assert kept.count() * 20 < entries.count()
+
+
 def test_stored_profiles_answer_any_range(spark, tmp_path):
     start, store = dt.date(2024, 1, 1), str(tmp_path / "profiles")
     rows = [(start + dt.timedelta(n % 20), n % 700, "x" * (n % 97) if n % 5 else None, None) for n in range(6000)]

@@ -5,6 +5,9 @@ deleted from each. So every code is listed under what remains of it after up to
 two deletions, and codes that meet there are compared. That list grows with the
 square of the length. Longer codes are cut into three pieces instead: two
 edits leave one piece whole and move it by at most two places.
+
+Most known codes are near no mistyped one. Their entries are ruled out where they
+are made, so the join moves little more than those that meet.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verity.operators.items import normalized_code
+from verity.operators.membership import with_possible
+from verity.session import stored
 
 MOST_EDITS = 2
 #: Known codes of more characters are found by their pieces.
@@ -63,6 +68,16 @@ def _possible_pieces(code: Column) -> Column:
     )
 
 
+def _entries(codes: DataFrame, traces: Column) -> DataFrame:
+    """Each code under the hashes of its ``traces``; the codes are compared later, so equal hashes do no harm."""
+    return codes.select("*", F.explode(traces).alias("trace")).withColumn("trace", F.xxhash64("trace"))
+
+
+def _entries_to_meet(codes: DataFrame, traces: Column, wanted: DataFrame) -> DataFrame:
+    """The entries of ``codes`` without most of those that ``wanted`` lacks."""
+    return with_possible(_entries(codes, traces), wanted, "trace").filter("possible").drop("possible")
+
+
 def repair_codes(used: DataFrame, known: DataFrame, code: str = "itemnum") -> DataFrame:
     """One row per code of ``used`` that ``known`` lacks, with the nearest known code.
 
@@ -70,16 +85,16 @@ def repair_codes(used: DataFrame, known: DataFrame, code: str = "itemnum") -> Da
     NULL if no known code is within two edits. ``suggestion`` is NULL if several are equally near.
     """
     known = known.select(normalized_code(code).alias("known")).filter("known <> ''").distinct()
+    known = stored(known, "known-codes")
     unknown = used.select(normalized_code(code).alias(code)).filter(F.col(code) != "").groupBy(code)
     unknown = unknown.agg(F.count("*").alias("rows")).join(known, F.col(code) == F.col("known"), "left_anti")
+    unknown = stored(unknown, "unknown-codes")
 
-    length, own = F.char_length("known"), F.char_length(code)
-    listed = known.filter(length <= LONGEST_LISTED).select("known", F.explode(_deletions(F.col("known"))).alias("trace"))
-    wanted = unknown.filter(own <= LONGEST_LISTED + MOST_EDITS).select(code, F.explode(_deletions(F.col(code))).alias("trace"))
-    pieces = known.filter(length > LONGEST_LISTED).select("known", F.explode(_known_pieces(F.col("known"))).alias("trace"))
-    possible = unknown.filter(own > LONGEST_LISTED - MOST_EDITS).select(
-        code, F.explode(_possible_pieces(F.col(code))).alias("trace")
-    )
+    length, own, codes = F.char_length("known"), F.char_length(code), unknown.select(code)
+    wanted = stored(_entries(codes.filter(own <= LONGEST_LISTED + MOST_EDITS), _deletions(F.col(code))), "wanted-traces")
+    possible = stored(_entries(codes.filter(own > LONGEST_LISTED - MOST_EDITS), _possible_pieces(F.col(code))), "wanted-pieces")
+    listed = _entries_to_meet(known.filter(length <= LONGEST_LISTED), _deletions(F.col("known")), wanted)
+    pieces = _entries_to_meet(known.filter(length > LONGEST_LISTED), _known_pieces(F.col("known")), possible)
     met = wanted.join(listed, "trace").unionByName(possible.join(pieces, "trace")).select(code, "known").distinct()
     near = met.withColumn("distance", F.levenshtein(code, "known", MOST_EDITS)).filter("distance > 0")
     near = near.groupBy(code, "distance").agg(F.count("*").alias("candidates"), F.min("known").alias("known"))
