@@ -6,8 +6,10 @@ import time
 
 from pyspark.sql import functions as F
 
+from verity.operators import episodes
 from verity.operators.episodes import failure_episodes
 from verity.operators.item_clusters import duplicate_clusters
+from verity.session import stored
 from verity.streaming import silence
 
 START = dt.datetime(2024, 1, 1)
@@ -43,6 +45,20 @@ def test_episodes_equal_brute_force(spark):
     assert failure_episodes(df.limit(0), checks).count() == 0
 
 
+def test_slices_of_a_large_table_stay_small(spark, monkeypatch):
+    """More rows make more slices, not larger ones."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = []
+    monkeypatch.setattr(episodes, "SLICE_ROWS", 50)
+    monkeypatch.setattr(episodes, "stored", lambda df, name: tables.append(stored(df, name)) or tables[-1])
+    df = spark.range(50 * parts * 4).select(
+        F.lit("hot").alias("itemnum"), F.col("id").alias("record_id"), F.timestamp_seconds("id").alias("loaded_at")
+    )
+    found = failure_episodes(df, [F.col("record_id") % 2 == 0])
+    assert found.count() == 100 * parts
+    assert tables[0].groupBy("_slice").count().agg(F.max("count")).first()[0] <= 150
+
+
 def _clusters(items):
     words = {code: set(text.lower().split()) for code, sheet, text in items if sheet is not None and text and text.split()}
     sheets, root = {code: sheet for code, sheet, _ in items}, {code: code for code in words}

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from verity.session import stored
 
+#: Larger tables are cut into more slices, so that a task's memory doesn't grow with the table.
+SLICE_ROWS = 250_000
+
 
 def failure_episodes(
     df: DataFrame,
@@ -28,14 +31,19 @@ def failure_episodes(
 
     ``checks`` are violation predicates. Deliveries are the distinct rows of a key, ordered by ``time``
     (nulls first), then ``row_id``. Rows without a key are left out. ``resolved_at`` is the time of the
-    next delivery, which passes; null if there is none. ``slices`` defaults to the number of shuffle partitions.
+    next delivery, which passes; null if there is none. ``slices`` defaults to the number of shuffle partitions,
+    or to as many as hold ``SLICE_ROWS`` rows each if those are more.
     """
-    order = [key, "_at", "_id"]
     failed = F.array_compact(F.array(*[F.when(check, F.lit(n)) for n, check in enumerate(checks)])).cast("array<int>")
-    rows = df.filter(F.col(key).isNotNull() & (F.col(key) != "")).distinct()
+    rows = df.filter(F.col(key).isNotNull() & (F.col(key) != ""))
+    if slices is None:
+        needed = -(-rows.count() // SLICE_ROWS)
+        slices = needed if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+    some = [slices] if slices else []
+    rows = (rows.repartition(slices, key, time, row_id) if slices else rows).distinct()
     rows = rows.select(key, F.col(time).alias("_at"), F.col(row_id).alias("_id"), failed.alias("_failed"))
-    rows = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    rows = stored(rows.withColumn("_slice", F.spark_partition_id()), "deliveries")
+    rows = rows.repartitionByRange(*some, key, "_at", "_id")
+    rows = stored(rows.withColumn("_slice", F.spark_partition_id()), "deliveries").repartition(*some, key, "_slice")
 
     inside = Window.partitionBy(key, "_slice").orderBy("_at", "_id")
     rows = rows.withColumns({"_place": F.row_number().over(inside), "_next": F.lead("_at").over(inside)})
