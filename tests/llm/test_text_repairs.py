@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from verity.llm import recompression, spelling, turn_repair
+from verity.operators.membership import with_possible
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -68,6 +69,23 @@ def test_repeated_ranges_are_ordered_and_apart(spark):
     assert [(r.id, [tuple(part) for part in r.removed]) for r in rows] == [(2, [(1, 61), (62, 262)])]
 
 
+def test_texts_without_repeats_are_not_moved(spark, monkeypatch):
+    """A join gets few texts besides those that repeat something."""
+    passage = " ".join(map(str, range(60)))
+    rows = [(n, passage if n < 2 else f"text {n}") for n in range(2000)]
+    marked = []
+
+    def spy(texts, wanted, *key):
+        marked.append(with_possible(texts, wanted, *key))
+        return marked[-1]
+
+    monkeypatch.setattr(recompression, "with_possible", spy)
+    found = recompression.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.filter("removed IS NOT NULL").collect()} == {1}
+    assert found.count() == 2000 and len(marked) == 2
+    assert all(one.filter("possible").count() < 200 for one in marked)
+
+
 def test_no_documents_no_repeats(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert recompression.drop_repeats(docs).count() == 0

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from verity.llm import textblocks
+from verity.operators.membership import with_possible
 from verity.session import stored
 
 WINDOW_WORDS = 50
@@ -289,7 +290,10 @@ def repeated_stretches(docs: DataFrame, key: str = "doc_id", window: int = WINDO
     places = named.join(found.join(firsts, "id"), ["id", "mark"])
     places = places.select("id", "mark", "n_words", "names", "lows", "highs", "shared")
     places = places.mapInArrow(_unresolved(window), f"id long, mark int, ranges {_RANGES}").filter("size(ranges) > 0")
-    texts = rows.join(stored(places.distinct(), "unresolved"), ["id", "mark"]).select("id", "mark", "text", "ranges")
+    places = stored(places.distinct(), "unresolved")
+    # Only texts that have such windows are moved.
+    texts = with_possible(rows, places, "id", "mark").filter("possible")
+    texts = texts.join(places, ["id", "mark"]).select("id", "mark", "text", "ranges")
     windows = stored(texts.mapInArrow(_fingerprints(window), _WINDOWS), "windows")
     first = windows.groupBy("one", "two").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     first = stored(first.filter("first < last").select("one", "two", "first"), "repeated-windows")
@@ -327,5 +331,9 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", window: int = WINDOW_WORD
     ``docs`` must be read from stored files.
     """
     removed = stored(repeated_stretches(docs, key, window), "repeated-stretches")
-    rows = _rows(docs, key).join(removed, ["id", "mark"], "left").select(F.col("id").alias(key), "text", "removed")
+    rows = with_possible(_rows(docs, key), removed, "id", "mark")
+    # Texts that repeat nothing stay where they are.
+    cut = rows.filter("possible").join(removed, ["id", "mark"], "left").select("id", "text", "removed")
+    whole = rows.filter("NOT possible").select("id", "text", F.lit(None).cast(_RANGES).alias("removed"))
+    rows = cut.union(whole).select(F.col("id").alias(key), "text", "removed")
     return rows.mapInArrow(_cut, f"`{key}` long, {_KEPT}")
