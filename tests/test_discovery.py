@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from verity.jobs import discovery, targets
 from verity.operators.level_shifts import cut_points, spreads_from
@@ -45,6 +46,20 @@ def test_references_equal_brute_force(spark):
     assert wanted and {tuple(r) for r in reference_candidates(tables).collect()} == wanted
 
 
+def test_references_between_many_columns(spark):
+    wide = spark.range(12).select(*[(F.col("id") % (n % 9 + 3)).alias(f"c{n}") for n in range(70)])
+    tables = {"wide": wide, "few": spark.createDataFrame([(n, n % 4) for n in range(10)], "a int, b smallint")}
+    wanted = _brute_force(tables)
+    assert any("c69" in row for row in wanted)
+    assert {tuple(r) for r in reference_candidates(tables).collect()} == wanted
+
+
+def test_references_pair_the_columns_once(spark):
+    tables = {name: spark.createDataFrame([(1, "a")], f"{name}_id int, {name}_name string") for name in ("one", "two")}
+    plan = reference_candidates(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode(") == 1
+
+
 def test_references_of_the_given_tables(spark, sf0001):
     found = {tuple(r)[:4] for r in discovery.foreign_key_candidates(spark, sf0001).collect()}
     assert ("orders", "o_custkey", "customer", "c_custkey") in found or ("nation", "n_regionkey", "region", "r_regionkey") in found
